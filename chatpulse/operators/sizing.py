@@ -1,0 +1,26 @@
+"""Size checks for broadcast joins.
+
+A side is broadcast only when it is proven small: either its row count is
+checked here against a bound, or adaptive execution measures it at run time
+(`spark.sql.adaptive.autoBroadcastJoinThreshold`). Beyond the bound the plan
+falls back to a shuffle join chosen by Catalyst.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Bound for dimension-like sides: the stop list, the game table.
+DEFAULT_MAX_ROWS = 100_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """`broadcast(df)` when it has at most `max_rows` rows, else `df` unchanged.
+
+    The check reads at most `max_rows + 1` rows, so it stays cheap whatever
+    the size of `df`.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -1,0 +1,145 @@
+"""Append-only tables with a commit log: idempotent writes, atomic reads.
+
+Data is never overwritten or deleted. Each write goes to a new folder
+`data/write_id=<id>/`, optionally partitioned by a column (a board table by
+`window_end`). A write becomes visible only when a commit record is added to
+`_commits/`; each record names a *group* (a tick, a micro-batch, a refresh)
+and the write that holds it. Readers take, for every group, the newest
+commit, so
+
+* writing a group twice leaves one visible copy (the newer one);
+* a reader never sees a half-written group: data lands before its commit;
+* a group can be committed with no rows (an empty tick is recorded);
+* a reset is a commit that hides every earlier group of this table only.
+
+Commit records are small Parquet files written by Spark, so the table works
+on any shared file system Spark can write. One writer per table is assumed;
+commit numbers come from the writer's clock and a counter.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("commit", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("grp", T.StringType()),
+        T.StructField("write_id", T.StringType()),
+    ]
+)
+
+_last_commit = [0]
+
+
+def group_key(col, dtype) -> "F.Column":
+    """A group key as text that does not depend on the session time zone."""
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(col).cast("string")
+    return col.cast("string")
+
+
+def _commit_number() -> int:
+    """Nanoseconds of the writer's clock, forced to rise within a process."""
+    number = max(time.time_ns(), _last_commit[0] + 1)
+    _last_commit[0] = number
+    return number
+
+
+class CommittedTable:
+    """A table of groups of rows, each replaced as a whole by a newer commit."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_col: str | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.partition_col = partition_col
+
+    # ---- writing ------------------------------------------------------------
+
+    def write(self, df: DataFrame, groups: list[str] | DataFrame, kind: str = "put") -> str:
+        """Writes `df` as a new write and commits it for `groups`.
+
+        `groups` are the group keys this write covers, as strings or as a
+        one-column DataFrame of them; a group with no rows in `df` is
+        committed empty.
+        """
+        write_id = uuid.uuid4().hex
+        out = df.select(*[f.name for f in self.schema.fields])
+        writer = out.write.mode("errorifexists")
+        if self.partition_col:
+            out = out.repartition(self.partition_col)
+            writer = out.write.mode("errorifexists").partitionBy(self.partition_col)
+        writer.parquet(f"{self.path}/data/write_id={write_id}")
+        self._commit(groups, write_id, kind)
+        return write_id
+
+    def reset(self) -> None:
+        """Hides every group committed so far; only this table is affected."""
+        self._commit([""], "", "reset")
+
+    def _commit(self, groups, write_id: str, kind: str) -> None:
+        number = _commit_number()
+        if isinstance(groups, DataFrame):
+            records = groups.select(
+                F.lit(number).cast("bigint").alias("commit"),
+                F.lit(kind).alias("kind"),
+                group_key(F.col(groups.columns[0]), groups.schema[0].dataType).alias("grp"),
+                F.lit(write_id).alias("write_id"),
+            )
+        else:
+            records = self.spark.createDataFrame(
+                [(number, kind, str(g), write_id) for g in groups], COMMIT_SCHEMA
+            )
+        records.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/_commits/c{number}")
+
+    # ---- reading ------------------------------------------------------------
+
+    def commits(self) -> DataFrame:
+        """Live commit records: the newest per group, after the last reset."""
+        try:
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/_commits/*")
+        except Exception as exc:  # no commit yet
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                return self.spark.createDataFrame([], COMMIT_SCHEMA)
+            raise
+        # One scalar: the newest reset, if any.
+        reset_at = log.where(F.col("kind") == "reset").agg(F.max("commit")).first()[0]
+        live = log.where(F.col("kind") != "reset")
+        if reset_at is not None:
+            live = live.where(F.col("commit") > F.lit(reset_at))
+        return live.groupBy("grp").agg(
+            F.max_by("write_id", "commit").alias("write_id"), F.max("commit").alias("commit")
+        )
+
+    def groups(self) -> DataFrame:
+        """(grp, write_id) of every visible group, empty ones included."""
+        return self.commits().select("grp", "write_id")
+
+    def read(self) -> DataFrame:
+        """The visible rows: for each group, the rows of its newest write."""
+        live = self.groups()
+        data_schema = T.StructType(
+            list(self.schema.fields) + [T.StructField("write_id", T.StringType())]
+        )
+        try:
+            data = self.spark.read.schema(data_schema).option("basePath", f"{self.path}/data").parquet(
+                f"{self.path}/data/*"
+            )
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                return self.spark.createDataFrame([], self.schema)
+            raise
+        if self.partition_col:
+            dtype = self.schema[self.partition_col].dataType
+            keyed = data.withColumn("grp", group_key(F.col(self.partition_col), dtype))
+            return keyed.join(live, ["grp", "write_id"], "left_semi").select(*self.schema.fieldNames())
+        return data.join(live.select("write_id").distinct(), "write_id", "left_semi").select(
+            *self.schema.fieldNames()
+        )
