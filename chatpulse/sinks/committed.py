@@ -10,7 +10,10 @@ commit, so
 * writing a group twice leaves one visible copy (the newer one);
 * a reader never sees a half-written group: data lands before its commit;
 * a group can be committed with no rows (an empty tick is recorded);
-* a reset is a commit that hides every earlier group of this table only.
+* a reset is a commit that hides every earlier group of this table only;
+* a snapshot is a reset and a write in one commit: it replaces the whole
+  table atomically (used to compact a table, or to publish a merged
+  version of a keyed table).
 
 Commit records are small Parquet files written by Spark, so the table works
 on any shared file system Spark can write. One writer per table is assumed;
@@ -55,11 +58,23 @@ def _commit_number() -> int:
 class CommittedTable:
     """A table of groups of rows, each replaced as a whole by a newer commit."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_col: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        partition_col: str | None = None,
+        group_by_partition: bool = True,
+    ):
+        """`partition_col` lays the data out in folders by that column. When
+        `group_by_partition` is true each value of it is also a group (a board
+        table: one group per tick); otherwise a write's groups are named
+        when it is committed (one group per micro-batch)."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_col = partition_col
+        self.group_by_partition = bool(partition_col) and group_by_partition
 
     # ---- writing ------------------------------------------------------------
 
@@ -80,10 +95,25 @@ class CommittedTable:
         self._commit(groups, write_id, kind)
         return write_id
 
+    def written(self, write_id: str) -> DataFrame:
+        """The rows of one write, committed or not (for the writer itself)."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/write_id={write_id}")
+
     def reset(self) -> None:
         """Hides every group committed so far; only this table is affected."""
         self._commit([""], "", "reset")
 
+    def snapshot(self, df: DataFrame, group: str = "snapshot") -> str:
+        """Replaces the whole table by `df` in one commit.
+
+        Readers see either the old groups or the snapshot, never a mix. The
+        snapshot must not be computed from a lazy read of this table that is
+        evaluated after the commit; `df` is written before the commit.
+        """
+        if self.group_by_partition:
+            raise ValueError("a table grouped by partition is replaced tick by tick, not by snapshot")
+        return self.write(df, [group], kind="snapshot")
+
     def _commit(self, groups, write_id: str, kind: str) -> None:
         number = _commit_number()
         if isinstance(groups, DataFrame):
@@ -109,11 +139,11 @@ class CommittedTable:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 return self.spark.createDataFrame([], COMMIT_SCHEMA)
             raise
-        # One scalar: the newest reset, if any.
-        reset_at = log.where(F.col("kind") == "reset").agg(F.max("commit")).first()[0]
+        # One scalar: the newest reset or snapshot, if any.
+        cut = log.where(F.col("kind").isin("reset", "snapshot")).agg(F.max("commit")).first()[0]
         live = log.where(F.col("kind") != "reset")
-        if reset_at is not None:
-            live = live.where(F.col("commit") > F.lit(reset_at))
+        if cut is not None:
+            live = live.where(F.col("commit") >= F.lit(cut))
         return live.groupBy("grp").agg(
             F.max_by("write_id", "commit").alias("write_id"), F.max("commit").alias("commit")
         )
@@ -122,9 +152,14 @@ class CommittedTable:
         """(grp, write_id) of every visible group, empty ones included."""
         return self.commits().select("grp", "write_id")
 
-    def read(self) -> DataFrame:
-        """The visible rows: for each group, the rows of its newest write."""
+    def read(self, exclude_group: str | None = None) -> DataFrame:
+        """The visible rows: for each group, the rows of its newest write.
+
+        `exclude_group` leaves out one group (a micro-batch being rewritten
+        compares its rows with all the others)."""
         live = self.groups()
+        if exclude_group is not None:
+            live = live.where(F.col("grp") != F.lit(str(exclude_group)))
         data_schema = T.StructType(
             list(self.schema.fields) + [T.StructField("write_id", T.StringType())]
         )
@@ -136,7 +171,7 @@ class CommittedTable:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 return self.spark.createDataFrame([], self.schema)
             raise
-        if self.partition_col:
+        if self.group_by_partition:
             dtype = self.schema[self.partition_col].dataType
             keyed = data.withColumn("grp", group_key(F.col(self.partition_col), dtype))
             return keyed.join(live, ["grp", "write_id"], "left_semi").select(*self.schema.fieldNames())

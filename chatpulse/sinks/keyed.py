@@ -1,0 +1,103 @@
+"""Keyed tables on top of the commit log: merge (upsert) and append-once.
+
+`MergeTable` keeps one row per key. Updates are folded in with merge rules
+that are associative, commutative and idempotent (min, max, max over an
+ordering struct), so merging a batch twice, or batches in any order, gives
+the same table. Each merge publishes the merged table as one snapshot
+commit, so readers switch from one version to the next atomically. This
+suits dimension-sized tables (games, channels): a merge rewrites the table.
+
+`AppendOnceTable` keeps each key once over all appended batches, for large
+append-only tables (landed chat lines, the message archive). A batch keeps
+only the keys not yet in the table and is committed as its own group, so a
+replayed batch (same batch id) replaces its own rows and adds nothing. The
+comparison with earlier rows reads only the partitions the batch touches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from chatpulse.sinks.committed import CommittedTable
+
+
+class MergeTable:
+    """A table with one row per `key`, merged with `rules`.
+
+    `rules(rows)` maps a DataFrame of (key, value columns) rows, old and new
+    together, to the aggregate expressions of the merged row; it must give
+    the same result whatever the order or repetition of its input rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        key: list[str],
+        rules: Callable[[], list[Column]],
+    ):
+        self.table = CommittedTable(spark, path, schema)
+        self.schema = schema
+        self.key = list(key)
+        self.rules = rules
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def merge(self, updates: DataFrame) -> None:
+        """Folds `updates` (rows with the table's columns) into the table."""
+        cols = self.schema.fieldNames()
+        both = self.table.read().select(*cols).unionByName(updates.select(*cols))
+        merged = both.groupBy(*self.key).agg(*self.rules())
+        self.table.snapshot(merged.select(*cols), group="merged")
+
+
+class AppendOnceTable:
+    """An append-only table holding each `key` once."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        key: list[str],
+        partition_col: str | None = None,
+    ):
+        self.table = CommittedTable(spark, path, schema, partition_col=partition_col, group_by_partition=False)
+        self.schema = schema
+        self.key = list(key)
+        self.partition_col = partition_col
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _earlier(self, batch: DataFrame, batch_id: str) -> DataFrame:
+        """Keys already in the table from other batches, read only from the
+        partitions `batch` touches (a semi join the planner turns into
+        partition pruning)."""
+        prior = self.table.read(exclude_group=batch_id)
+        col = self.partition_col
+        if col is None:
+            return prior.select(*self.key)
+        touched = batch.select(col).where(F.col(col).isNotNull()).distinct()
+        pruned = prior.join(touched, col, "left_semi").unionByName(prior.where(F.col(col).isNull()))
+        return pruned.select(*self.key)
+
+    def append(self, batch: DataFrame, batch_id) -> DataFrame:
+        """Writes the rows of `batch` whose key is new as group `batch_id`
+        and returns them (read back from the table).
+
+        Copies of a key inside the batch are identical rows, so a distinct
+        removes them; keys seen in other batches are dropped by an anti join.
+        """
+        batch_id = str(batch_id)
+        cols = self.schema.fieldNames()
+        rows = batch.select(*cols).distinct()
+        fresh = rows.join(self._earlier(rows, batch_id), self.key, "left_anti")
+        write_id = self.table.write(fresh, [batch_id])
+        return self.table.written(write_id)

@@ -21,6 +21,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.BY_NAME[name]).parquet(table_path(data_dir, name))
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """The stream source path of a stored table: a glob that matches the
+    table whether it is one file or a folder that new files land in."""
+    return table_path(data_dir, name) + "*"
+
+
 def read_table_stream(
     spark: SparkSession,
     data_dir: str,
@@ -31,4 +37,4 @@ def read_table_stream(
     reader = spark.readStream.schema(schemas.BY_NAME[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(stream_path(data_dir, name))

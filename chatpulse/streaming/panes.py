@@ -1,0 +1,81 @@
+"""A pane table for streaming sliding windows: per-batch pane counts, compacted.
+
+Each micro-batch adds the slide-wide pane counts of its new lines as its own
+group (pane_end, key, count), so a replayed batch replaces its own counts.
+The table's value for a (pane_end, key) is the sum over its groups.
+
+Compaction folds every group but the current batch's into one snapshot,
+summed per (pane_end, key), and drops panes that can no longer be in any
+window: those at or before E - window, where E is the largest pane_end in
+the table. Ticks never go back, so no later board needs them. Compaction
+runs before the batch writes its group, and reads every group except that
+batch's own, so a batch replayed after a compaction gives the same table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from chatpulse.functions import timegrid
+from chatpulse.sinks.committed import CommittedTable
+
+_US = 1_000_000
+
+
+class PaneTable:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        key_type: T.DataType = T.StringType(),
+        count_col: str = "count",
+        window_seconds: int = timegrid.WINDOW_SECONDS,
+    ):
+        self.key = key
+        self.count_col = count_col
+        self.window_seconds = window_seconds
+        self.schema = T.StructType(
+            [
+                T.StructField("pane_end", T.TimestampType()),
+                T.StructField(key, key_type),
+                T.StructField(count_col, T.LongType()),
+            ]
+        )
+        self.table = CommittedTable(spark, path, self.schema)
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("pane_end", self.key).agg(F.sum(self.count_col).cast("bigint").alias(self.count_col))
+
+    def _trimmed(self, summed: DataFrame) -> DataFrame:
+        """Panes after E - window, E being the largest pane_end of `summed`."""
+        newest = summed.agg(F.max(F.unix_micros("pane_end"))).first()[0]
+        if newest is None:
+            return summed
+        cutoff = F.timestamp_micros(F.lit(newest - self.window_seconds * _US))
+        return summed.where(F.col("pane_end") > cutoff)
+
+    def add(self, panes: DataFrame, batch_id) -> None:
+        """Adds one batch's pane counts (pane_end, key, count) as its group."""
+        self.table.write(panes.select(*self.schema.fieldNames()), [str(batch_id)])
+
+    def compact(self, keep_batch=None) -> None:
+        """Folds all groups except `keep_batch` into one trimmed snapshot."""
+        rows = self.table.read(exclude_group=None if keep_batch is None else str(keep_batch))
+        self.table.snapshot(self._trimmed(self._summed(rows)), group="compacted")
+
+    def counts(self) -> DataFrame:
+        """(pane_end, key, count): current totals of the panes in the last window."""
+        return self._trimmed(self._summed(self.table.read()))
+
+    def window_counts(self, tick_us: int) -> DataFrame:
+        """(key, count) of the window at the tick `tick_us` (epoch microseconds):
+        panes with tick - window < pane_end <= tick."""
+        lo = F.timestamp_micros(F.lit(tick_us - self.window_seconds * _US))
+        hi = F.timestamp_micros(F.lit(tick_us))
+        rows = self.table.read().where((F.col("pane_end") > lo) & (F.col("pane_end") <= hi))
+        return rows.groupBy(self.key).agg(F.sum(self.count_col).cast("bigint").alias(self.count_col)).where(
+            F.col(self.count_col) > 0
+        )
