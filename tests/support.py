@@ -98,3 +98,9 @@ def assert_same_rows(df, sql: str, folder: str, ordered: bool = False) -> int:
             f"{len(got)} rows vs {len(want)} expected; missing e.g. {missing}; unexpected e.g. {extra}"
         )
     return len(got)
+
+
+def rows_of(df) -> list[tuple]:
+    """The rows of a DataFrame, normalized and sorted, for equality checks."""
+    _, rows = spark_rows(df)
+    return sorted(rows, key=_sort_key)
