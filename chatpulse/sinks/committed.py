@@ -64,17 +64,17 @@ class CommittedTable:
         path: str,
         schema: T.StructType,
         partition_col: str | None = None,
-        group_by_partition: bool = True,
+        group_col: str | None = None,
     ):
-        """`partition_col` lays the data out in folders by that column. When
-        `group_by_partition` is true each value of it is also a group (a board
-        table: one group per tick); otherwise a write's groups are named
-        when it is committed (one group per micro-batch)."""
+        """`partition_col` lays the data out in folders by that column.
+        `group_col` makes each value of that column a group (a board table:
+        one group per tick; the catalog: one per refresh); without it a
+        write's groups are named when it is committed (one per micro-batch)."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_col = partition_col
-        self.group_by_partition = bool(partition_col) and group_by_partition
+        self.group_col = group_col
 
     # ---- writing ------------------------------------------------------------
 
@@ -110,8 +110,8 @@ class CommittedTable:
         snapshot must not be computed from a lazy read of this table that is
         evaluated after the commit; `df` is written before the commit.
         """
-        if self.group_by_partition:
-            raise ValueError("a table grouped by partition is replaced tick by tick, not by snapshot")
+        if self.group_col:
+            raise ValueError("a table grouped by a column is replaced group by group, not by snapshot")
         return self.write(df, [group], kind="snapshot")
 
     def _commit(self, groups, write_id: str, kind: str) -> None:
@@ -171,9 +171,9 @@ class CommittedTable:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 return self.spark.createDataFrame([], self.schema)
             raise
-        if self.group_by_partition:
-            dtype = self.schema[self.partition_col].dataType
-            keyed = data.withColumn("grp", group_key(F.col(self.partition_col), dtype))
+        if self.group_col:
+            dtype = self.schema[self.group_col].dataType
+            keyed = data.withColumn("grp", group_key(F.col(self.group_col), dtype))
             return keyed.join(live, ["grp", "write_id"], "left_semi").select(*self.schema.fieldNames())
         return data.join(live.select("write_id").distinct(), "write_id", "left_semi").select(
             *self.schema.fieldNames()

@@ -68,7 +68,7 @@ class AppendOnceTable:
         key: list[str],
         partition_col: str | None = None,
     ):
-        self.table = CommittedTable(spark, path, schema, partition_col=partition_col, group_by_partition=False)
+        self.table = CommittedTable(spark, path, schema, partition_col=partition_col)
         self.schema = schema
         self.key = list(key)
         self.partition_col = partition_col

@@ -133,9 +133,12 @@ class CatalogTables:
 
     def __post_init__(self):
         s, r = self.spark, self.root.rstrip("/")
-        self.game_rows = AppendOnceTable(s, f"{r}/game_rows", GAME_ROWS, ["response_id", "game_rank"], "refresh_ts")
-        self.stream_rows = AppendOnceTable(s, f"{r}/stream_rows", STREAM_ROWS, ["response_id", "pos"], "refresh_ts")
-        self.catalog = CommittedTable(s, f"{r}/catalog", CATALOG, partition_col="refresh_ts")
+        # The answers are a few thousand rows a day whatever the chat volume,
+        # so these tables are not partitioned; each refresh is a group of
+        # the catalog table, replaced as a whole.
+        self.game_rows = AppendOnceTable(s, f"{r}/game_rows", GAME_ROWS, ["response_id", "game_rank"])
+        self.stream_rows = AppendOnceTable(s, f"{r}/stream_rows", STREAM_ROWS, ["response_id", "pos"])
+        self.catalog = CommittedTable(s, f"{r}/catalog", CATALOG, group_col="refresh_ts")
         self.channels = MergeTable(s, f"{r}/channel_games", CHANNEL_GAMES, ["channel"], channel_rules)
         self.games = MergeTable(s, f"{r}/games", GAMES, ["game_id"], game_rules)
         self.quarantine = CommittedTable(s, f"{r}/quarantine", QUARANTINE)
