@@ -32,6 +32,9 @@ def local_session(
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Tables written per tick have many small folders; listing them with
+        # a few tasks per core beats the default of 10,000 tiny tasks.
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "64")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", os.environ.get("CHATPULSE_DRIVER_MEMORY", "8g"))

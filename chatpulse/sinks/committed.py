@@ -89,7 +89,10 @@ class CommittedTable:
         out = df.select(*[f.name for f in self.schema.fields])
         writer = out.write.mode("errorifexists")
         if self.partition_col:
-            out = out.repartition(self.partition_col)
+            # An explicit count: adaptive execution would coalesce a small
+            # shuffle into one task, which then writes every folder alone.
+            parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            out = out.repartition(parts, self.partition_col)
             writer = out.write.mode("errorifexists").partitionBy(self.partition_col)
         writer.parquet(f"{self.path}/data/write_id={write_id}")
         self._commit(groups, write_id, kind)
@@ -152,21 +155,34 @@ class CommittedTable:
         """(grp, write_id) of every visible group, empty ones included."""
         return self.commits().select("grp", "write_id")
 
-    def read(self, exclude_group: str | None = None) -> DataFrame:
+    def read(self, exclude_group: str | None = None, only_groups: list[str] | None = None) -> DataFrame:
         """The visible rows: for each group, the rows of its newest write.
 
         `exclude_group` leaves out one group (a micro-batch being rewritten
-        compares its rows with all the others)."""
+        compares its rows with all the others). `only_groups` reads just
+        those groups, and lists only the folders of the writes that hold
+        them (a reader of the newest tick touches one write, however long
+        the table is)."""
         live = self.groups()
         if exclude_group is not None:
             live = live.where(F.col("grp") != F.lit(str(exclude_group)))
         data_schema = T.StructType(
             list(self.schema.fields) + [T.StructField("write_id", T.StringType())]
         )
+        base = f"{self.path}/data"
+        if only_groups is not None:
+            live = live.where(F.col("grp").isin([str(g) for g in only_groups]))
+            # One write id per requested group at most.
+            write_ids = [r[0] for r in live.select("write_id").distinct().collect() if r[0]]
+            if not write_ids:
+                return self.spark.createDataFrame([], self.schema)
+            paths = [f"{base}/write_id={w}" for w in write_ids]
+        else:
+            # With a partition column the glob reaches the partition folders,
+            # so they are listed in parallel rather than one by one.
+            paths = [f"{base}/*/*" if self.partition_col else f"{base}/*"]
         try:
-            data = self.spark.read.schema(data_schema).option("basePath", f"{self.path}/data").parquet(
-                f"{self.path}/data/*"
-            )
+            data = self.spark.read.schema(data_schema).option("basePath", base).parquet(*paths)
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 return self.spark.createDataFrame([], self.schema)
