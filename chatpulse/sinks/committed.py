@@ -22,6 +22,7 @@ commit numbers come from the writer's clock and a counter.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 
@@ -39,6 +40,8 @@ COMMIT_SCHEMA = T.StructType(
 )
 
 _last_commit = [0]
+# Streams in one session commit from their own threads.
+_commit_lock = threading.Lock()
 
 
 def group_key(col, dtype) -> "F.Column":
@@ -50,8 +53,9 @@ def group_key(col, dtype) -> "F.Column":
 
 def _commit_number() -> int:
     """Nanoseconds of the writer's clock, forced to rise within a process."""
-    number = max(time.time_ns(), _last_commit[0] + 1)
-    _last_commit[0] = number
+    with _commit_lock:
+        number = max(time.time_ns(), _last_commit[0] + 1)
+        _last_commit[0] = number
     return number
 
 
@@ -100,7 +104,8 @@ class CommittedTable:
 
     def written(self, write_id: str) -> DataFrame:
         """The rows of one write, committed or not (for the writer itself)."""
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/write_id={write_id}")
+        data = self.spark.read.schema(self.schema).parquet(f"{self.path}/data/write_id={write_id}")
+        return data.select(*self.schema.fieldNames())
 
     def reset(self) -> None:
         """Hides every group committed so far; only this table is affected."""
