@@ -61,6 +61,20 @@ def attach_game_id(rows: DataFrame, history: DataFrame, time_col: str) -> DataFr
     return joined.withColumn("game_id", game_id).drop("period", "closed_game_id", "open_from", "open_game_id")
 
 
+def attach_game_id_at(rows: DataFrame, history: DataFrame, tick: Column) -> DataFrame:
+    """Adds `game_id` in force at one moment `tick` (a literal) for each row's channel.
+
+    The history is filtered to the listings valid at that moment, which
+    leaves at most one row per channel, then joined on channel: nothing is
+    spread over periods, so the cost does not grow with the time range the
+    catalog covers.
+    """
+    valid = history.where(
+        (F.col("valid_from") <= tick) & (F.col("valid_to").isNull() | (tick < F.col("valid_to")))
+    ).select("channel", "game_id")
+    return rows.join(valid, "channel", "left")
+
+
 def attach_game_name(rows: DataFrame, games: DataFrame) -> DataFrame:
     """Adds the game's name from the game table (NULL for a NULL or unknown id).
 
@@ -71,9 +85,15 @@ def attach_game_name(rows: DataFrame, games: DataFrame) -> DataFrame:
     return rows.join(dim, "game_id", "left")
 
 
-def board_with_games(board: DataFrame, history: DataFrame, games: DataFrame) -> DataFrame:
-    """(window_end, rank, channel, game_id, game, message_count) from a ranked board."""
-    with_id = attach_game_id(board, history, "window_end")
+def board_with_games(board: DataFrame, history: DataFrame, games: DataFrame, tick: Column | None = None) -> DataFrame:
+    """(window_end, rank, channel, game_id, game, message_count) from a ranked board.
+
+    With `tick` (the board's single window_end, as a literal) the game is
+    looked up at that one moment; otherwise per row's window_end."""
+    if tick is not None:
+        with_id = attach_game_id_at(board, history, tick)
+    else:
+        with_id = attach_game_id(board, history, "window_end")
     return attach_game_name(with_id, games).select(
         "window_end", "rank", "channel", "game_id", "game", "message_count"
     )

@@ -20,13 +20,14 @@ K = PW.K
 def channel_board_at_tick(spark: SparkSession, data_dir: str, tick=TICK, k: int = K) -> DataFrame:
     """Top channels at the tick, with the game stored for each at that moment."""
     board = PW.top_channels_at_tick(spark, data_dir, tick, k)
-    return B.board_with_games(board, PC.history(spark, data_dir), PC.games(spark, data_dir))
+    return B.board_with_games(board, PC.history(spark, data_dir), PC.games(spark, data_dir),
+                              tick=timegrid.tick_literal(tick))
 
 
 def channel_game_asof(spark: SparkSession, data_dir: str, tick=TICK) -> DataFrame:
     """Every channel's count at the tick with the game id in force then."""
     counts = PW.channel_window_counts(spark, data_dir, tick)
-    return B.attach_game_id(counts, PC.history(spark, data_dir), "window_end").select(
+    return B.attach_game_id_at(counts, PC.history(spark, data_dir), timegrid.tick_literal(tick)).select(
         "window_end", "channel", "message_count", "game_id"
     )
 

@@ -163,7 +163,7 @@ class LiveBoard:
         )
         if self.spec.with_games:
             history, games = self._catalog_views()
-            board = B.board_with_games(ranked, history, games)
+            board = B.board_with_games(ranked, history, games, tick=F.timestamp_micros(F.lit(tick_us)))
         else:
             board = ranked
         return counts, board.select(*self.board_schema.fieldNames())
