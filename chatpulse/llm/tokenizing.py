@@ -39,7 +39,7 @@ class RunEncoder:
             pass
         if len(self.known) > KEPT_RUNS:
             self.known.clear()
-        new = list(set(runs) - self.known.keys())
+        new = [x for x in set(runs) if x not in self.known]
         found = self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)
         self.known.update((run, array("I", x.ids).tobytes()) for run, x in zip(new, found))
         return b"".join(map(self.known.__getitem__, runs))
