@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatpulse.llm.tables import documents, stored
-from chatpulse.llm.tokenizing import RunEncoder, read_definition
+from chatpulse.llm.tokenizing import read_definition, run_encoder
 
 CAPACITY = 2048
 TOKENIZER = "word_bpe_49k.json"
@@ -43,7 +43,7 @@ def pieces(docs: DataFrame, definition: str, text: str = "text", capacity: int =
 
     @F.arrow_udf("array<struct<piece:int,start:long,length:long,ids:binary>>")
     def cut(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = RunEncoder(held.value)
+        encoder = run_encoder(held.value)
         for batch in texts:
             rows = []
             for value in batch.cast(pa.binary()).to_pylist():

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 from array import array
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-#: Distinct runs kept at a time by one task.
-KEPT_RUNS = 300_000
+#: Distinct runs kept at a time by one worker process.
+KEPT_RUNS = 600_000
 
 
 def read_definition(name: str, folder: str | None = None) -> str:
@@ -43,3 +44,9 @@ class RunEncoder:
         found = self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)
         self.known.update((run, array("I", x.ids).tobytes()) for run, x in zip(new, found))
         return b"".join(map(self.known.__getitem__, runs))
+
+
+@lru_cache(maxsize=1)
+def run_encoder(definition: str) -> RunEncoder:
+    """The encoder of a worker process, which keeps what it has seen."""
+    return RunEncoder(definition)
