@@ -33,7 +33,7 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 #: Elements that end an open paragraph, list item or the like of the same kind.
 CLOSED_BY_NEXT = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 
-PAGES, PASSES, RATE = 600, 12, 0.2
+PAGES, PASSES, RATE = 600, 16, 0.2
 
 
 def blocks(html: str) -> list[tuple[str, tuple[str, ...], float]]:
@@ -97,7 +97,8 @@ def blocks(html: str) -> list[tuple[str, tuple[str, ...], float]]:
 def features(block: tuple[str, tuple[str, ...], float]) -> list[str]:
     """Traits of the ancestors, and coarse traits of the text."""
     text, traits, linked = block
-    return [*traits, f"size {min(5, len(text).bit_length() // 2)}", f"links {round(2 * linked)}", f"ends {text[-1] in '.!?:'}", "bias"]
+    inside = [x for x in traits if x not in ("<html>", "<body>")]
+    return [*traits, f"outermost {inside[0] if inside else ''}", f"size {min(5, len(text).bit_length() // 2)}", f"links {round(2 * linked)}", f"ends {text[-1] in '.!?:'}", "bias"]
 
 
 class Field:
