@@ -33,8 +33,8 @@ CLASSES, SHARED = 128, 48
 CONTEXT, WIDTH = 2, 24
 NOISE, BATCH, STEPS, RATE = 12, 4096, 1500, 0.15
 #: Words whose counts every task holds: those with at least this share of all
-#: tokens, so at most 100,000 of them. The rest are joined.
-FREQUENT_SHARE = 1e-5
+#: tokens, so at most 333,334 of them. The rest are joined.
+FREQUENT_SHARE = 3e-6
 #: Distinct words a task counts before it hands them on.
 COUNTED_WORDS = 500_000
 END = b""
