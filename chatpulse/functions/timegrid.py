@@ -48,10 +48,11 @@ def _floor_to(us: Column, step: int) -> Column:
 
 
 def parse_tick(tick) -> dt.datetime:
-    """A tick as an aware UTC datetime; accepts a datetime or 'YYYY-MM-DD HH:MM:SS' in UTC."""
+    """A tick as an aware UTC datetime; accepts a datetime or 'YYYY-MM-DD HH:MM:SS'; UTC unless it names an offset."""
     if isinstance(tick, dt.datetime):
         return tick if tick.tzinfo else tick.replace(tzinfo=dt.timezone.utc)
-    return dt.datetime.fromisoformat(str(tick)).replace(tzinfo=dt.timezone.utc)
+    parsed = dt.datetime.fromisoformat(str(tick))
+    return parsed.astimezone(dt.timezone.utc) if parsed.tzinfo else parsed.replace(tzinfo=dt.timezone.utc)
 
 
 def tick_literal(tick) -> Column:

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from chatpulse.plans.chat import lines, stopwords
 from chatpulse.session import run_folder
-from chatpulse.sinks import tables as S
 from chatpulse.sinks.committed import CommittedTable
 from chatpulse.streaming import chat as LC
 from chatpulse.streaming.catalog import CatalogTables, start_catalog_refresh
@@ -105,8 +104,8 @@ def run_channel_board(spark: SparkSession, data_dir: str, root: str | None = Non
                       compact_every: int = LC.COMPACT_EVERY) -> LC.LiveBoard:
     """Runs the live channel board and the catalog refresh side by side.
 
-    The board of the last tick is published once more after both streams
-    have finished, so it carries the games of the complete catalog.
+    The boards are published once more after both streams have finished, so
+    they carry the games of the complete catalog.
     """
     root = root or run_folder(spark, "live_channel_board")
     catalog = CatalogTables(spark, f"{root}/catalog")
@@ -127,8 +126,7 @@ def live_channel_board(spark: SparkSession, data_dir: str) -> DataFrame:
 def board_reader(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
     """What a reader of the board table sees: the newest complete tick, or
     every complete tick after `since`."""
-    board = run_channel_board(spark, data_dir)
-    return S.read_board(spark, board.boards.path, since=since)
+    return run_channel_board(spark, data_dir).read_current(since)
 
 
 def run_word_board(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -141,6 +139,7 @@ def run_word_board(spark: SparkSession, data_dir: str, root: str | None = None,
     stop.count()
     board = LC.LiveBoard(spark, root, LC.word_spec(stop), compact_every=compact_every)
     _await(board.start(LC.chat_stream(spark, data_dir, max_files_per_trigger), once=True))
+    stop.unpersist()
     return board
 
 
@@ -198,8 +197,8 @@ class CallRecorder:
 
 
 def window_handler_calls(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Runs the live channel board with a handler called once per published
-    tick with that tick's complete window counts; returns the calls."""
+    """Runs the live channel board with a handler called once for
+    each tick that a micro-batch reaches, with its complete window counts; returns the calls."""
     root = run_folder(spark, "window_handler_calls")
     recorder = CallRecorder(spark, f"{root}/calls")
     run_channel_board(spark, data_dir, root=root, handler=recorder, max_files_per_trigger=max_files_per_trigger)

@@ -141,7 +141,7 @@ class CatalogTables:
         self.catalog = CommittedTable(s, f"{r}/catalog", CATALOG, group_col="refresh_ts")
         self.channels = MergeTable(s, f"{r}/channel_games", CHANNEL_GAMES, ["channel"], channel_rules)
         self.games = MergeTable(s, f"{r}/games", GAMES, ["game_id"], game_rules)
-        self.quarantine = CommittedTable(s, f"{r}/quarantine", QUARANTINE)
+        self.quarantine = AppendOnceTable(s, f"{r}/quarantine", QUARANTINE, ["source", "response_id"])
         self.checkpoint = f"{r}/_checkpoint"
 
     # ---- what readers see ----------------------------------------------------
@@ -156,7 +156,7 @@ class CatalogTables:
         return self.games.read().select("game_id", "game", "first_seen", "last_seen")
 
     def quarantined(self) -> DataFrame:
-        return self.quarantine.read()
+        return self.quarantine.read().select(*QUARANTINE.fieldNames())
 
     # ---- one micro-batch -----------------------------------------------------
 
@@ -170,7 +170,7 @@ class CatalogTables:
                 "response_id", "snapshot_ts", "game", "page_offset", "body"
             )
             bad = C.bad_responses(tops, "top_games", "top").unionByName(C.bad_responses(pages, "streams", "streams"))
-            self.quarantine.write(bad, [batch_id])
+            self.quarantine.append(bad, batch_id)
 
             games = C.with_refresh(C.extract_top_games(tops))
             english = C.with_refresh(C.filter_language(C.extract_streams(pages), "en"))

@@ -11,11 +11,11 @@ checkpoint records what was read.
   with the blocks it touches. It returns the lines new in the batch, which
   is what every downstream count adds, so a replayed delivery is never
   counted twice.
-* `LiveBoard` adds the new lines' 4 s pane counts to a pane table and, at
-  the tick the batch brings the event clock to (the first tick after the
-  largest message ts so far), publishes the board of that tick to a board
-  table, replacing that tick only; a tick whose window is empty is recorded
-  with no rows. Lines count by their ts, whatever their arrival order.
+* `LiveBoard` adds the new lines' 4 s pane counts to a pane table and
+  publishes the board of every tick that the batch crosses, up to the first
+  tick after the largest message ts so far, in one job. Ticks that a late line
+  changes are published again. A tick whose window is empty is recorded with
+  no rows. Lines count by their ts, whatever their arrival order.
 """
 
 from __future__ import annotations
@@ -46,6 +46,9 @@ from chatpulse.streaming.panes import PaneTable
 LINE_BLOCK = 1 << 20
 BOARD_SIZE = 50
 COMPACT_EVERY = 16
+# How far back a late line changes boards that are already published.
+REPUBLISH_SECONDS = 86_400
+_US = 1_000_000
 
 LANDED = T.StructType(list(schemas.CHAT_LINES.fields) + [T.StructField("line_block", T.LongType())])
 CLOCK = T.StructType([T.StructField("tick", T.TimestampType())])
@@ -123,19 +126,20 @@ class LiveBoard:
     def __post_init__(self):
         r = self.root.rstrip("/")
         self.landing = LineLanding(self.spark, f"{r}/lines")
-        self.panes = PaneTable(self.spark, f"{r}/panes", self.spec.key, count_col=self.spec.count_col)
+        keep = timegrid.WINDOW_SECONDS + (REPUBLISH_SECONDS if self.publish_boards else 0)
+        self.panes = PaneTable(self.spark, f"{r}/panes", self.spec.key, count_col=self.spec.count_col, keep_seconds=keep)
         self.clock = CommittedTable(self.spark, f"{r}/clock", CLOCK)
         schema = S.BOARD_SCHEMA if self.spec.with_games else S.WORD_BOARD_SCHEMA
         self.board_schema = schema
-        self.boards = S.board_table(self.spark, f"{r}/board", schema)
+        self.boards = S.board_table(self.spark, f"{r}/board", schema, folder_per_tick=False)
         self.checkpoint = f"{r}/_checkpoint"
 
     # ---- the tick -------------------------------------------------------------
 
-    def current_tick(self) -> int | None:
+    def current_tick(self, without_batch=None) -> int | None:
         """The event clock, in epoch microseconds: the first tick after the
-        largest message ts so far."""
-        return self.clock.read().agg(F.max(F.unix_micros("tick"))).first()[0]
+        largest message ts so far, or before one batch."""
+        return self.clock.read(exclude_group=without_batch).agg(F.max(F.unix_micros("tick"))).first()[0]
 
     # ---- one micro-batch --------------------------------------------------------
 
@@ -145,28 +149,31 @@ class LiveBoard:
         new = self.landing.land(lines, batch_id).persist()
         try:
             stamped = M.valid_messages(new.where(F.col("ts").isNotNull()), ("ts",))
-            self.clock.write(stamped.agg(F.max(first_tick_after()).alias("tick")).where(F.col("tick").isNotNull()),
-                             [str(batch_id)])
+            tick = F.unix_micros(first_tick_after())
+            first, last = stamped.agg(F.min(tick), F.max(tick)).first()
+            reached = self.spark.range(0 if last is None else 1).select(F.timestamp_micros(F.lit(last).cast("bigint")).alias("tick"))
+            self.clock.write(reached, [str(batch_id)])
             counted = self.spec.rows(new)
             self.panes.add(W.pane_counts(counted, self.spec.key, timegrid.SLIDE_SECONDS, self.spec.count_col),
                            batch_id)
         finally:
             new.unpersist()
-        if self.publish_boards:
-            self.publish()
-
-    def board_at(self, tick_us: int) -> tuple[DataFrame, DataFrame]:
-        """(window counts, ranked board) at the tick `tick_us` (epoch microseconds)."""
-        counts = self.panes.window_counts(tick_us).persist()
-        ranked = topk.top_k_single(counts, self.spec.order, self.k).withColumn(
-            "window_end", F.timestamp_micros(F.lit(tick_us))
-        )
-        if self.spec.with_games:
-            history, games = self._catalog_views()
-            board = B.board_with_games(ranked, history, games, tick=F.timestamp_micros(F.lit(tick_us)))
-        else:
-            board = ranked
-        return counts, board.select(*self.board_schema.fieldNames())
+        if self.publish_boards and last is not None:
+            before = self.current_tick(without_batch=batch_id)
+            self.publish(first if before is None else min(first, before + timegrid.SLIDE_SECONDS * _US))
+            if self.handler is not None and (before is None or last > before):
+                counts = self.panes.window_counts(last).withColumn("window_end", F.timestamp_micros(F.lit(last)))
+                self.handler(last, counts)
+
+    def boards_between(self, first_us: int, last_us: int) -> DataFrame:
+        """The ranked boards of all ticks from `first_us` to `last_us`."""
+        panes = self.panes.between(first_us - timegrid.WINDOW_SECONDS * _US, last_us)
+        runs = W.rolling_intervals(panes, self.spec.key, count_col=self.spec.count_col)
+        first, last = (F.timestamp_micros(F.lit(x)) for x in (first_us, last_us))
+        inside = runs.withColumns({"from_tick": F.greatest("from_tick", first), "to_tick": F.least("to_tick", last)})
+        ranked = B.top_k_every_tick(inside.where("from_tick <= to_tick"), self.spec.key, self.spec.count_col, self.spec.order, self.k)
+        board = B.board_with_games(ranked, *self._catalog_views()) if self.spec.with_games else ranked
+        return board.select(*self.board_schema.fieldNames())
 
     def _catalog_views(self):
         if self.catalog is None:
@@ -174,22 +181,22 @@ class LiveBoard:
         cat = self.catalog.catalog_rows()
         return C.channel_game_history(cat), self.catalog.game_table()
 
-    def publish(self) -> None:
-        """Publishes the board at the current tick (replacing that tick)."""
-        tick_us = self.current_tick()
-        if tick_us is None:
+    def publish(self, first_us: int | None = None) -> None:
+        """Publishes the boards of all ticks from `first_us` to the current
+        one, replacing those ticks; by default every tick published so far
+        that is not older than the panes kept."""
+        last_us = self.current_tick()
+        if last_us is None:
             return
-        counts, board = self.board_at(tick_us)
-        try:
-            ticks = self.spark.range(1).select(F.timestamp_micros(F.lit(tick_us)).alias("window_end"))
-            S.write_board(self.spark, board, ticks, self.boards.path, schema=self.board_schema)
-            if self.handler is not None:
-                self.handler(tick_us, counts.withColumn("window_end", F.timestamp_micros(F.lit(tick_us))))
-        finally:
-            counts.unpersist()
+        if first_us is None:
+            first_us = self.boards.groups().agg(F.min(F.col("grp").cast("bigint"))).first()[0] or last_us
+        step = timegrid.SLIDE_SECONDS * _US
+        first_us = max(first_us, last_us - REPUBLISH_SECONDS * _US)
+        ticks = self.spark.range(first_us, last_us + step, step).select(F.timestamp_micros("id").alias("window_end"))
+        self.boards.write(self.boards_between(first_us, last_us), ticks)
 
     def read_current(self, since=None) -> DataFrame:
-        return S.read_board(self.spark, self.boards.path, since=since, schema=self.board_schema)
+        return S.read_board(self.spark, self.boards.path, since=since, schema=self.board_schema, folder_per_tick=False)
 
     # ---- running ------------------------------------------------------------------
 

@@ -6,8 +6,9 @@ The table's value for a (pane_end, key) is the sum over its groups.
 
 Compaction folds every group but the current batch's into one snapshot,
 summed per (pane_end, key), and drops panes that can no longer be in any
-window: those at or before E - window, where E is the largest pane_end in
-the table. Ticks never go back, so no later board needs them. Compaction
+window: those at or before E - keep_seconds, where E is the largest pane_end in
+the table. A table that only serves the newest tick keeps one window; one whose
+past ticks are published again after late lines keeps more. Compaction
 runs before the batch writes its group, and reads every group except that
 batch's own, so a batch replayed after a compaction gives the same table.
 """
@@ -33,10 +34,12 @@ class PaneTable:
         key_type: T.DataType = T.StringType(),
         count_col: str = "count",
         window_seconds: int = timegrid.WINDOW_SECONDS,
+        keep_seconds: int | None = None,
     ):
         self.key = key
         self.count_col = count_col
         self.window_seconds = window_seconds
+        self.keep_seconds = keep_seconds or window_seconds
         self.schema = T.StructType(
             [
                 T.StructField("pane_end", T.TimestampType()),
@@ -50,11 +53,11 @@ class PaneTable:
         return rows.groupBy("pane_end", self.key).agg(F.sum(self.count_col).cast("bigint").alias(self.count_col))
 
     def _trimmed(self, summed: DataFrame) -> DataFrame:
-        """Panes after E - window, E being the largest pane_end of `summed`."""
+        """Panes after E - keep_seconds, E being the largest pane_end of `summed`."""
         newest = summed.agg(F.max(F.unix_micros("pane_end"))).first()[0]
         if newest is None:
             return summed
-        cutoff = F.timestamp_micros(F.lit(newest - self.window_seconds * _US))
+        cutoff = F.timestamp_micros(F.lit(newest - self.keep_seconds * _US))
         return summed.where(F.col("pane_end") > cutoff)
 
     def add(self, panes: DataFrame, batch_id) -> None:
@@ -70,6 +73,12 @@ class PaneTable:
         """(pane_end, key, count): current totals of the panes in the last window."""
         return self._trimmed(self._summed(self.table.read()))
 
+    def between(self, after_us: int, until_us: int) -> DataFrame:
+        """(pane_end, key, count) of the panes with after < pane_end <= until
+        (epoch microseconds)."""
+        end = F.unix_micros("pane_end")
+        return self._summed(self.table.read().where((end > after_us) & (end <= until_us)))
+
     def window_counts(self, tick_us: int) -> DataFrame:
         """(key, count) of the window at the tick `tick_us` (epoch microseconds):
         panes with tick - window < pane_end <= tick."""

@@ -117,6 +117,8 @@ def test_live_channel_board_over_many_batches(spark, landed):
     # Every published tick is a complete board of at most 50 rows.
     per_tick = board.boards.read().groupBy("window_end").count().collect()
     assert per_tick and all(r["count"] <= 50 for r in per_tick)
+    # Every tick crossed is published, late lines included, and equals the batch boards.
+    assert rows_of(board.boards.read()) == rows_of(PB.board_every_tick(spark, whole).where(F.col("window_end") <= F.lit(tick)))
 
 
 def test_live_word_board_over_many_batches(spark, landed):
@@ -171,9 +173,9 @@ def test_board_reader_since(spark, landed):
 
     ticks = sorted({r[0] for r in board.boards.read().select("window_end").distinct().collect()})
     assert len(ticks) >= 2
-    since = S.read_board(spark, board.boards.path, since=ticks[0])
+    since = S.read_board(spark, board.boards.path, since=ticks[0], folder_per_tick=False)
     assert {r[0] for r in since.select("window_end").distinct().collect()} <= set(ticks[1:])
-    current = S.read_board(spark, board.boards.path)
+    current = S.read_board(spark, board.boards.path, folder_per_tick=False)
     assert {r[0] for r in current.select("window_end").distinct().collect()} <= {ticks[-1]}
 
 
