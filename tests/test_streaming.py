@@ -128,6 +128,11 @@ def test_live_word_board_over_many_batches(spark, landed):
     assert rows_of(board.read_current()) == rows_of(want)
 
 
+def table_digest(df):
+    """Number and hash of the rows, in any order: a day has many ticks."""
+    return tuple(df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
+
+
 def test_replayed_board_batch_leaves_tables_unchanged(spark, landed, tmp_path):
     files = sorted(os.listdir(f"{landed}/chat_lines.parquet"))
     batches = [spark.read.parquet(f"{landed}/chat_lines.parquet/{f}") for f in files[:4]]
@@ -135,13 +140,13 @@ def test_replayed_board_batch_leaves_tables_unchanged(spark, landed, tmp_path):
                          compact_every=2)
     for i, b in enumerate(batches):
         board.apply(b, i)
-    before = (rows_of(board.panes.counts()), rows_of(board.boards.read()))
+    before = (rows_of(board.panes.counts()), table_digest(board.boards.read()))
     # The last batch again (a restart replays the batch that did not commit),
     # and the batch that triggered a compaction.
     board.apply(batches[3], 3)
-    assert (rows_of(board.panes.counts()), rows_of(board.boards.read())) == before
+    assert (rows_of(board.panes.counts()), table_digest(board.boards.read())) == before
     board.apply(batches[2], 2)
-    assert (rows_of(board.panes.counts()), rows_of(board.boards.read())) == before
+    assert (rows_of(board.panes.counts()), table_digest(board.boards.read())) == before
 
 
 def test_pane_table_holds_only_the_last_hour(spark, landed):
