@@ -16,10 +16,8 @@ from pyspark.sql import functions as F
 
 from chatpulse.functions import timegrid
 from chatpulse.operators import topk
-from chatpulse.operators.sizing import broadcast_if_bounded
 
 _US = 1_000_000
-GAME_TABLE_MAX_ROWS = 1_000_000
 
 
 def closed_listings_by_period(history: DataFrame) -> DataFrame:
@@ -76,13 +74,8 @@ def attach_game_id_at(rows: DataFrame, history: DataFrame, tick: Column) -> Data
 
 
 def attach_game_name(rows: DataFrame, games: DataFrame) -> DataFrame:
-    """Adds the game's name from the game table (NULL for a NULL or unknown id).
-
-    The game table has one row per listed game, so its size is checked and
-    it is broadcast.
-    """
-    dim = broadcast_if_bounded(games.select("game_id", "game"), GAME_TABLE_MAX_ROWS)
-    return rows.join(dim, "game_id", "left")
+    """Adds the game's name from the game table (NULL for a NULL or unknown id)."""
+    return rows.join(games.select("game_id", "game"), "game_id", "left")
 
 
 def board_with_games(board: DataFrame, history: DataFrame, games: DataFrame, tick: Column | None = None) -> DataFrame:

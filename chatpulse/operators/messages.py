@@ -31,9 +31,13 @@ def parse_messages(lines: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def valid_messages(lines: DataFrame, columns=("line_id", "ts", "user", "channel", "message")) -> DataFrame:
+def valid_messages(lines: DataFrame, columns=("line_id", "ts", "user", "channel", "message"),
+                   each_once: bool = True) -> DataFrame:
     """One row per distinct line_id that is a chat message, with only `columns`.
 
+    With `each_once=False` repeated deliveries stay in, and nothing is
+    shuffled: for results that copies cannot change, such as distinct counts.
+
     The message test runs once, as a filter; the fields are then cut without
     re-testing. Asking for fewer columns keeps the message text out of the
     shuffle when only channels or users are counted.
@@ -41,7 +45,8 @@ def valid_messages(lines: DataFrame, columns=("line_id", "ts", "user", "channel"
     user, channel, message = irc.unchecked_fields(F.col("line"))
     fields = {"user": user, "channel": channel, "message": message}
     cols = [fields[c].alias(c) if c in fields else F.col(c) for c in dict.fromkeys(["line_id", *columns])]
-    return lines.where(irc.is_message(F.col("line"))).select(*cols).distinct()
+    found = lines.where(irc.is_message(F.col("line"))).select(*cols)
+    return found.distinct() if each_once else found
 
 
 def without_error_channel(messages: DataFrame) -> DataFrame:
@@ -100,27 +105,28 @@ def late_lines(lines: DataFrame, bound_seconds: int = 600, block_ids: int = 1 <<
     into fixed blocks of `block_ids` consecutive ids: a small table of block
     maxima gives the maximum of everything before each block, and a running
     maximum inside each block (one shuffle by block) does the rest.
+
+    Only lines more than the bound below the largest ts up to the end of
+    their block can be late, so only those carry their text to the shuffle.
     """
-    stamped = lines.where(F.col("ts").isNotNull()).select(
-        "line_id", "ts", "line", F.floor(F.col("line_id") / F.lit(block_ids)).cast("bigint").alias("block")
+    block = F.floor(F.col("line_id") / F.lit(block_ids)).cast("bigint").alias("block")
+    stamped = lines.where(F.col("ts").isNotNull())
+    maxima = stamped.groupBy(block).agg(F.max("ts").alias("block_max"))
+    up_to = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # One row of three numbers per `block_ids` ids: a trillion lines make
+    # about 25 MB, which one task orders and every task can hold.
+    limits = F.broadcast(maxima.select(
+        "block", F.max("block_max").over(before).alias("prior_max"), F.max("block_max").over(up_to).alias("highest")
+    ))
+    may_be_late = F.unix_micros("highest") - F.unix_micros("ts") > bound_seconds * 1_000_000
+    slim = stamped.select("line_id", "ts", "line", block).join(limits, "block").select(
+        "line_id", "ts", F.when(may_be_late, F.col("line")).alias("line"), "block", "prior_max"
     )
+    in_block = Window.partitionBy("block").orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
     # Clustering by block also clusters by (block, line_id), so the dedup and
     # the window share one shuffle.
-    blocked = stamped.repartition("block").distinct()
-
-    block_max = blocked.groupBy("block").agg(F.max("ts").alias("block_max"))
-    # One row per block: the number of blocks is ids / block_ids, small even
-    # for a very long feed, so this ordered window is cheap.
-    before = block_max.select(
-        "block",
-        F.max("block_max")
-        .over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("prior_max"),
-    )
-    in_block = Window.partitionBy("block").orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
-    # The block table grows with the feed, so no broadcast hint: adaptive
-    # execution broadcasts it when its measured size is small.
-    with_high = blocked.withColumn("local_max", F.max("ts").over(in_block)).join(before, "block", "left")
+    with_high = slim.repartition("block").distinct().withColumn("local_max", F.max("ts").over(in_block))
     high = F.greatest(F.col("local_max"), F.col("prior_max"))
     lag_us = F.unix_micros(high) - F.unix_micros(F.col("ts"))
     return with_high.where(lag_us > bound_seconds * 1_000_000).select(

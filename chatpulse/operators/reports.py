@@ -48,7 +48,9 @@ def hourly_channel_counts(messages: DataFrame) -> DataFrame:
 
 
 def word_hourly_counts(words: DataFrame) -> DataFrame:
-    """(hour_start, word, count, messages): occurrences and distinct messages per hour."""
+    """(hour_start, word, count, messages): occurrences and distinct messages per hour.
+
+    If `words` come partitioned by line_id, the first step needs no shuffle."""
     stamped = words.where(F.col("ts").isNotNull()).select(
         timegrid.hour_start(F.col("ts")).alias("hour_start"), "word", "line_id"
     )

@@ -23,6 +23,8 @@ from chatpulse.operators import topk
 TOP_K_MAX_ITEMS = 10_000
 # Candidates taken from the sketch before the final, deterministic ranking.
 TOP_K_CANDIDATES = 1_000
+# Sketches that the last step combines, however many tasks made them.
+TOP_K_BUCKETS = 64
 # HLL precision: 2 ** 14 buckets, relative standard error about 0.8 %.
 HLL_LG_K = 14
 
@@ -31,13 +33,18 @@ def approx_top_k(rows: DataFrame, item: str, k: int, order: list[Column], count_
                  max_items: int = TOP_K_MAX_ITEMS, candidates: int = TOP_K_CANDIDATES) -> DataFrame:
     """(rank, item, est_count) of the `k` most frequent values of `item`.
 
-    The sketch yields up to `candidates` items with estimated counts; those
+    Each task's sketch goes to one of `TOP_K_BUCKETS` merges, whose results
+    are then combined, so no task merges the sketches of all tasks. The
+    result yields up to `candidates` items with estimated counts; those
     few rows are ranked with `order` (so ties are broken the same way as
     the exact boards) and cut to `k`.
     """
     if not 0 < k <= candidates <= max_items:
         raise ValueError("need 0 < k <= candidates <= max_items")
-    sketch = rows.agg(F.expr(f"approx_top_k({item}, {candidates}, {max_items})").alias("top"))
+    dealt = rows.select(item, (F.spark_partition_id() % TOP_K_BUCKETS).alias("bucket"))
+    merged = dealt.groupBy("bucket").agg(F.expr(f"approx_top_k_accumulate({item}, {max_items})").alias("state"))
+    whole = merged.agg(F.expr(f"approx_top_k_combine(state, {max_items})").alias("state"))
+    sketch = whole.select(F.expr(f"approx_top_k_estimate(state, {candidates})").alias("top"))
     items = sketch.select(F.explode("top").alias("e")).select(
         F.col("e.item").alias(item), F.col("e.count").cast("bigint").alias(count_col)
     )
@@ -56,22 +63,3 @@ def exact_distinct(rows: DataFrame, by: list[str], value: str, out: str) -> Data
     holds a group's set of values."""
     pairs = rows.where(F.col(value).isNotNull()).select(*by, value).distinct()
     return pairs.groupBy(*by).agg(F.count(F.lit(1)).alias(out))
-
-
-def approx_distinct_exact_tail(
-    rows: DataFrame, by: list[str], value: str, out: str, exact_below: int = 1_000, lg_k: int = HLL_LG_K
-) -> DataFrame:
-    """Estimated distinct counts per group, exact for every group whose
-    estimate is at most `exact_below`.
-
-    The estimate of a group is never off by a factor of ten at these sizes,
-    so a group with at most `exact_below / 10` true values is always counted
-    exactly. The exact pass re-reads only the rows of small groups, so it
-    ships at most `exact_below` values per small group.
-    """
-    est = approx_distinct(rows, by, value, "_est", lg_k)
-    small = est.where(F.col("_est") <= exact_below).select(*by)
-    exact = exact_distinct(rows.join(small, by, "left_semi"), by, value, "_exact")
-    return est.join(exact, by, "left").select(
-        *by, F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias(out)
-    )

@@ -12,9 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatpulse.functions import text
-from chatpulse.operators.sizing import broadcast_if_bounded
-
-STOP_LIST_MAX_ROWS = 1_000_000
 
 
 def tokenize(messages: DataFrame, carry=()) -> DataFrame:
@@ -41,13 +38,12 @@ def filter_tokens(words: DataFrame, min_units: int = 3, reserved=text.RESERVED_W
 def remove_stopwords(words: DataFrame, stopwords: DataFrame | None) -> DataFrame:
     """Drops words equal to a stop-list entry (verbatim match).
 
-    The stop list is a fixed file of a few hundred lines; its size is checked
-    before it is broadcast, and a larger list falls back to a shuffle join.
+    The planner broadcasts the list by the size of its file; one too large for
+    that is joined by a shuffle.
     """
     if stopwords is None:
         return words
-    stop = broadcast_if_bounded(stopwords.select("word").distinct(), STOP_LIST_MAX_ROWS)
-    return words.join(stop, "word", "left_anti")
+    return words.join(stopwords.select("word").distinct(), "word", "left_anti")
 
 
 def cleaned_words(messages: DataFrame, carry=()) -> DataFrame:

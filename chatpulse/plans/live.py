@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chatpulse.functions import timegrid
 from chatpulse.plans.chat import lines, stopwords
 from chatpulse.session import run_folder
 from chatpulse.sinks.committed import CommittedTable
@@ -101,6 +102,7 @@ def message_archive_stream(spark: SparkSession, data_dir: str, root: str | None
 
 def run_channel_board(spark: SparkSession, data_dir: str, root: str | None = None,
                       max_files_per_trigger: int | None = None, handler=None,
+                      handler_step: int = timegrid.SLIDE_SECONDS,
                       compact_every: int = LC.COMPACT_EVERY) -> LC.LiveBoard:
     """Runs the live channel board and the catalog refresh side by side.
 
@@ -110,7 +112,7 @@ def run_channel_board(spark: SparkSession, data_dir: str, root: str | None = Non
     root = root or run_folder(spark, "live_channel_board")
     catalog = CatalogTables(spark, f"{root}/catalog")
     board = LC.LiveBoard(spark, root, LC.channel_spec(), catalog=catalog, handler=handler,
-                         compact_every=compact_every)
+                         handler_step=handler_step, compact_every=compact_every)
     refresh = start_catalog_refresh(spark, data_dir, catalog, once=True)
     counting = board.start(LC.chat_stream(spark, data_dir, max_files_per_trigger), once=True)
     _await(refresh, counting)
@@ -196,10 +198,18 @@ class CallRecorder:
         return self.table.read()
 
 
-def window_handler_calls(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Runs the live channel board with a handler called once for
-    each tick that a micro-batch reaches, with its complete window counts; returns the calls."""
+def run_handler(spark: SparkSession, data_dir: str, handler, step: int = timegrid.SLIDE_SECONDS,
+                root: str | None = None, max_files_per_trigger: int | None = None) -> None:
+    """Counts the channels of the chat stream and calls `handler(tick, counts)`
+    once per tick of `step` seconds; no board is published."""
+    job = LC.LiveBoard(spark, root or run_folder(spark, "window_handler"), LC.channel_spec(), handler=handler,
+                       handler_step=step, publish_boards=False)
+    _await(job.start(LC.chat_stream(spark, data_dir, max_files_per_trigger), once=True))
+
+
+def window_handler_calls(spark: SparkSession, data_dir: str, step: int = 3600) -> DataFrame:
+    """What a handler was given at every full hour of the stored day."""
     root = run_folder(spark, "window_handler_calls")
     recorder = CallRecorder(spark, f"{root}/calls")
-    run_channel_board(spark, data_dir, root=root, handler=recorder, max_files_per_trigger=max_files_per_trigger)
+    run_handler(spark, data_dir, recorder, step, root=root)
     return recorder.read()

@@ -142,5 +142,7 @@ def hourly_channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences and distinct messages of every kept word per UTC hour."""
-    words = stamped_words(lines(spark, data_dir), stopwords(spark, data_dir))
-    return reports.word_hourly_counts(words)
+    stamped = lines(spark, data_dir).where(F.col("ts").isNotNull())
+    # One shuffle by line serves the dedup and the counts per message.
+    msgs = M.valid_messages(stamped, ("ts", "message"), each_once=False).repartition("line_id").distinct()
+    return reports.word_hourly_counts(TK.kept_words(msgs, stopwords(spark, data_dir), carry=("ts",)))

@@ -26,7 +26,7 @@ import threading
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,7 +44,7 @@ _last_commit = [0]
 _commit_lock = threading.Lock()
 
 
-def group_key(col, dtype) -> "F.Column":
+def group_key(col, dtype) -> Column:
     """A group key as text that does not depend on the session time zone."""
     if isinstance(dtype, T.TimestampType):
         return F.unix_micros(col).cast("string")
@@ -69,16 +69,20 @@ class CommittedTable:
         schema: T.StructType,
         partition_col: str | None = None,
         group_col: str | None = None,
+        spread_by: Column | None = None,
     ):
         """`partition_col` lays the data out in folders by that column.
         `group_col` makes each value of that column a group (a board table:
         one group per tick; the catalog: one per refresh); without it a
-        write's groups are named when it is committed (one per micro-batch)."""
+        write's groups are named when it is committed (one per micro-batch).
+        `spread_by` deals the rows of one folder to several tasks, one file
+        per value; without it one task writes each folder."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_col = partition_col
         self.group_col = group_col
+        self.spread_by = [] if spread_by is None else [spread_by]
 
     # ---- writing ------------------------------------------------------------
 
@@ -96,7 +100,7 @@ class CommittedTable:
             # An explicit count: adaptive execution would coalesce a small
             # shuffle into one task, which then writes every folder alone.
             parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            out = out.repartition(parts, self.partition_col)
+            out = out.repartition(parts, self.partition_col, *self.spread_by)
             writer = out.write.mode("errorifexists").partitionBy(self.partition_col)
         writer.parquet(f"{self.path}/data/write_id={write_id}")
         self._commit(groups, write_id, kind)

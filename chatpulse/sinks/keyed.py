@@ -67,8 +67,9 @@ class AppendOnceTable:
         schema: T.StructType,
         key: list[str],
         partition_col: str | None = None,
+        spread_by: Column | None = None,
     ):
-        self.table = CommittedTable(spark, path, schema, partition_col=partition_col)
+        self.table = CommittedTable(spark, path, schema, partition_col=partition_col, spread_by=spread_by)
         self.schema = schema
         self.key = list(key)
         self.partition_col = partition_col

@@ -48,6 +48,8 @@ BOARD_SIZE = 50
 COMPACT_EVERY = 16
 # How far back a late line changes boards that are already published.
 REPUBLISH_SECONDS = 86_400
+# Line ids whose messages of one day go to one file of the archive.
+ARCHIVE_FILE_LINES = 1 << 18
 _US = 1_000_000
 
 LANDED = T.StructType(list(schemas.CHAT_LINES.fields) + [T.StructField("line_block", T.LongType())])
@@ -111,13 +113,22 @@ def word_spec(stopwords: DataFrame) -> BoardSpec:
 
 @dataclass
 class LiveBoard:
-    """A live top-k board over the last hour, kept in a board table."""
+    """A live top-k board over the last hour, kept in a board table.
+
+    `handler(tick, counts)` is called once for each tick that is a multiple
+    of `handler_step` seconds, with all counts of the window that ends there,
+    as soon as a message stamped at or after the tick has arrived. Later
+    lines do not call it again. A batch replayed after a crash repeats its
+    own calls. Each call may run jobs, so catching up over a long time takes
+    a coarser step.
+    """
 
     spark: SparkSession
     root: str
     spec: BoardSpec
     catalog: CatalogTables | None = None
     handler: Callable | None = None
+    handler_step: int = timegrid.SLIDE_SECONDS
     compact_every: int = COMPACT_EVERY
     k: int = BOARD_SIZE
     publish_boards: bool = True
@@ -126,7 +137,8 @@ class LiveBoard:
     def __post_init__(self):
         r = self.root.rstrip("/")
         self.landing = LineLanding(self.spark, f"{r}/lines")
-        keep = timegrid.WINDOW_SECONDS + (REPUBLISH_SECONDS if self.publish_boards else 0)
+        looks_back = self.publish_boards or self.handler is not None
+        keep = timegrid.WINDOW_SECONDS + (REPUBLISH_SECONDS if looks_back else 0)
         self.panes = PaneTable(self.spark, f"{r}/panes", self.spec.key, count_col=self.spec.count_col, keep_seconds=keep)
         self.clock = CommittedTable(self.spark, f"{r}/clock", CLOCK)
         schema = S.BOARD_SCHEMA if self.spec.with_games else S.WORD_BOARD_SCHEMA
@@ -158,12 +170,20 @@ class LiveBoard:
                            batch_id)
         finally:
             new.unpersist()
-        if self.publish_boards and last is not None:
+        if last is not None and (self.publish_boards or self.handler is not None):
             before = self.current_tick(without_batch=batch_id)
-            self.publish(first if before is None else min(first, before + timegrid.SLIDE_SECONDS * _US))
-            if self.handler is not None and (before is None or last > before):
-                counts = self.panes.window_counts(last).withColumn("window_end", F.timestamp_micros(F.lit(last)))
-                self.handler(last, counts)
+            if self.publish_boards:
+                self.publish(first if before is None else min(first, before + timegrid.SLIDE_SECONDS * _US))
+            self._call_handler(first if before is None else before, last)
+
+    def _call_handler(self, from_us: int, until_us: int) -> None:
+        """Hands over the ticks with from <= tick < until."""
+        if self.handler is None:
+            return
+        step = self.handler_step * _US
+        for tick in range(-(-from_us // step) * step, until_us, step):
+            counts = self.panes.window_counts(tick).withColumn("window_end", F.timestamp_micros(F.lit(tick)))
+            self.handler(tick, counts)
 
     def boards_between(self, first_us: int, last_us: int) -> DataFrame:
         """The ranked boards of all ticks from `first_us` to `last_us`."""
@@ -230,10 +250,13 @@ class MessageArchive:
 
     `id` is the message's ts in whole epoch milliseconds (not unique). The
     channel 'error' is kept; lines that are not messages are not archived.
+    The messages of a day are written by many tasks, by ranges of `file_lines`
+    line ids.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = AppendOnceTable(spark, path, ARCHIVE, ["line_id"], partition_col="day")
+    def __init__(self, spark: SparkSession, path: str, file_lines: int = ARCHIVE_FILE_LINES):
+        ranges = F.floor(F.col("line_id") / F.lit(file_lines))
+        self.table = AppendOnceTable(spark, path, ARCHIVE, ["line_id"], partition_col="day", spread_by=ranges)
 
     @staticmethod
     def rows(lines: DataFrame) -> DataFrame:

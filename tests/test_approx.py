@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
-from support import data_dir
+from support import data_dir, rows_of
 
 from chatpulse.operators import messages as M
 from chatpulse.operators import sketches
@@ -60,10 +60,8 @@ def test_approx_distinct_chatters_exact_for_small_channels(spark, scale):
             assert abs(got[channel] - n) <= 0.05 * n
 
 
-def test_exact_tail_handles_a_hot_group(spark):
+def test_distinct_counts_with_a_hot_group(spark):
     # Made-up rows: one group with many users, a few small groups, a NULL user.
     rows = [("hot", f"u{i}") for i in range(5000)] + [("a", "x"), ("a", "x"), ("a", "y"), ("b", None), ("b", "z")]
     df = spark.createDataFrame(rows, "channel string, user string")
-    got = {r[0]: r[1] for r in sketches.approx_distinct_exact_tail(df, ["channel"], "user", "users").collect()}
-    assert got["a"] == 2 and got["b"] == 1
-    assert abs(got["hot"] - 5000) <= 0.05 * 5000
+    assert rows_of(sketches.exact_distinct(df, ["channel"], "user", "n")) == [("a", 2), ("b", 1), ("hot", 5000)]

@@ -184,12 +184,25 @@ def test_board_reader_since(spark, landed):
     assert {r[0] for r in current.select("window_end").distinct().collect()} <= {ticks[-1]}
 
 
-def test_window_handler_called_once_per_tick(spark, landed):
-    calls = live.window_handler_calls(spark, landed, max_files_per_trigger=1).collect()
-    ticks = [c["window_end"] for c in calls]
-    assert len(ticks) == len(set(ticks)) >= 2
+def test_handler_called_once_per_tick(spark, landed):
+    ticks = []
+    live.run_handler(spark, landed, lambda tick, counts: ticks.append(tick), step=7200, max_files_per_trigger=2)
+    # The day's lines end just before midnight.
+    midnight = 1_777_852_800
+    assert ticks == [(midnight + h * 3600) * 1_000_000 for h in range(ticks[0] // 3_600_000_000 % 24, 24, 2)]
+
+
+def test_handler_gets_complete_counts(spark):
     whole = data_dir("odd")
-    last = max(calls, key=lambda c: c["window_end"])
-    counts = PW.channel_window_counts(spark, whole, last["window_end"])
-    assert last["channels"] == counts.count()
-    assert last["messages"] == counts.agg(F.sum("message_count")).first()[0]
+    calls = live.window_handler_calls(spark, whole, step=6 * 3600).collect()
+    assert len(calls) >= 3
+    for call in calls:
+        counts = PW.channel_window_counts(spark, whole, call["window_end"].isoformat(" "))
+        assert (call["channels"], call["messages"] or 0) == tuple(
+            counts.agg(F.count("*"), F.coalesce(F.sum("message_count"), F.lit(0))).first())
+
+
+def test_archive_spreads_a_day_over_files(spark, tmp_path):
+    archive = LC.MessageArchive(spark, str(tmp_path), file_lines=50)
+    archive.add(chat.lines(spark, data_dir("odd")), 0)
+    assert len(list(tmp_path.glob("data/*/day=2026-05-04/*.parquet"))) > 1
