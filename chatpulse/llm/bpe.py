@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.llm.tables import documents
-from chatpulse.llm.tokenizing import KEPT_RUNS, read_definition
+from chatpulse.llm.tokenizing import KEPT_RUNS, byte_letters, read_definition
 
 TOKENIZER = "byte_bpe_50k.json"
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -37,18 +37,11 @@ RUNS = re.compile(rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE}\p{{L}}\p{{N}}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 
 
-def byte_letters() -> dict[str, int]:
-    """The printable letter that byte-level vocabularies write for each byte."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    other = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
-
-
 class Automaton:
     """Encodes words to token ids, and ids back to bytes."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]):
-        letters = byte_letters()
+        letters = {letter: byte for byte, letter in byte_letters().items()}
         self.labels = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items()}
         self.merged: dict[tuple[int, int], int] = {}  # pair of tokens -> step that joins them
         self.parts: dict[int, tuple[int, int, int]] = {}  # token -> step, left, right
@@ -141,10 +134,11 @@ class Automaton:
 
 class TextEncoder(dict):
     """Texts to ids and back. Holds the ids (little-endian unsigned 32-bit) of
-    the runs seen so far."""
+    the runs seen so far, and of their words."""
 
     def __init__(self, definition: str):
         super().__init__()
+        self.words: dict[str, bytes] = {}
         stored = json.loads(definition)
         model, special = stored["model"], stored["added_tokens"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
@@ -155,9 +149,15 @@ class TextEncoder(dict):
         self.marks = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
 
     def __missing__(self, run: str) -> bytes:
-        ids = array("I", [i for word in SPLIT.findall(run) for i in self.automaton.encode(word.encode())]).tobytes()
-        self[run] = ids
-        return ids
+        found = []
+        for word in SPLIT.findall(run):
+            if word not in self.words:
+                if len(self.words) > KEPT_RUNS:
+                    self.words.clear()
+                self.words[word] = array("I", self.automaton.encode(word.encode())).tobytes()
+            found.append(self.words[word])
+        self[run] = b"".join(found)
+        return self[run]
 
     def encode(self, text: str) -> bytes:
         if len(self) > KEPT_RUNS:
