@@ -12,9 +12,7 @@ ids should be unique. An empty table gives archives without records.
 
 from __future__ import annotations
 
-import base64
 import gzip
-import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,9 +28,12 @@ BATCH_BYTES = 16 << 20
 RECORD = "record_id string, record_type string, concurrent_to string, uri string, payload_digest string, refers_to string, payload binary"
 
 
-def _digest(payloads: pa.Array) -> pa.Array:
-    """Upper-case base32 SHA-1 of each payload."""
-    return pa.array(base64.b32encode(hashlib.sha1(x or b"").digest()).decode() for x in payloads.to_pylist())
+def digest(payload: Column) -> Column:
+    """Upper-case base32 SHA-1 of a binary payload. Five hexadecimal digits
+    make four of base 32."""
+    whole = F.sha1(F.coalesce(payload, F.lit(b"")))
+    digits = F.concat(*[F.lpad(F.conv(F.substring(whole, at, 5), 16, 32), 4, "0") for at in range(1, 41, 5)])
+    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
 def _record(kind: Column | str, record_id: Column, block: Column, content_type: str, **headers: Column) -> Column:
@@ -56,7 +57,6 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     as compressed WARC files. Of equal payloads, that of the smallest id is a
     response and the others revisit it. The metadata record holds the page's
     id, the length of its payload, and the id of the page it revisits."""
-    digest = F.arrow_udf("string")(_digest)
     body = F.coalesce(F.col(payload).cast("string"), F.lit(""))
     rows = pages.select(F.col(page_id).alias("id"), F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"\s", "%20").alias("url"), body.alias("body"))
     digests = pages.select(F.col(page_id).alias("id"), digest(body.cast("binary")).alias("digest"))
