@@ -79,15 +79,17 @@ class AppendOnceTable:
 
     def _earlier(self, batch: DataFrame, batch_id: str) -> DataFrame:
         """Keys already in the table from other batches, read only from the
-        partitions `batch` touches (a semi join the planner turns into
-        partition pruning)."""
+        partitions between the smallest and the largest that `batch` touches.
+        The bounds are constants in the plan, so other folders aren't read."""
         prior = self.table.read(exclude_group=batch_id)
         col = self.partition_col
-        if col is None:
-            return prior.select(*self.key)
-        touched = batch.select(col).where(F.col(col).isNotNull()).distinct()
-        pruned = prior.join(touched, col, "left_semi").unionByName(prior.where(F.col(col).isNull()))
-        return pruned.select(*self.key)
+        if col is not None:
+            low, high = batch.agg(F.min(col), F.max(col)).first()
+            touched = F.col(col).isNull()
+            if low is not None:
+                touched = touched | F.col(col).between(F.lit(low), F.lit(high))
+            prior = prior.where(touched)
+        return prior.select(*self.key)
 
     def append(self, batch: DataFrame, batch_id) -> DataFrame:
         """Writes the rows of `batch` whose key is new as group `batch_id`

@@ -81,3 +81,15 @@ def test_append_once_drops_known_keys_and_survives_replay(spark, tmp_path):
     again = table.append(batch([(2, 0, "b"), (3, 1, "c"), (9, None, "n")]), 1)
     assert rows_of(again) == [(3, 1, "c")]
     assert rows_of(table.read()) == [(1, 0, "a"), (2, 0, "b"), (3, 1, "c"), (9, None, "n")]
+
+
+def test_append_once_reads_only_the_partitions_a_batch_touches(spark, tmp_path):
+    table = AppendOnceTable(spark, str(tmp_path / "t"), T.StructType.fromDDL("block long, id long"), ["id"], partition_col="block")
+    rows = lambda *ids: spark.createDataFrame([(i // 10, i) for i in ids], "block long, id long")
+    for batch, ids in enumerate([(1, 2), (11, 12), (21, 22)]):
+        table.append(rows(*ids), batch)
+    batch = rows(22, 22, 23, 31)
+    plan = table._earlier(batch, "3")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "block" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert {r["id"] for r in table.append(batch, 3).collect()} == {23, 31}
+    assert sorted(r["id"] for r in table.read().collect()) == [1, 2, 11, 12, 21, 22, 23, 31]
