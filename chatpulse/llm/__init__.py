@@ -1,5 +1,5 @@
 """Operators that turn stored documents into language-model training data.
 
-Every operator takes and returns DataFrames; `jobs` holds one function per
-job that applies an operator to the stored tables.
+Every operator takes and returns DataFrames. The last function of its module
+applies it to the stored tables.
 """
