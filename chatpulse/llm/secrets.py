@@ -1,9 +1,9 @@
 """Secret scans: candidate strings, and a random forest that drops false ones.
 
 A candidate is a run of at least 16 key characters, or a value of at least 8
-characters after an assignment, that holds a digit. Identifiers, hashes,
-paths and numbers look alike, so a forest judges each candidate by its
-length, its character transitions, how much of it dictionary words cover,
+characters after `=`, `:` or "is", quoted or not. Identifiers, hashes, paths,
+numbers and ordinary words look alike, so a forest judges each candidate by
+its length, its character transitions, how much of it dictionary words cover,
 whether it is part of a path, and the words beside it. It is trained from
 labelled findings; `made_up_findings` gives a set of them.
 
@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from chatpulse.llm import forest
 from chatpulse.llm.tables import documents
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-]{16,}={0,2}|(?<=[=:])[^\s\"'=]{8,}|(?<=[=:] )[^\s\"'=]{8,}|(?<=[=:][\"'])[^\s\"']{8,}")
-DIGIT = re.compile(r"\d")
+RUN = re.compile(r"(?:SG\.|eyJ[A-Za-z0-9_\-]+\.)?[A-Za-z0-9+/_\-]{16,}(?:\.[A-Za-z0-9_\-]{16,})*={0,2}")
+#: A quoted value may hold `=`; without quotes, `=` starts the next value, and
+#: closing punctuation belongs to the sentence.
+ASSIGNED = re.compile(r"""(?:[=:]>?|\bis\b)[ \t]*(?:\\?["']([^\s"'\\]{8,})|([^\s"'=]{7,}[^\s"'=.,;:)\]}>]={0,2}))""")
 #: Characters before a candidate that are read for its neighbouring words.
 BESIDE = 40
 MASK = "[SECRET]"
@@ -53,6 +55,7 @@ root sample schema screen search second section server service session setting s
 standard start state static status storage store stream string style summary summer support switch system table target task template
 test text that thread time title token total tree true type update upload user value version video view virtual volume water week
 welcome window winter with word work world write year your""".split()
+LONG = [word for word in WORDS if len(word) > 7]
 
 
 @lru_cache(maxsize=1)
@@ -90,14 +93,20 @@ def features(value: str, before: str, after: str) -> list[float]:
         float(any(w in beside for w in HARMLESS)),
         float(before.rstrip(" \"'").endswith(("=", ":"))),
         float(value.startswith(ISSUED)),
+        sum(c > "\x7f" for c in value) / n,
     ]
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Start and end of each candidate."""
-    if not DIGIT.search(text):
-        return []
-    return [m.span() for m in CANDIDATE.finditer(text) if DIGIT.search(m[0])]
+    """Start and end of each candidate, in order; those that overlap are one."""
+    spans = [m.span(m.lastindex) for m in ASSIGNED.finditer(text)] + [m.span() for m in RUN.finditer(text)]
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start < out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
 
 
 def _seen(text: str, start: int, end: int) -> list[float]:
@@ -108,14 +117,16 @@ def _seen(text: str, start: int, end: int) -> list[float]:
 def made_up_findings(count: int = FINDINGS, seed: int = 11) -> list[tuple[str, str, str, int]]:
     """(value, text before, text after, 1 if secret): invented examples, half
     of them credentials as issuers and configuration files write them, half
-    identifiers, checksums, numbers, paths and placeholders."""
+    identifiers, checksums, numbers, paths, placeholders, code and words."""
     rng = random.Random(seed)
     of = lambda alphabet, n: "".join(rng.choices(alphabet, k=n))
     digits, hexes = "0123456789", "0123456789abcdef"
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     every = upper + upper.lower() + digits
     name = lambda n: rng.choice("_-").join(rng.choices(WORDS, k=n))
+    foreign = lambda text: text.translate(str.maketrans("abcdefghijklmnoprstuvz", "абцдефгхийклмнопрстувз"))
     prose = lambda: " ".join(rng.choices(WORDS, k=rng.randint(0, 5))) + " "
+    named = lambda: rng.choice([*CREDENTIAL, *WORDS]) + rng.choice([": ", " = ", "=", ' = "', '": "', " is "])
     out = []
     for i in range(count):
         after = rng.choice(['"', "'", " ", "\n", ".", ",", "", '"###', "%%%"])
@@ -123,7 +134,9 @@ def made_up_findings(count: int = FINDINGS, seed: int = 11) -> list[tuple[str, s
             value = rng.choice([
                 lambda: of(hexes, rng.choice([16, 18, 20, 32, 40, 64])), lambda: of(every, rng.randint(16, 64)),
                 lambda: rng.choice(["AKIA", "ASIA"]) + of(upper + digits, 16), lambda: rng.choice(ISSUED) + of(every, rng.randint(16, 40)),
-                lambda: of(every + "+/", 43) + "=", lambda: of(every + "!$%&#", rng.randint(9, 20)) + rng.choice(digits)])()
+                lambda: of(every + "+/", 43) + "=", lambda: of(every + "!$%&#", rng.randint(9, 20)) + rng.choice(digits),
+                lambda: of(every + "!$%&#", rng.randint(10, 20)),
+                lambda: rng.choice([str, str.title])(rng.choice(WORDS)) + of(digits, rng.randint(1, 3)) + of(upper.lower(), rng.randint(2, 4)) + of("!$%&#", 1)])()
             word = rng.choice(CREDENTIAL)
             before = rng.choice([f'{word} = "', f"{word}=", f"{word}: ", f'{word.upper()}="', f'"{word}": "', f"{word} is "])
             if value.startswith(ISSUED) and rng.random() < 0.7:
@@ -139,15 +152,24 @@ def made_up_findings(count: int = FINDINGS, seed: int = 11) -> list[tuple[str, s
                 lambda: (f"{rng.randint(2000, 2030)}-{rng.randint(10, 12)}-{rng.randint(10, 28)}T{of(digits, 6)}", rng.choice(["date: ", "updated=", ""])),
                 lambda: ("your_" + name(2) + of(digits, 1), rng.choice(["token=", "password: ", 'api_key = "'])),
                 lambda: ("".join(rng.choices(WORDS, k=3)) + of(digits, 2), rng.choice(["", "page: ", "see "])),
+                lambda: (rng.choice([str, str.title, foreign])("".join(rng.choices(LONG, k=rng.randint(1, 3)))), named()),
+                lambda: (rng.choice(WORDS) + "." + name(2) + rng.choice(["()", "(self)", ";", ""]), named()),
+                lambda: ("//www." + ".".join(rng.choices(WORDS, k=2)) + "/" + name(2), rng.choice(["http:", "https:"])),
             ])()
             out.append((value, prose() + before, after, 0))
     return out
 
 
 def train(findings: Iterable[tuple[str, str, str, int]] | None = None) -> forest.Forest:
-    """The forest of labelled findings, which must fit one machine."""
-    rows = list(made_up_findings() if findings is None else findings)
-    return forest.train(np.array([features(*r[:3]) for r in rows]), np.array([r[3] for r in rows], float))
+    """The forest of labelled findings, which must fit one machine. It learns
+    from each value as labelled and, where that differs, as found in its text."""
+    seen, labels = [], []
+    for value, before, after, label in made_up_findings() if findings is None else findings:
+        text, at = before + value + after, len(before)
+        spans = {(at, at + len(value)), *((a, b) for a, b in candidates(text) if a < at + len(value) and b > at)}
+        seen += [_seen(text, *span) for span in sorted(spans)]
+        labels += [label] * len(spans)
+    return forest.train(np.array(seen), np.array(labels, float))
 
 
 def scan(docs: DataFrame, model: forest.Forest, text: str = "text", into: str = "scan") -> DataFrame:

@@ -95,6 +95,16 @@ def test_secrets_are_masked_and_look_alikes_kept(spark, odd_documents, no_docume
     assert secrets.scan(no_documents, model).count() == 0
 
 
+def test_secrets_are_found_in_text(spark):
+    # Invented credentials and look-alikes, placed in the text around them.
+    rows = secrets.made_up_findings(1000, seed=99)
+    rows += [("Tr0ub4dor&3", 'password = "', '"', 1), ("hunter2pw!", '"password": "', '"', 1), ("kQz!vRw#TbXp", "pwd=", "\n", 1)]
+    docs = spark.createDataFrame([(i, b + v + a) for i, (v, b, a, _) in enumerate(rows)], "doc_id long, text string")
+    masked = {r["doc_id"]: r["scan"]["masked"] for r in secrets.scan(docs, secrets.train()).collect()}
+    hidden = [v not in masked[i] for i, (v, _, _, _) in enumerate(rows)]
+    assert np.mean([h == bool(r[3]) for h, r in zip(hidden, rows)]) > 0.98 and all(hidden[-3:])
+
+
 def test_surrogates_are_consistent_distinct_and_alike(spark, odd_documents, no_documents):
     # Invented people, addresses and numbers.
     texts = [
