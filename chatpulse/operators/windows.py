@@ -56,6 +56,26 @@ def _shift(ts: Column, seconds: int) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(seconds * _US))
 
 
+def count_changes(
+    panes: DataFrame, key: str, window_seconds: int = timegrid.WINDOW_SECONDS, count_col: str = "count"
+) -> DataFrame:
+    """(key, t, d): by how much each key's sliding-window count changes at
+    tick t. A pane adds its count at its end and takes it back one window later."""
+    deltas = panes.select(
+        key,
+        F.explode(
+            F.array(
+                F.struct(F.col("pane_end").alias("t"), F.col(count_col).alias("d")),
+                F.struct(
+                    _shift(F.col("pane_end"), window_seconds).alias("t"),
+                    (-F.col(count_col)).alias("d"),
+                ),
+            )
+        ).alias("e"),
+    ).select(key, "e.t", "e.d")
+    return deltas.groupBy(key, "t").agg(F.sum("d").alias("d")).where(F.col("d") != 0)
+
+
 def rolling_intervals(
     panes: DataFrame,
     key: str,
@@ -77,19 +97,7 @@ def rolling_intervals(
     the key's message volume, so a hot key does not make a hot partition.
     """
     timegrid.check_grid(window_seconds, slide_seconds)
-    deltas = panes.select(
-        key,
-        F.explode(
-            F.array(
-                F.struct(F.col("pane_end").alias("t"), F.col(count_col).alias("d")),
-                F.struct(
-                    _shift(F.col("pane_end"), window_seconds).alias("t"),
-                    (-F.col(count_col)).alias("d"),
-                ),
-            )
-        ).alias("e"),
-    ).select(key, "e.t", "e.d")
-    changes = deltas.groupBy(key, "t").agg(F.sum("d").alias("d")).where(F.col("d") != 0)
+    changes = count_changes(panes, key, window_seconds, count_col)
     by_key = Window.partitionBy(key).orderBy("t")
     running = changes.select(
         key,

@@ -11,6 +11,7 @@ from its checkpoints instead.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -176,25 +177,34 @@ HANDLER_CALLS = T.StructType(
         T.StructField("top_channel", T.StringType()),
     ]
 )
+HELD_CALLS = 20_000
 
 
 class CallRecorder:
     """A tick handler that records, per call, what it was given: the tick,
-    the number of channels in the window and their total messages."""
+    the number of channels in the window and their total messages. Calls are
+    written `HELD_CALLS` at a time, and the rest when the records are read."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = CommittedTable(spark, path, HANDLER_CALLS)
-
-    def __call__(self, tick_us: int, counts: DataFrame) -> None:
-        summary = counts.agg(
-            F.first("window_end").alias("window_end"),
-            F.count(F.lit(1)).alias("channels"),
-            F.sum("message_count").cast("bigint").alias("messages"),
-            F.max_by("channel", F.struct("message_count", F.concat("channel", F.lit(":")))).alias("top_channel"),
-        ).select(F.timestamp_micros(F.lit(tick_us)).alias("window_end"), "channels", "messages", "top_channel")
-        self.table.write(summary, [str(tick_us)])
+        self.spark = spark
+        self.table = CommittedTable(spark, path, HANDLER_CALLS, group_col="window_end")
+        self.calls: list[tuple] = []
+
+    def __call__(self, tick_us: int, counts: Mapping[str, int]) -> None:
+        top = max(counts, key=lambda channel: (counts[channel], channel + ":"), default=None)
+        self.calls.append((tick_us, len(counts), sum(counts.values()) if counts else None, top))
+        if len(self.calls) >= HELD_CALLS:
+            self.flush()
+
+    def flush(self) -> None:
+        if self.calls:
+            rows = self.spark.createDataFrame(self.calls, "us long, channels long, messages long, top_channel string")
+            rows = rows.select(F.timestamp_micros("us").alias("window_end"), "channels", "messages", "top_channel")
+            self.table.write(rows, rows.select("window_end"))
+            self.calls = []
 
     def read(self) -> DataFrame:
+        self.flush()
         return self.table.read()
 
 
@@ -207,8 +217,8 @@ def run_handler(spark: SparkSession, data_dir: str, handler, step: int = timegri
     _await(job.start(LC.chat_stream(spark, data_dir, max_files_per_trigger), once=True))
 
 
-def window_handler_calls(spark: SparkSession, data_dir: str, step: int = 3600) -> DataFrame:
-    """What a handler was given at every full hour of the stored day."""
+def window_handler_calls(spark: SparkSession, data_dir: str, step: int = timegrid.SLIDE_SECONDS) -> DataFrame:
+    """What a handler was given at every tick of the stored lines."""
     root = run_folder(spark, "window_handler_calls")
     recorder = CallRecorder(spark, f"{root}/calls")
     run_handler(spark, data_dir, recorder, step, root=root)

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,11 +117,12 @@ class LiveBoard:
     """A live top-k board over the last hour, kept in a board table.
 
     `handler(tick, counts)` is called once for each tick that is a multiple
-    of `handler_step` seconds, with all counts of the window that ends there,
-    as soon as a message stamped at or after the tick has arrived. Later
-    lines do not call it again. A batch replayed after a crash repeats its
-    own calls. Each call may run jobs, so catching up over a long time takes
-    a coarser step.
+    of `handler_step` seconds, with all counts of the window that ends there
+    (a read-only mapping from key to count, which changes after the call), as
+    soon as a message stamped at or after the tick has arrived. Later lines do
+    not call it again. A batch replayed after a crash repeats its own calls.
+    The counts of all ticks of a batch come from one query, whose changes
+    stream to the driver in order; it holds the keys of one window at a time.
     """
 
     spark: SparkSession
@@ -181,9 +183,19 @@ class LiveBoard:
         if self.handler is None:
             return
         step = self.handler_step * _US
+        changes = W.count_changes(self.panes.between(from_us - timegrid.WINDOW_SECONDS * _US, until_us), self.spec.key,
+                                  count_col=self.spec.count_col)
+        rows = changes.select(F.unix_micros("t"), self.spec.key, "d").orderBy("t").toLocalIterator(prefetchPartitions=True)
+        counts: dict = {}
+        change = next(rows, None)
         for tick in range(-(-from_us // step) * step, until_us, step):
-            counts = self.panes.window_counts(tick).withColumn("window_end", F.timestamp_micros(F.lit(tick)))
-            self.handler(tick, counts)
+            while change is not None and change[0] <= tick:
+                _, key, more = change
+                counts[key] = counts.get(key, 0) + more
+                if not counts[key]:
+                    del counts[key]
+                change = next(rows, None)
+            self.handler(tick, MappingProxyType(counts))
 
     def boards_between(self, first_us: int, last_us: int) -> DataFrame:
         """The ranked boards of all ticks from `first_us` to `last_us`."""

@@ -78,13 +78,3 @@ class PaneTable:
         (epoch microseconds)."""
         end = F.unix_micros("pane_end")
         return self._summed(self.table.read().where((end > after_us) & (end <= until_us)))
-
-    def window_counts(self, tick_us: int) -> DataFrame:
-        """(key, count) of the window at the tick `tick_us` (epoch microseconds):
-        panes with tick - window < pane_end <= tick."""
-        lo = F.timestamp_micros(F.lit(tick_us - self.window_seconds * _US))
-        hi = F.timestamp_micros(F.lit(tick_us))
-        rows = self.table.read().where((F.col("pane_end") > lo) & (F.col("pane_end") <= hi))
-        return rows.groupBy(self.key).agg(F.sum(self.count_col).cast("bigint").alias(self.count_col)).where(
-            F.col(self.count_col) > 0
-        )

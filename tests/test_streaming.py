@@ -202,6 +202,19 @@ def test_handler_gets_complete_counts(spark):
             counts.agg(F.count("*"), F.coalesce(F.sum("message_count"), F.lit(0))).first())
 
 
+def test_handler_is_called_at_every_tick(spark):
+    whole = data_dir("odd")
+    calls = live.window_handler_calls(spark, whole)
+    ticks = sorted(int(r[0]) for r in calls.select(F.unix_seconds("window_end")).collect())
+    assert len(ticks) > 10_000 and ticks == list(range(ticks[0], ticks[-1] + 4, 4))
+    assert ticks[-1] + 4 == final_tick(spark, whole).timestamp()
+    every = PW.channel_counts_every_tick(spark, whole).where(F.unix_seconds("from_tick") <= ticks[-1])
+    inside = F.sequence(F.unix_seconds("from_tick"), F.least(F.unix_seconds("to_tick"), F.lit(ticks[-1])), F.lit(4))
+    want = every.select(F.explode(inside).alias("t"), "message_count").groupBy("t").agg(F.count("*"), F.sum("message_count"))
+    got = calls.where("channels > 0").select(F.unix_seconds("window_end"), "channels", "messages")
+    assert rows_of(got) == rows_of(want)
+
+
 def test_archive_spreads_a_day_over_files(spark, tmp_path):
     archive = LC.MessageArchive(spark, str(tmp_path), file_lines=50)
     archive.add(chat.lines(spark, data_dir("odd")), 0)
