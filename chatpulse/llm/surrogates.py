@@ -1,7 +1,8 @@
 """Personal data replaced by surrogates of the same kind.
 
 E-mail addresses, phone numbers, card numbers, IP addresses, and names after
-a title are found by patterns. A surrogate follows from a secret key and the
+a title are found by patterns. A name found after a title is replaced wherever
+it stands as a word in the same text. A surrogate follows from a secret key and the
 entity, so one person or number gets the same surrogate in all texts. It
 keeps the kind, the script, upper and lower case, punctuation, a number's
 country code, an address's top-level domain, and the last letter of a name,
@@ -21,15 +22,19 @@ from pyspark.sql import functions as F
 from chatpulse.llm.tables import documents, stored
 
 TITLE = r"(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|Signor|Signora|Господин|Госпожа|Κύριος|Κυρία)\.?"
-NAME = r"\p{Lu}[\p{L}'-]{1,30}"
+NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{L}{1,30}(?:-\p{L}{1,30})?"
 PATTERN = "|".join((
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
     r"\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
     r"(?<![\d.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
-    rf"(?=\p{{Lu}})(?:(?<=(?<!\p{{L}}){TITLE}\s)|(?<=(?<!\p{{L}}){TITLE}\s{NAME}\s)){NAME}",
+    # National numbers: area code and two groups, a leading 0, or pairs.
+    r"(?<![\d.+])(?<!\d[ -])(?:(?:1[ .-])?\d{3}([ .-])\d{3}\1\d{4}|0[1-9]\d{8,9}|0[1-9]([ .-]?)\d{2}(?:\2\d{2}){3}"
+    r"|0[1-9]\d{0,3}[ /-](?:\d{5,8}|\d{3,4}[ -]\d{3,5})|[6-9]\d{2}(?: \d{2}){3})(?![ -]?\d)",
 ))
+#: The parts of a name after its title, with initials and particles between.
+TITLED = rf"(?<!\p{{L}})(?:{TITLE}\s)+(?:(?:{NAME}|\p{{Lu}}\.|van|von|der|den|de|del|della|di|da|du|la|le|zu)\s){{0,8}}{NAME}"
 #: Letters and digits are replaced within their row.
 ALPHABETS = ("0123456789", "aeiouy", "bcdfghjklmnpqrstvwxz", "àâäáãåèéêëìíîïòóôöõùúûüÿæœø", "ßçñ",
              "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
@@ -42,8 +47,9 @@ DEFAULT_KEY = "set a key of your own"
 def _parts(entity: Column) -> list[Column]:
     """Kind, fixed head, body, and fixed tail of an entity."""
     kind = (F.when(F.contains(entity, F.lit("@")), "email").when(entity.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip")
-            .when(entity.rlike(r"^\p{L}"), "name").when(entity.rlike(r"^\+|\("), "phone").otherwise("card"))
-    head = F.when(kind == "phone", F.regexp_extract(entity, r"^\+\d{1,3}(?=[ (.-])", 0)).otherwise("")
+            .when(entity.rlike(r"^\p{L}"), "name")
+            .when(entity.rlike(r"^\+|\(") | (F.length(F.regexp_replace(entity, PLAIN, "")) < 13), "phone").otherwise("card"))
+    head = F.when(kind == "phone", F.regexp_extract(entity, r"^\+\d{1,3}(?=[ (.-])|^0", 0)).otherwise("")
     tail = F.when(kind == "email", F.regexp_extract(entity, r"\.[A-Za-z]+$", 0)).when(kind == "name", F.right(entity, F.lit(1))).otherwise("")
     body = F.substr(entity, F.length(head) + 1, F.length(entity) - F.length(head) - F.length(tail))
     return [kind.alias("kind"), head.alias("head"), body.alias("body"), tail.alias("tail")]
@@ -100,12 +106,25 @@ def _dressed() -> Column:
     return F.concat("head", F.when(F.col("kind") == "ip", F.col("surrogate")).otherwise(F.concat(chars, extra)), "tail")
 
 
+def _with_names(found: Column) -> Column:
+    """The pattern of a text: the general one, and the names that `found`
+    has after titles, in capitals too. Longer names come before their beginnings."""
+    titled = F.filter(found, lambda x: x.rlike(r"^\p{L}[^@]*$"))
+    part = F.lit(rf"(?<![\p{{L}}'’-])(?!{TITLE}(?!\p{{L}})){NAME}")
+    names = F.flatten(F.transform(titled, lambda x: F.regexp_extract_all(x, part, F.lit(0))))
+    names = F.sort_array(F.array_distinct(F.concat(names, F.transform(names, F.upper))), asc=False)
+    recurring = F.concat(F.lit(PATTERN + r"|(?<!\p{L})(?:"), F.array_join(names, "|"), F.lit(r")(?!\p{L})"))
+    return F.when(F.size(names) > 0, recurring).otherwise(PATTERN)
+
+
 def replace(docs: DataFrame, key: str = DEFAULT_KEY, text: str = "text", count: str = "n_replaced") -> DataFrame:
     """`docs` with surrogates in the text, and the number of places."""
-    found = F.regexp_extract_all(F.col(text), F.lit(PATTERN), F.lit(0))
+    found = F.regexp_extract_all(F.col(text), F.lit(f"{PATTERN}|{TITLED}"), F.lit(0))
     marked = docs.withColumn("_found", found)
     clean = marked.where(F.coalesce(F.size("_found"), F.lit(0)) <= 0).drop("_found").withColumn(count, F.lit(0).cast("long"))
-    private = marked.where(F.size("_found") > 0).withColumn("_text", F.md5(F.col(text).cast("binary")))
+    private = marked.where(F.size("_found") > 0).withColumn("_pattern", _with_names(F.col("_found")))
+    private = private.withColumn("_found", F.regexp_extract_all(F.col(text), F.col("_pattern"), F.lit(0)))
+    private = private.withColumn("_text", F.md5(F.col(text).cast("binary")))
     spots = stored(private.select("_text", F.explode("_found").alias("entity")).distinct(), "entities")
     plain = F.when(F.col("kind") == "ip", F.col("body")).otherwise(F.lower(F.regexp_replace("body", PLAIN, "")))
     entities = spots.select("entity").distinct().select("entity", *_parts(F.col("entity"))).withColumn("core", plain)
@@ -113,7 +132,7 @@ def replace(docs: DataFrame, key: str = DEFAULT_KEY, text: str = "text", count:
     surrogates = draw(entities.select("kind", "core", F.col("low").alias("tail")), key).withColumnRenamed("tail", "low")
     named = entities.join(surrogates, ["kind", "core", "low"]).select("entity", _dressed().alias("surrogate"))
     by_text = spots.join(named, "entity").groupBy("_text").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_new"))
-    between = F.split(F.col(text), PATTERN, -1)
+    between = F.split(F.col(text), F.col("_pattern"), -1)
     whole = F.zip_with(between, F.col("_found"), lambda a, b: F.concat(a, F.coalesce(F.try_element_at(F.col("_new"), b), F.lit(""))))
     rebuilt = private.join(by_text, "_text").withColumn(text, F.array_join(whole, "")).withColumn(count, F.size("_found").cast("long"))
     return clean.unionByName(rebuilt.select(*clean.columns))

@@ -124,6 +124,20 @@ def test_surrogates_are_consistent_distinct_and_alike(spark, odd_documents, no_d
     assert surrogates.replace(odd_documents).count() == 12 and surrogates.replace(no_documents).count() == 0
 
 
+def test_names_recur_and_national_numbers_are_replaced(spark):
+    # Invented people and numbers.
+    texts = ["Mr John Smith came. Smith said SMITH's blacksmith knew John, and Smithson.", "Dr. Juan F. Garcia de la Vega Ruiz left. Ruiz and Vega, Frau Dr. Weber.",
+             "Call 555-123-4567 or 0171 5551234, 020 7946 0958, 06 12 34 56 78 or 01715551234.", "Smith in 1990-1995, 3.14, 2026-05-04, 01.02.2003 10:15."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = {r["doc_id"]: r["text"] for r in surrogates.replace(docs).collect()}
+    first = re.fullmatch(r"Mr (\w+) (\w+) came\. (\w+) said (\w+)'s blacksmith knew (\w+), and Smithson\.", new[0])
+    assert first[2] == first[3] == first[4].capitalize() != "Smith" and first[1] == first[5] != "John"
+    assert not re.search("Juan|Garcia|Vega|Ruiz|Weber", new[1]) and "Frau Dr. " in new[1]
+    assert re.sub(r"\d", "9", new[2]) == re.sub(r"\d", "9", texts[2])
+    assert not set(re.findall(r"\d[\d -]{8,}\d", texts[2])) & set(re.findall(r"\d[\d -]{8,}\d", new[2]))
+    assert new[3] == texts[3]
+
+
 def test_model_beats_counts_on_held_out_texts(spark):
     rng = random.Random(3)
     sets = [[f"{c}{w}" for w in ("ka", "lo", "mi", "nu", "pe", "ra")] for c in "abcdefgh"]
