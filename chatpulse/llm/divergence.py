@@ -6,10 +6,10 @@ this up for each pair of sources, and names the terms that a source uses most
 beyond its language.
 
 Texts of terms stay behind: terms are counted and dealt by a 64-bit digest.
-The tallies are stored with their texts as a column of their own, which is
-read again only for the digests of usual terms. There, the least and the
-greatest text of a digest tell whether two terms share it; such digests are
-split by text. All other texts are joined back for the terms reported.
+Each task stores the text of a term once, in rows of their own, which are read
+again only for the digests of usual terms. There, the least and the greatest
+text of a digest tell whether two terms share it; such digests are counted anew
+by text. All other texts are joined back for the terms reported.
 
 Nulls in text, language or source count as empty. Repeated rows count as often
 as they occur. Texts without terms still name their source. A language without
@@ -24,8 +24,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from chatpulse.llm.tables import documents, stored
 
@@ -33,13 +35,15 @@ from chatpulse.llm.tables import documents, stored
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
 #: Distinct terms that one task counts before it hands them on.
-HELD_TERMS = 300_000
+HELD_TERMS = 1_000_000
 #: Bytes of a text that are split at a time.
 BLOCK = 1 << 20
 #: Lower-cases A-Z and makes every other character below 128 a space.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
-TALLIES = "lang string, source string, term string, n long, docs long"
+#: Either a source's count of a term, or a language's documents with a term and its text.
+TALLIES = pa.schema([("lang", pa.string()), ("source", pa.string()), ("digest", pa.int64()), ("n", pa.int64()), ("docs", pa.int64()), ("term", pa.string())])
+TALLIES_SQL = "lang string, source string, digest long, n long, docs long, term string"
 FOUND = "lang string, source string, item string, digest long, alias string, value long"
 
 
@@ -53,36 +57,50 @@ def terms(data: bytes) -> Iterator[list[bytes]]:
         at = end
 
 
-def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of each term, per language and source."""
-    counts, docs = defaultdict(Counter), defaultdict(Counter)
-
-    def handed_on():
-        for (lang, source), found in counts.items():
-            if found:
-                words = pa.array(list(found), pa.binary()).cast(pa.string(), safe=False)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(found)), pa.array([source] * len(found)), words, pa.array(list(found.values()), pa.int64()),
-                     pa.array(map(docs[lang, source].__getitem__, found), pa.int64(), size=len(found))],
-                    ["lang", "source", "term", "n", "docs"])
-        counts.clear()
-        docs.clear()
-
-    held = 0
-    for batch in batches:
-        langs, sources, texts = (batch.column(i) for i in range(3))
-        for lang, source, text in zip(langs.to_pylist(), sources.to_pylist(), texts.cast(pa.binary())):
-            here, seen = counts[lang, source], set()
-            before = len(here)
-            for words in terms(text.as_py()):
-                here.update(words)
-                seen.update(words)
-            docs[lang, source].update(seen)
-            held += len(here) - before
-            if held > HELD_TERMS:
-                yield from handed_on()
-                held = 0
-    yield from handed_on()
+def digests(words: list[bytes], bits: int) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64) >> (64 - bits)
+
+
+def tallied(texts: DataFrame, digest_bits: int, by_text: frozenset[int] = frozenset()) -> DataFrame:
+    """Occurrences of each term by language and source, and its documents by
+    language. With `by_text`, only terms with those digests are counted, and
+    each source's count has the term's text."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, docs = defaultdict(Counter), defaultdict(Counter)
+
+        def handed_on():
+            for lang, found in docs.items():
+                yield rows(lang, None, found, None, list(found.values()), True)
+            for (lang, source), found in counts.items():
+                yield rows(lang, source, found, list(found.values()), None, bool(by_text))
+            counts.clear()
+            docs.clear()
+
+        held = 0
+        for batch in batches:
+            langs, sources, texts = (batch.column(i) for i in range(3))
+            for lang, source, text in zip(langs.to_pylist(), sources.to_pylist(), texts.cast(pa.binary())):
+                here, seen = counts[lang, source], set()
+                before = len(here)
+                for words in terms(text.as_py()):
+                    here.update(words)
+                    seen.update(words)
+                docs[lang].update(seen)
+                held += len(here) - before
+                if held > HELD_TERMS:
+                    yield from handed_on()
+                    held = 0
+        yield from handed_on()
+
+    def rows(lang, source, found, n, docs, with_text) -> pa.RecordBatch:
+        nothing = [None] * len(found)
+        texts = pa.array(list(found), pa.binary()).cast(pa.string(), safe=False) if with_text else nothing
+        columns = [[lang] * len(found), [source] * len(found), digests(list(found), digest_bits), n or nothing, docs or nothing, texts]
+        batch = pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x, f.type) for x, f in zip(columns, TALLIES)], schema=TALLIES)
+        return batch.filter(pc.is_in(batch["digest"], pa.array(by_text, pa.int64()))) if by_text else batch
+
+    return texts.mapInArrow(tally, TALLIES_SQL)
 
 
 def shares(n, total, n_terms: int):
@@ -155,20 +173,25 @@ def divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top: int = T
     What the driver holds and the tasks share is one number per source, while
     the result itself has a row per pair of sources."""
     texts = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    digest = F.shiftright(F.xxhash64("term"), 64 - digest_bits)
-    tallies = stored(texts.mapInArrow(tally, TALLIES).withColumn("digest", digest), "term-tallies")
-
-    often = tallies.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_documents)
-    named = tallies.join(often.select("digest").distinct(), "digest", "left_semi").groupBy("digest")
-    names = stored(named.agg(F.min("term").alias("least"), F.max("term").alias("greatest")), "term-names")
-    shared = names.where("least <> greatest").select("digest", F.lit(True).alias("shared"))
-
-    alias = F.when(F.col("shared"), F.col("term")).otherwise("")
-    dealt = tallies.join(shared, "digest", "left").select("lang", "source", "digest", alias.alias("alias"), "n", "docs").repartition("digest")
-    per_source = dealt.groupBy("lang", "digest", "alias", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    usual = per_source.groupBy("lang", "digest", "alias").agg(
-        F.sum("n").alias("total"), F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("counts"))
-    usual = stored(usual.where(F.col("docs") >= min_documents).drop("docs"), "usual-terms")
+    tallies = stored(tallied(texts, digest_bits), "term-tallies")
+    enough = F.sum("docs") >= min_documents
+
+    written = tallies.where("docs is not null")
+    often = stored(written.groupBy("lang", "digest").agg(enough.alias("often")).where("often").drop("often"), "usual-digests")
+    texts_of = written.select("digest", "term").join(often.select("digest").distinct(), "digest", "left_semi").distinct()
+    names = stored(texts_of.groupBy("digest").agg(F.min("term").alias("least"), F.max("term").alias("greatest")), "term-texts")
+    counts = tallies.where("n is not null").join(often, ["lang", "digest"], "left_semi").select("lang", "source", "digest", F.lit("").alias("alias"), "n")
+
+    # Terms share a 64-bit digest once in billions of terms.
+    shared = frozenset(row["digest"] for row in names.where("least <> greatest").select("digest").collect())
+    if shared:
+        again = stored(tallied(texts, digest_bits, shared), "term-tallies").withColumnRenamed("term", "alias")
+        kept = again.groupBy("lang", "digest", "alias").agg(enough.alias("often")).where("often")
+        split = again.where("n is not null").join(kept, ["lang", "digest", "alias"], "left_semi")
+        counts = counts.where(~F.col("digest").isin(*shared)).unionByName(split.select(*counts.columns))
+    per_source = counts.repartition("digest").groupBy("lang", "digest", "alias", "source").agg(F.sum("n").alias("n"))
+    usual = stored(per_source.groupBy("lang", "digest", "alias").agg(
+        F.sum("n").alias("total"), F.collect_list(F.struct("source", "n")).alias("counts")), "usual-terms")
 
     sources = stored(texts.select("lang", "source").distinct(), "sources")
     totals = usual.select("lang", F.inline("counts")).groupBy("lang", "source").agg(F.sum("n").alias("n"))

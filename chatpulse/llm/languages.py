@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chatpulse.llm.tables import documents
+from chatpulse.llm.tables import documents, stored
 
 UNKNOWN = "und"
 LENGTHS = (2, 3, 4)
@@ -151,8 +151,12 @@ def fit(labelled: DataFrame, lang: str = "lang", text: str = "text", order: str
     each language where there are enough, chosen by a hash of the column `order`."""
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(F.col(order), F.col(text)).alias("at"))
     rows = rows.where("lang is not null and text rlike '\\\\p{L}'")
-    each = -(-sample // max(1, rows.select("lang").distinct().count()))
-    dealt = rows.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("at"))).where(F.col("place") <= each)
+    sizes = stored(rows.groupBy("lang").agg(F.count("*").alias("size")), "language-sizes")
+    each = -(-sample // max(1, sizes.count()))
+    # Only about twice the wanted texts of a language are put in order.
+    chance = F.shiftrightunsigned("at", 11) / F.lit(float(1 << 53))
+    few = rows.join(sizes, "lang").where(chance * F.col("size") <= 2 * each + 20)
+    dealt = few.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("at"))).where(F.col("place") <= each)
     chosen = dealt.select("lang", subwords("text").alias("s")).select("lang", "s.buckets", "s.shares").toArrow()
     texts = [(b.values.to_numpy(), s.values.to_numpy()) for b, s in zip(chosen["buckets"], chosen["shares"])]
     if not texts:
