@@ -5,7 +5,8 @@ billionths. Two shares p and q differ by floor((p-q)^2 / (p+q)). The audit adds
 this up for each pair of sources, and names the terms that a source uses most
 beyond its language.
 
-Texts of terms stay behind: terms are counted and dealt by a 64-bit digest.
+Texts of terms stay behind: terms are counted and dealt by a 64-bit digest of
+the term in its language.
 Each task stores the text of a term once, in rows of their own, which are read
 again only for the digests of usual terms. There, the least and the greatest
 text of a digest tell whether two terms share it; such digests are counted anew
@@ -20,7 +21,8 @@ Further columns of the documents are not used.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -57,8 +59,9 @@ def terms(data: bytes) -> Iterator[list[bytes]]:
         at = end
 
 
-def digests(words: list[bytes], bits: int) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64) >> (64 - bits)
+def digests(lang: str, words: Iterable[bytes], bits: int) -> np.ndarray:
+    seed = crc32(lang.encode())
+    return np.array([xxh3_64_intdigest(w, seed) for w in words], np.uint64).view(np.int64) >> (64 - bits)
 
 
 def tallied(texts: DataFrame, digest_bits: int, by_text: frozenset[int] = frozenset()) -> DataFrame:
@@ -96,7 +99,7 @@ def tallied(texts: DataFrame, digest_bits: int, by_text: frozenset[int] = frozen
     def rows(lang, source, found, n, docs, with_text) -> pa.RecordBatch:
         nothing = [None] * len(found)
         texts = pa.array(list(found), pa.binary()).cast(pa.string(), safe=False) if with_text else nothing
-        columns = [[lang] * len(found), [source] * len(found), digests(list(found), digest_bits), n or nothing, docs or nothing, texts]
+        columns = [[lang] * len(found), [source] * len(found), digests(lang, found, digest_bits), n or nothing, docs or nothing, texts]
         batch = pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x, f.type) for x, f in zip(columns, TALLIES)], schema=TALLIES)
         return batch.filter(pc.is_in(batch["digest"], pa.array(by_text, pa.int64()))) if by_text else batch
 
@@ -177,10 +180,10 @@ def divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top: int = T
     enough = F.sum("docs") >= min_documents
 
     written = tallies.where("docs is not null")
-    often = stored(written.groupBy("lang", "digest").agg(enough.alias("often")).where("often").drop("often"), "usual-digests")
-    texts_of = written.select("digest", "term").join(often.select("digest").distinct(), "digest", "left_semi").distinct()
+    often = stored(written.groupBy("digest").agg(enough.alias("often")).where("often").drop("often"), "usual-digests")
+    texts_of = written.select("digest", F.struct("lang", "term").alias("term")).join(often, "digest", "left_semi").distinct()
     names = stored(texts_of.groupBy("digest").agg(F.min("term").alias("least"), F.max("term").alias("greatest")), "term-texts")
-    counts = tallies.where("n is not null").join(often, ["lang", "digest"], "left_semi").select("lang", "source", "digest", F.lit("").alias("alias"), "n")
+    counts = tallies.where("n is not null").join(often, "digest", "left_semi").select("lang", "source", "digest", F.lit("").alias("alias"), "n")
 
     # Terms share a 64-bit digest once in billions of terms.
     shared = frozenset(row["digest"] for row in names.where("least <> greatest").select("digest").collect())
@@ -209,7 +212,7 @@ def divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top: int = T
     pairs = pairs.select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
     by_value = Window.partitionBy("lang", "source").orderBy(F.desc("value"))
     best = found.where("item is null").withColumn("place", F.rank().over(by_value)).where(F.col("place") <= top)
-    item = F.when(F.col("alias") == "", F.col("least")).otherwise(F.col("alias"))
+    item = F.when(F.col("alias") == "", F.col("least.term")).otherwise(F.col("alias"))
     best = best.join(names, "digest").select("lang", "source", F.lit("term").alias("part"), item.alias("item"), "value")
     order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
     ranked = pairs.unionByName(best).withColumn("rank", F.row_number().over(order))
