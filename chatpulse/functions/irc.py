@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 # line that ends in a line terminator.
 MESSAGE_PATTERN = r"^:[^! ]+![^ ]* PRIVMSG #[A-Za-z0-9_]+ :[^\r\n]+\z"
 
+# A moderator's clear: tags, a sender, the channel, and the user whose messages
+# go (all users without one).
+CLEAR_PATTERN = r"^(?:@[^ ]* )?:[^ ]+ CLEARCHAT #([A-Za-z0-9_]+)(?: :([^ ]+))?\z"
+
 _COMMAND = " PRIVMSG #"
 
 
@@ -46,6 +50,12 @@ def unchecked_fields(line: Column) -> tuple[Column, Column, Column]:
     return user, channel, message
 
 
+def clear_fields(line: Column) -> tuple[Column, Column]:
+    """(channel, user) of a moderator's clear; the channel is NULL for any other line."""
+    channel, user = (F.nullif(F.regexp_extract(line, CLEAR_PATTERN, i), F.lit("")) for i in (1, 2))
+    return channel, user
+
+
 def _substr_from(s: Column, pos: Column) -> Column:
     """Suffix of `s` starting at the 1-based position `pos`."""
     return s.substr(pos, F.lit(1 << 30))

@@ -100,6 +100,7 @@ def top_k_every_tick(
     k: int = 50,
     slide_seconds: int = timegrid.SLIDE_SECONDS,
     block_seconds: int = 3600,
+    stretches: DataFrame | None = None,
 ) -> DataFrame:
     """(window_end, rank, key, count) for every tick covered by `intervals`.
 
@@ -111,10 +112,12 @@ def top_k_every_tick(
     smallest count is a floor under the k-th count at every tick of the
     block, so keys whose largest count is below that floor are dropped
     before the expansion. The pruning is exact, ties included.
+
+    With `stretches` (block, first, last: at most one row per block, in epoch
+    microseconds), only those ticks are ranked.
     """
     b_us = block_seconds * _US
     s_us = slide_seconds * _US
-    ticks_per_block = block_seconds // slide_seconds
     runs = intervals.select(
         key,
         F.unix_micros("from_tick").alias("f"),
@@ -128,12 +131,17 @@ def top_k_every_tick(
     ).withColumn("lo", F.greatest("f", "block")).withColumn(
         "hi", F.least(F.col("t"), F.col("block") + F.lit(b_us - s_us))
     )
+    ticks_per_block = F.lit(block_seconds // slide_seconds)
+    if stretches is not None:
+        per_block = per_block.join(stretches, "block").withColumns(
+            {"lo": F.greatest("lo", "first"), "hi": F.least("hi", "last")}).where("lo <= hi")
+        ticks_per_block = F.max((F.col("last") - F.col("first")) / F.lit(s_us) + 1)
     stats = per_block.groupBy(key, "block").agg(
         F.max("c").alias("max_c"),
         F.min("c").alias("min_run_c"),
-        F.sum((F.col("hi") - F.col("lo")) / F.lit(s_us) + 1).alias("covered"),
+        (F.sum((F.col("hi") - F.col("lo")) / F.lit(s_us) + 1) >= ticks_per_block).alias("covers"),
     )
-    floor_c = F.when(F.col("covered") >= ticks_per_block, F.col("min_run_c")).otherwise(F.lit(0))
+    floor_c = F.when(F.col("covers"), F.col("min_run_c")).otherwise(F.lit(0))
     floors = (
         topk.top_k(stats.withColumn("floor_c", floor_c), [F.col("floor_c").desc()], k, by=("block",), rank_col="r")
         .where(F.col("r") == k)

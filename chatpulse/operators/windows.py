@@ -141,17 +141,3 @@ def coarse_window_counts(
         "n",
     )
     return spread.groupBy("window_end", key).agg(F.sum("n").cast("bigint").alias(count_col))
-
-
-def counts_at_ticks(intervals: DataFrame, key: str, step_seconds: int, count_col: str = "count") -> DataFrame:
-    """Expands constant-count intervals to the ticks that are multiples of `step`.
-
-    Each interval yields only the aligned ticks inside it, so the output has
-    one row per (tick, key) with a non-zero count.
-    """
-    step_us = step_seconds * _US
-    first = F.unix_micros("from_tick") + F.pmod(-F.unix_micros("from_tick"), F.lit(step_us))
-    last = F.unix_micros("to_tick") - F.pmod(F.unix_micros("to_tick"), F.lit(step_us))
-    return intervals.where(first <= last).select(
-        F.explode(F.sequence(first, last, F.lit(step_us))).alias("us"), key, count_col
-    ).select(F.timestamp_micros("us").alias("window_end"), key, count_col)

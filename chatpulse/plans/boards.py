@@ -145,9 +145,3 @@ def uncatalogued_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     listed = PC.catalog(spark, data_dir).select("channel").distinct()
     return per.join(listed, "channel", "left_anti")
-
-
-def channel_count_feed(spark: SparkSession, data_dir: str, tick=TICK) -> DataFrame:
-    """'(channel,count)' values for every channel at the tick."""
-    return PW.channel_count_feed_rows(spark, data_dir, tick)
-

@@ -10,17 +10,18 @@ from its checkpoints instead.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chatpulse.functions import timegrid
+from chatpulse.operators import boards as B
+from chatpulse.operators import catalog as C
 from chatpulse.plans.chat import lines, stopwords
 from chatpulse.session import run_folder
-from chatpulse.sinks.committed import CommittedTable
+from chatpulse.sources.tables import read_table_stream
+from chatpulse.streaming import archive as A
 from chatpulse.streaming import chat as LC
 from chatpulse.streaming.catalog import CatalogTables, start_catalog_refresh
 
@@ -58,168 +59,158 @@ def game_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_catalog_refresh(spark, data_dir).game_table()
 
 
-# ---- chat lines ---------------------------------------------------------------
+# ---- the chat stream ----------------------------------------------------------
 
 
-def run_line_ingest(spark: SparkSession, data_dir: str, root: str | None = None,
-                    max_files_per_trigger: int | None = None) -> LC.LineLanding:
-    root = root or run_folder(spark, "chat_line_ingest")
-    landing = LC.LineLanding(spark, f"{root}/lines")
-    query = (
-        LC.chat_stream(spark, data_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda df, batch_id: landing.land(df, batch_id))
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _await(query)
-    return landing
+def run_chat(spark: SparkSession, data_dir: str, keepers: Iterable, counts: Iterable[str] = (), root: str | None = None,
+             max_files_per_trigger: int | None = None) -> LC.LiveChat:
+    """Runs keepers over the stored chat lines. The stop list is read once per run."""
+    counts = list(counts)
+    stop = stopwords(spark, data_dir).persist() if LC.WORDS in counts else None
+    job = LC.LiveChat(spark, root or run_folder(spark, "live_chat"), keepers, counts, stop)
+    _await(job.start(read_table_stream(spark, data_dir, "chat_lines", max_files_per_trigger)))
+    if stop is not None:
+        stop.unpersist()
+    return job
 
 
 def chat_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw chat lines landed from the stream, one row per line_id."""
-    return run_line_ingest(spark, data_dir).read()
+    return run_chat(spark, data_dir, []).landing.read()
 
 
 def message_archive(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Archives every chat message of the stored lines (a batch run; a rerun
     on the same `path` adds nothing)."""
-    archive = LC.MessageArchive(spark, path or run_folder(spark, "message_archive"))
-    archive.add(lines(spark, data_dir), f"batch-{uuid.uuid4().hex}")
-    return archive.read()
+    return A.archive_lines(spark, lines(spark, data_dir), path or run_folder(spark, "message_archive"))
+
+
+def run_archive(spark: SparkSession, data_dir: str, root: str | None = None, max_files_per_trigger: int | None = None,
+                moderated: bool = False) -> A.MessageArchive:
+    """The same archive, fed by the chat stream."""
+    archive = A.MessageArchive(moderated)
+    run_chat(spark, data_dir, [archive], root=root, max_files_per_trigger=max_files_per_trigger)
+    return archive
 
 
-def message_archive_stream(spark: SparkSession, data_dir: str, root: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same archive, fed by the chat stream with a checkpoint."""
-    root = root or run_folder(spark, "message_archive")
-    archive = LC.MessageArchive(spark, f"{root}/archive")
-    _await(archive.start(LC.chat_stream(spark, data_dir, max_files_per_trigger), f"{root}/_checkpoint"))
-    return archive.read()
+def chat_archive_moderation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message archive without what moderators have cleared."""
+    return run_archive(spark, data_dir, moderated=True).read()
 
 
 # ---- live boards --------------------------------------------------------------
 
 
-def run_channel_board(spark: SparkSession, data_dir: str, root: str | None = None,
-                      max_files_per_trigger: int | None = None, handler=None,
-                      handler_step: int = timegrid.SLIDE_SECONDS,
-                      compact_every: int = LC.COMPACT_EVERY) -> LC.LiveBoard:
-    """Runs the live channel board and the catalog refresh side by side.
+class Leaderboards:
+    """The live boards beside the catalog refresh. Games are looked up when a
+    board is read, so an answer that comes late still labels earlier ticks."""
+
+    def __init__(self, boards: LC.Boards, catalog: CatalogTables | None = None):
+        self.boards, self.catalog = boards, catalog
+
+    def current(self) -> DataFrame:
+        """(window_end, board, rank, name, game_id, game, count) at the newest tick."""
+        return self._with_games(self.boards.current())
+
+    def since(self, tick=None) -> DataFrame:
+        """The same for every complete tick (after `tick`, if given)."""
+        return self._with_games(self.boards.since(tick))
 
-    The boards are published once more after both streams have finished, so
-    they carry the games of the complete catalog.
-    """
-    root = root or run_folder(spark, "live_channel_board")
+    def _with_games(self, rows: DataFrame) -> DataFrame:
+        columns = ("window_end", "board", "rank", "name", "game_id", "game", "count")
+        words = rows.where(F.col("board") == LC.WORDS).withColumns({"game_id": F.lit(None).cast("long"), "game": F.lit(None).cast("string")})
+        if self.catalog is None:
+            return words.select(*columns)
+        channels = rows.where(F.col("board") == LC.CHANNELS).withColumnsRenamed({"name": "channel", "count": "message_count"})
+        named = B.board_with_games(channels, C.channel_game_history(self.catalog.catalog_rows()), self.catalog.game_table())
+        named = named.withColumnsRenamed({"channel": "name", "message_count": "count"}).withColumn("board", F.lit(LC.CHANNELS))
+        return named.select(*columns).unionByName(words.select(*columns))
+
+
+def run_leaderboards(spark: SparkSession, data_dir: str, counts: Iterable[str] = (LC.CHANNELS, LC.WORDS), root: str | None = None,
+                     max_files_per_trigger: int | None = None) -> Leaderboards:
+    """Keeps the boards from one stream of chat lines while the catalog refreshes."""
+    root, boards = root or run_folder(spark, "live_leaderboards"), LC.Boards()
+    if LC.CHANNELS not in counts:
+        run_chat(spark, data_dir, [boards], counts, root, max_files_per_trigger)
+        return Leaderboards(boards)
     catalog = CatalogTables(spark, f"{root}/catalog")
-    board = LC.LiveBoard(spark, root, LC.channel_spec(), catalog=catalog, handler=handler,
-                         handler_step=handler_step, compact_every=compact_every)
-    refresh = start_catalog_refresh(spark, data_dir, catalog, once=True)
-    counting = board.start(LC.chat_stream(spark, data_dir, max_files_per_trigger), once=True)
-    _await(refresh, counting)
-    board.publish()
-    return board
+    refresh = start_catalog_refresh(spark, data_dir, catalog, once=True, max_files_per_trigger=max_files_per_trigger)
+    run_chat(spark, data_dir, [boards], counts, root, max_files_per_trigger)
+    _await(refresh)
+    return Leaderboards(boards, catalog)
+
+
+def live_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both boards at the final tick, from one stream of chat lines."""
+    return run_leaderboards(spark, data_dir).current()
+
+
+def live_board_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both boards at every 4 s tick that the stored lines cross."""
+    return run_leaderboards(spark, data_dir).since()
+
+
+def _channel_board(rows: DataFrame) -> DataFrame:
+    return rows.select("window_end", "rank", F.col("name").alias("channel"), "game_id", "game", F.col("count").alias("message_count"))
 
 
 def live_channel_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel board at the final tick, from the board table."""
-    return run_channel_board(spark, data_dir).read_current()
+    return _channel_board(run_leaderboards(spark, data_dir, [LC.CHANNELS]).current())
 
 
 def board_reader(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
     """What a reader of the board table sees: the newest complete tick, or
     every complete tick after `since`."""
-    return run_channel_board(spark, data_dir).read_current(since)
-
-
-def run_word_board(spark: SparkSession, data_dir: str, root: str | None = None,
-                   max_files_per_trigger: int | None = None,
-                   compact_every: int = LC.COMPACT_EVERY) -> LC.LiveBoard:
-    """Runs the live word board. The stop list is read once per run and kept
-    in memory (it is a small fixed list, broadcast after a size check)."""
-    root = root or run_folder(spark, "live_word_board")
-    stop = stopwords(spark, data_dir).persist()
-    stop.count()
-    board = LC.LiveBoard(spark, root, LC.word_spec(stop), compact_every=compact_every)
-    _await(board.start(LC.chat_stream(spark, data_dir, max_files_per_trigger), once=True))
-    stop.unpersist()
-    return board
+    boards = run_leaderboards(spark, data_dir, [LC.CHANNELS])
+    return _channel_board(boards.current() if since is None else boards.since(since))
 
 
 def live_word_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word board at the final tick, from the board table."""
-    return run_word_board(spark, data_dir).read_current()
+    current = run_leaderboards(spark, data_dir, [LC.WORDS]).current()
+    return current.select("window_end", "rank", F.col("name").alias("word"), "count")
 
 
-def run_pane_table(spark: SparkSession, data_dir: str, root: str | None = None,
-                   max_files_per_trigger: int | None = None,
-                   compact_every: int = LC.COMPACT_EVERY) -> LC.LiveBoard:
-    """Runs the pane stream (counts only, no board) and compacts at the end."""
-    root = root or run_folder(spark, "pane_table_stream")
-    job = LC.LiveBoard(spark, root, LC.channel_spec(), publish_boards=False, compact_every=compact_every)
-    _await(job.start(LC.chat_stream(spark, data_dir, max_files_per_trigger), once=True))
-    job.panes.compact()
-    return job
+def board_publish_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(batch, tick, new_lines, landed_at, readable_at, seconds): how long each
+    micro-batch took from its last landed line to a readable board."""
+    job = run_leaderboards(spark, data_dir, [LC.CHANNELS]).boards.job
+    seconds = (F.unix_micros("readable_at") - F.unix_micros("landed_at")) / F.lit(1e6)
+    return job.timings.read().select("batch", "tick", "new_lines", "landed_at", "readable_at", seconds.alias("seconds"))
+
+
+# ---- totals and panes ---------------------------------------------------------
+
+
+def live_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The total of every channel and word in the hour before the final tick."""
+    totals = LC.RunningTotals()
+    run_chat(spark, data_dir, [totals], [LC.CHANNELS, LC.WORDS])
+    kind = F.when(F.col("kind") == LC.CHANNELS, "channel").otherwise("word")
+    return totals.read().withColumn("kind", kind)
 
 
 def pane_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pane table after the stream: 4 s counts per channel of the last hour."""
-    return run_pane_table(spark, data_dir).panes.counts().select("pane_end", "channel", "message_count")
+    panes = LC.PaneWindow()
+    run_chat(spark, data_dir, [panes], [LC.CHANNELS])
+    return panes.read().select("pane_end", F.col("name").alias("channel"), F.col("count").alias("message_count"))
 
 
 # ---- user code per tick -------------------------------------------------------
 
-HANDLER_CALLS = T.StructType(
-    [
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("channels", T.LongType()),
-        T.StructField("messages", T.LongType()),
-        T.StructField("top_channel", T.StringType()),
-    ]
-)
-HELD_CALLS = 20_000
-
-
-class CallRecorder:
-    """A tick handler that records, per call, what it was given: the tick,
-    the number of channels in the window and their total messages. Calls are
-    written `HELD_CALLS` at a time, and the rest when the records are read."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.table = CommittedTable(spark, path, HANDLER_CALLS, group_col="window_end")
-        self.calls: list[tuple] = []
-
-    def __call__(self, tick_us: int, counts: Mapping[str, int]) -> None:
-        top = max(counts, key=lambda channel: (counts[channel], channel + ":"), default=None)
-        self.calls.append((tick_us, len(counts), sum(counts.values()) if counts else None, top))
-        if len(self.calls) >= HELD_CALLS:
-            self.flush()
-
-    def flush(self) -> None:
-        if self.calls:
-            rows = self.spark.createDataFrame(self.calls, "us long, channels long, messages long, top_channel string")
-            rows = rows.select(F.timestamp_micros("us").alias("window_end"), "channels", "messages", "top_channel")
-            self.table.write(rows, rows.select("window_end"))
-            self.calls = []
-
-    def read(self) -> DataFrame:
-        self.flush()
-        return self.table.read()
-
-
-def run_handler(spark: SparkSession, data_dir: str, handler, step: int = timegrid.SLIDE_SECONDS,
-                root: str | None = None, max_files_per_trigger: int | None = None) -> None:
-    """Counts the channels of the chat stream and calls `handler(tick, counts)`
-    once per tick of `step` seconds; no board is published."""
-    job = LC.LiveBoard(spark, root or run_folder(spark, "window_handler"), LC.channel_spec(), handler=handler,
-                       handler_step=step, publish_boards=False)
-    _await(job.start(LC.chat_stream(spark, data_dir, max_files_per_trigger), once=True))
+
+def summary_of_counts(tick: int, counts: dict[str, int]) -> tuple:
+    """What a tick handler was given: the tick, the number of channels in the
+    window, their messages, and the busiest of them."""
+    top = max(counts, key=lambda channel: (counts[channel], channel + ":"), default=None)
+    return tick, len(counts), sum(counts.values()), top
 
 
 def window_handler_calls(spark: SparkSession, data_dir: str, step: int = timegrid.SLIDE_SECONDS) -> DataFrame:
     """What a handler was given at every tick of the stored lines."""
-    root = run_folder(spark, "window_handler_calls")
-    recorder = CallRecorder(spark, f"{root}/calls")
-    run_handler(spark, data_dir, recorder, step, root=root)
-    return recorder.read()
+    calls = LC.TickCalls(summary_of_counts, "tick long, channels long, messages long, top_channel string", step=step)
+    run_chat(spark, data_dir, [calls], [LC.CHANNELS])
+    return calls.read().select(F.timestamp_micros("tick").alias("window_end"), "channels", "messages", "top_channel")

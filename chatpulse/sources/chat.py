@@ -1,8 +1,7 @@
-"""Sources of raw chat lines and of the stop list.
+"""Sources of raw chat lines beside stored tables, and the stop list.
 
 Chat lines arrive as `(line_id, ts, line)`: a delivery id that rises with
-arrival, the source stamp, and the raw protocol line. The same readers serve
-history (batch) and the live feed (stream).
+arrival, the source stamp, and the raw protocol line.
 """
 
 from __future__ import annotations
@@ -10,66 +9,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatpulse import schemas
 
+def topic_records(spark: SparkSession, brokers: str, topic: str, options: dict[str, str] | None = None) -> DataFrame:
+    """The records of a Kafka topic as a stream, from its start. It needs
+    Spark's Kafka package on the class path."""
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers).option("subscribe", topic)
+    return reader.options(**{"startingOffsets": "earliest", **(options or {})}).load()
 
-def read_chat_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Stored chat lines as a batch DataFrame with the declared schema.
 
-    `fmt='text'` reads one raw line per row; such lines have no stamp or
-    delivery id, so they suit only unwindowed counts.
-    """
-    if fmt == "text":
-        return spark.read.text(path).select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.lit(None).cast("timestamp").alias("ts"),
-            F.col("value").alias("line"),
-        )
-    return spark.read.format(fmt).schema(schemas.CHAT_LINES).load(path)
-
-
-def read_chat_stream(
-    spark: SparkSession,
-    path: str,
-    fmt: str = "parquet",
-    max_files_per_trigger: int | None = None,
-    options: dict | None = None,
-) -> DataFrame:
-    """Chat lines as a stream with the declared schema.
-
-    For files (`parquet`, `json`) new files in `path` are picked up as they
-    land. For `kafka`, `path` is the topic: the record offset order stands in
-    for the delivery id, the record timestamp becomes `ts` and the value the
-    line.
-    """
-    reader = spark.readStream
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    if fmt == "kafka":
-        raw = reader.format("kafka").option("subscribe", path).load()
-        return raw.select(
-            (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("line_id"),
-            F.col("timestamp").alias("ts"),
-            F.col("value").cast("string").alias("line"),
-        )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.format(fmt).schema(schemas.CHAT_LINES).load(path)
+def topic_lines(records: DataFrame) -> DataFrame:
+    """Chat lines from topic records: the delivery id in decimal is the key, the
+    raw line the value. A line that is sent again has another offset but the same
+    key, so jobs that keep each line_id once count it once. Records with any other
+    key are no chat lines and are left out."""
+    line_id = F.col("key").cast("string").try_cast("bigint")
+    lines = records.select(line_id.alias("line_id"), F.col("timestamp").alias("ts"), F.col("value").cast("string").alias("line"))
+    return lines.where(F.col("line_id").isNotNull())
 
 
-def read_stopwords(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The stop list: one entry per distinct line, exactly as written.
+def stop_word_list(words: DataFrame) -> DataFrame:
+    """Distinct entries of a stop-word table, exactly as written.
 
     No trimming or case change: an entry with a trailing space, a capital or
     a tab inside stays as it is (and so never matches a cleaned word).
     """
-    if fmt == "text":
-        words = spark.read.text(path).select(F.col("value").alias("word"))
-    else:
-        words = spark.read.format(fmt).schema(schemas.STOP_WORDS).load(path)
-    return stop_word_list(words)
-
-
-def stop_word_list(words: DataFrame) -> DataFrame:
-    """Distinct entries of a stop-word table."""
     return words.select("word").where(F.col("word").isNotNull()).distinct()

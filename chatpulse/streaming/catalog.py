@@ -3,19 +3,17 @@
 Both stored answer tables are read as one stream (new files as they land).
 Each micro-batch:
 
-1. quarantines unusable answers (the batch's group of the quarantine table);
-2. extracts listed games and English streams with the declared JSON schemas
-   and lands them once per (response, position), so an answer stored twice
-   adds nothing;
-3. rebuilds the catalog rows of every refresh the batch touched from all
-   rows landed for it so far: a refresh whose streams pages arrive after its
-   top-games answer is completed when they arrive. Each refresh is one
-   group of the catalog table, replaced as a whole;
-4. merges those refreshes into the channel-to-game and game tables.
-
-Every step is keyed by batch id, refresh or table key, so replaying a batch
-after a restart changes nothing; the stream's checkpoint records which
-files were read.
+1. quarantines unusable answers;
+2. extracts listed games and English streams with the declared JSON schemas;
+3. rebuilds the catalog rows of every refresh the batch touched from all rows
+   extracted for it so far: a refresh whose streams pages arrive after its
+   top-games answer is completed when they arrive. Rows only ever add up, so
+   readers take the distinct rows of all batches;
+4. merges those refreshes into the channel-to-game and game tables, which each
+   batch makes anew from the batch before. They are as small as the catalog.
+
+Every table is written by batch number, so replaying a batch after a restart
+changes nothing; the stream's checkpoint records which files were read.
 """
 
 from __future__ import annotations
@@ -26,12 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chatpulse import schemas
 from chatpulse.functions import timegrid
 from chatpulse.operators import catalog as C
-from chatpulse.sinks.committed import CommittedTable
-from chatpulse.sinks.keyed import AppendOnceTable, MergeTable
-from chatpulse.sources.tables import stream_path
+from chatpulse.sinks.folders import BatchTable, PartTable
+from chatpulse.sources.tables import read_table_stream
 
 ANSWERS = T.StructType(
     [
@@ -133,36 +129,34 @@ class CatalogTables:
 
     def __post_init__(self):
         s, r = self.spark, self.root.rstrip("/")
-        # The answers are a few thousand rows a day whatever the chat volume,
-        # so these tables are not partitioned; each refresh is a group of
-        # the catalog table, replaced as a whole.
-        self.game_rows = AppendOnceTable(s, f"{r}/game_rows", GAME_ROWS, ["response_id", "game_rank"])
-        self.stream_rows = AppendOnceTable(s, f"{r}/stream_rows", STREAM_ROWS, ["response_id", "pos"])
-        self.catalog = CommittedTable(s, f"{r}/catalog", CATALOG, group_col="refresh_ts")
-        self.channels = MergeTable(s, f"{r}/channel_games", CHANNEL_GAMES, ["channel"], channel_rules)
-        self.games = MergeTable(s, f"{r}/games", GAMES, ["game_id"], game_rules)
-        self.quarantine = AppendOnceTable(s, f"{r}/quarantine", QUARANTINE, ["source", "response_id"])
+        day = T.StructField("day", T.LongType())
+        self.game_rows = PartTable(s, f"{r}/game_rows", T.StructType([*GAME_ROWS, day]), "day")
+        self.stream_rows = PartTable(s, f"{r}/stream_rows", T.StructType([*STREAM_ROWS, day]), "day")
+        self.catalog = BatchTable(s, f"{r}/catalog", CATALOG)
+        self.channels = BatchTable(s, f"{r}/channel_games", CHANNEL_GAMES)
+        self.games = BatchTable(s, f"{r}/games", GAMES)
+        self.quarantine = BatchTable(s, f"{r}/quarantine", QUARANTINE)
         self.checkpoint = f"{r}/_checkpoint"
 
     # ---- what readers see ----------------------------------------------------
 
     def catalog_rows(self) -> DataFrame:
-        return self.catalog.read().select(*CATALOG.fieldNames())
+        return self.catalog.read().drop("batch").distinct()
 
     def channel_games(self) -> DataFrame:
-        return self.channels.read().select("channel", "game_id", "updated_at")
+        return self.channels.of(self.channels.last()).select("channel", "game_id", "updated_at")
 
     def game_table(self) -> DataFrame:
-        return self.games.read().select("game_id", "game", "first_seen", "last_seen")
+        return self.games.of(self.games.last()).select("game_id", "game", "first_seen", "last_seen")
 
     def quarantined(self) -> DataFrame:
-        return self.quarantine.read().select(*QUARANTINE.fieldNames())
+        return self.quarantine.read().drop("batch").distinct()
 
     # ---- one micro-batch -----------------------------------------------------
 
     def apply(self, answers: DataFrame, batch_id) -> None:
         """Applies one batch of answers (rows of ANSWERS) to every table."""
-        batch_id = str(batch_id)
+        number = int(batch_id)
         answers = answers.persist()
         try:
             tops = answers.where(F.col("source") == "top_games").select("response_id", "snapshot_ts", "body")
@@ -170,52 +164,42 @@ class CatalogTables:
                 "response_id", "snapshot_ts", "game", "page_offset", "body"
             )
             bad = C.bad_responses(tops, "top_games", "top").unionByName(C.bad_responses(pages, "streams", "streams"))
-            self.quarantine.append(bad, batch_id)
+            self.quarantine.write(bad, number)
 
-            games = C.with_refresh(C.extract_top_games(tops))
-            english = C.with_refresh(C.filter_language(C.extract_streams(pages), "en"))
-            self.game_rows.append(games, batch_id)
-            self.stream_rows.append(english, batch_id)
+            day = F.floor(F.unix_seconds("refresh_ts") / F.lit(86_400)).cast("long")
+            games = C.with_refresh(C.extract_top_games(tops)).withColumn("day", day)
+            english = C.with_refresh(C.filter_language(C.extract_streams(pages), "en")).withColumn("day", day)
+            self.game_rows.write(games, number)
+            self.stream_rows.write(english, number)
 
             # Refreshes the batch touched; a batch holds a few fetches, so a
-            # handful of periods.
-            touched = (
-                games.select("refresh_ts").unionByName(english.select("refresh_ts")).distinct().persist()
-            )
-            g = self.game_rows.read().join(touched, "refresh_ts", "left_semi")
-            c = self.stream_rows.read().join(touched, "refresh_ts", "left_semi")
-            rows = C.build_catalog(g.drop("refresh_ts"), c.drop("refresh_ts")).persist()
-            self.catalog.write(rows, touched)
-
-            self.channels.merge(
-                rows.select(
-                    "channel", "game_id", F.col("refresh_ts").alias("updated_at"), "game_rank"
-                )
-            )
-            self.games.merge(
-                rows.select(
-                    "game_id",
-                    "game",
-                    F.col("refresh_ts").alias("first_seen"),
-                    F.col("refresh_ts").alias("last_seen"),
-                    F.col("game_rank").alias("name_rank"),
-                )
-            )
-            rows.unpersist()
+            # handful of periods on a day or two.
+            touched = games.select("refresh_ts", "day").unionByName(english.select("refresh_ts", "day")).distinct().persist()
+            days = [row["day"] for row in touched.select("day").distinct().collect()]
+            so_far = lambda table: table.read(days).where(F.col("batch") <= number).join(touched, "refresh_ts", "left_semi").drop("refresh_ts", "day", "batch")
+            rows = self.catalog.write(C.build_catalog(so_far(self.game_rows), so_far(self.stream_rows)), number)
             touched.unpersist()
+
+            seen = F.col("refresh_ts")
+            self._merge(self.channels, rows.withColumn("updated_at", seen), ["channel"], channel_rules(), number)
+            self._merge(self.games, rows.withColumns({"first_seen": seen, "last_seen": seen, "name_rank": F.col("game_rank")}),
+                        ["game_id"], game_rules(), number)
         finally:
             answers.unpersist()
 
+    def _merge(self, table: BatchTable, updates: DataFrame, key: list[str], rules: list, number: int) -> None:
+        """Makes a batch's version of a keyed table from the one before it. The
+        rules do not depend on the order or repetition of updates."""
+        both = table.of(number - 1).unionByName(updates.select(*table.schema.fieldNames()))
+        table.write(both.groupBy(*key).agg(*rules), number)
+        # The version before is needed if this batch is repeated.
+        table.drop_before(number - 1)
+
 
 def answer_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Both stored answer tables as one stream of ANSWERS rows."""
 
-    def read(name):
-        reader = spark.readStream.schema(schemas.BY_NAME[name])
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(stream_path(data_dir, name))
-
+    read = lambda name: read_table_stream(spark, data_dir, name, max_files_per_trigger)
     tops = read("top_games_responses").select(
         F.lit("top_games").alias("source"),
         "response_id",

@@ -1,302 +1,342 @@
-"""Streaming chat jobs: landing raw lines, and the live boards.
-
-The chat stream is read with the declared schema (new files as they land,
-or a Kafka topic). Every job processes micro-batches with `foreachBatch`
-and keys everything it writes by batch id, tick or line id, so a batch
-replayed after a restart leaves every table as it was; the stream's
-checkpoint records what was read.
-
-* `LineLanding` keeps each line_id once across batches, in an append-only
-  table laid out by blocks of line ids, so a batch compares itself only
-  with the blocks it touches. It returns the lines new in the batch, which
-  is what every downstream count adds, so a replayed delivery is never
-  counted twice.
-* `LiveBoard` adds the new lines' 4 s pane counts to a pane table and
-  publishes the board of every tick that the batch crosses, up to the first
-  tick after the largest message ts so far, in one job. Ticks that a late line
-  changes are published again. A tick whose window is empty is recorded with
-  no rows. Lines count by their ts, whatever their arrival order.
+"""The live chat job: one stream of raw lines that feeds everything kept from chat.
+
+`LiveChat` lands each micro-batch once, with every line_id once for good, and
+counts its new lines in 4 s panes. Then its keepers bring their own tables up to
+date: the boards of every tick (`Boards`), running totals (`RunningTotals`), the
+panes of the last hour (`PaneWindow`), or user code called per tick
+(`TickCalls`). Keepers share the landed lines and the panes.
+
+Lines count by their stamp, whatever their arrival order. The clock is the first
+tick after the largest stamp of any message so far. Every table is written by
+batch number, so a batch repeated after a crash changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, field
-from types import MappingProxyType
+import datetime as dt
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from chatpulse import schemas
 from chatpulse.functions import timegrid
 from chatpulse.operators import boards as B
-from chatpulse.operators import catalog as C
 from chatpulse.operators import messages as M
 from chatpulse.operators import tokens as TK
 from chatpulse.operators import topk
 from chatpulse.operators import windows as W
-from chatpulse.sinks import tables as S
-from chatpulse.sinks.committed import CommittedTable
-from chatpulse.sinks.keyed import AppendOnceTable
-from chatpulse.sources.tables import stream_path
-from chatpulse.streaming.catalog import CatalogTables
-from chatpulse.streaming.panes import PaneTable
-
-# Line ids per folder of the landed-lines table.
-LINE_BLOCK = 1 << 20
+from chatpulse.sinks.folders import BatchTable, PartTable
+
+CHANNELS, WORDS = "channels", "words"
 BOARD_SIZE = 50
-COMPACT_EVERY = 16
-# How far back a late line changes boards that are already published.
-REPUBLISH_SECONDS = 86_400
-# Line ids whose messages of one day go to one file of the archive.
-ARCHIVE_FILE_LINES = 1 << 18
+#: Line ids per folder of the landed lines.
+LINE_BLOCK = 1 << 20
+#: Batches after which the changes of the running totals are summed up.
+FOLD = 16
 _US = 1_000_000
+WINDOW, SLIDE, HOUR = timegrid.WINDOW_SECONDS * _US, timegrid.SLIDE_SECONDS * _US, 3600 * _US
+
 
-LANDED = T.StructType(list(schemas.CHAT_LINES.fields) + [T.StructField("line_block", T.LongType())])
-CLOCK = T.StructType([T.StructField("tick", T.TimestampType())])
+def at(micros: int) -> F.Column:
+    return F.timestamp_micros(F.lit(micros))
 
 
-def chat_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The stored chat lines as a stream with the declared schema."""
-    reader = spark.readStream.schema(schemas.CHAT_LINES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_path(data_dir, "chat_lines"))
+@dataclass
+class Batch:
+    """A landed micro-batch. Times are ticks in epoch microseconds."""
+
+    number: int
+    lines: DataFrame  # whose line_id is new
+    first: int | None  # the earliest tick so far, this batch included
+    now: int | None  # the clock
+    first_before: int | None  # both before this batch
+    before: int | None
+    touched: dict[int, tuple[int, int]]  # hours with new panes: their first and last
 
 
 class LineLanding:
-    """Raw chat lines, one row per line_id, exactly as received."""
+    """Raw chat lines, one row per line_id, exactly as received, and the clock.
+
+    Lines lie in blocks of consecutive ids, so a batch compares its ids only
+    with the blocks it touches. If copies of a line differ, the least one stays."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = AppendOnceTable(spark, path, LANDED, ["line_block", "line_id"], partition_col="line_block")
+        self.lines = PartTable(spark, f"{path}/lines", "line_id long, ts timestamp, line string, line_block long", "line_block")
+        self.clock = BatchTable(spark, f"{path}/clock", "first long, last long")
 
-    def land(self, lines: DataFrame, batch_id) -> DataFrame:
+    def land(self, lines: DataFrame, number: int) -> DataFrame:
         """Lands a batch; returns its lines whose line_id is new."""
-        blocked = lines.select(
-            "line_id", "ts", "line", F.floor(F.col("line_id") / F.lit(LINE_BLOCK)).cast("bigint").alias("line_block")
-        )
-        return self.table.append(blocked, batch_id).select("line_id", "ts", "line")
+        block = F.floor(F.col("line_id") / F.lit(LINE_BLOCK)).cast("bigint")
+        # Copies are nearly always equal, and a plain distinct is cheap.
+        once = lines.select("line_id", "ts", "line").distinct().groupBy("line_id").agg(F.min(F.struct("ts", "line")).alias("row"))
+        once = once.select("line_id", "row.*", block.alias("line_block"))
+        blocks = [row[0] for row in lines.select(block).distinct().collect()]
+        earlier = self.lines.read(blocks).where(F.col("batch") < number).select("line_id")
+        self.lines.write(once.join(earlier, "line_id", "left_anti"), number)
+        new = self.lines.read(blocks).where(F.col("batch") == number).select("line_id", "ts", "line")
+        stamped = M.valid_messages(new.where(F.col("ts").isNotNull()), ("ts",), each_once=False)
+        tick = F.unix_micros(timegrid.pane_end(F.col("ts"), timegrid.SLIDE_SECONDS))
+        ticks = stamped.select(tick.alias("first"), tick.alias("last")).unionByName(self.clock.of(number - 1))
+        self.clock.write(ticks.agg(F.min("first").alias("first"), F.max("last").alias("last")), number)
+        return new
+
+    def time(self, number: int) -> tuple[int | None, int | None]:
+        """First and last tick after a batch."""
+        return tuple(self.clock.of(number).first() or (None, None))
 
     def read(self) -> DataFrame:
-        return self.table.read().select("line_id", "ts", "line")
-
-
-def first_tick_after(ts_col: str = "ts") -> F.Column:
-    return timegrid.pane_end(F.col(ts_col), timegrid.SLIDE_SECONDS)
+        return self.lines.read().where(F.col("batch") <= self.clock.last()).select("line_id", "ts", "line")
+
+
+class LiveChat:
+    """Runs keepers on one stream of chat lines; their tables lie under `root`.
+
+    `stopwords` is needed to count words."""
+
+    def __init__(self, spark: SparkSession, root: str, keepers: Iterable, counts: Iterable[str] = (), stopwords: DataFrame | None = None):
+        self.spark, self.root, self.keepers = spark, root.rstrip("/"), list(keepers)
+        self.counts, self.stopwords = list(counts), stopwords
+        self.landing = LineLanding(spark, self.root)
+        self.panes = PartTable(spark, f"{self.root}/panes", "kind string, pane_end timestamp, name string, count long, hour long", "hour")
+        self.timings = BatchTable(spark, f"{self.root}/timings", "tick timestamp, new_lines long, landed_at timestamp, readable_at timestamp")
+        for keeper in self.keepers:
+            keeper.open(self)
+
+    def _counted(self, new: DataFrame, kind: str) -> DataFrame:
+        stamped = new.where(F.col("ts").isNotNull())
+        if kind == CHANNELS:
+            found = M.without_error_channel(M.valid_messages(stamped, ("ts", "channel"), each_once=False)).withColumnRenamed("channel", "name")
+        else:
+            messages = M.valid_messages(stamped, ("ts", "message"), each_once=False)
+            found = TK.kept_words(messages, self.stopwords, carry=("ts",)).withColumnRenamed("word", "name")
+        return W.pane_counts(found, "name").withColumn("kind", F.lit(kind))
+
+    def _add_panes(self, new: DataFrame, number: int) -> dict[int, tuple[int, int]]:
+        if not self.counts:
+            return {}
+        panes = self._counted(new, self.counts[0])
+        for kind in self.counts[1:]:
+            panes = panes.unionByName(self._counted(new, kind))
+        end = F.unix_micros("pane_end")
+        panes = panes.withColumn("hour", F.floor(end / F.lit(HOUR)).cast("long")).persist()
+        try:
+            self.panes.write(panes, number)
+            return {hour: (low, high) for hour, low, high in panes.groupBy("hour").agg(F.min(end), F.max(end)).collect()}
+        finally:
+            panes.unpersist()
+
+    def apply(self, lines: DataFrame, number: int) -> None:
+        """Lands one micro-batch and brings every table up to date."""
+        number = int(number)
+        new = self.landing.land(lines, number)
+        landed = dt.datetime.now(dt.timezone.utc)
+        first_before, before = self.landing.time(number - 1)
+        first, now = self.landing.time(number)
+        batch = Batch(number, new, first, now, first_before, before, self._add_panes(new, number))
+        for keeper in self.keepers:
+            keeper.apply(batch)
+        done = dt.datetime.now(dt.timezone.utc)
+        tick = F.timestamp_micros(F.lit(now).cast("long")).alias("tick")
+        self.timings.write(new.agg(F.count("*").alias("new_lines")).select(
+            tick, "new_lines", F.lit(landed).alias("landed_at"), F.lit(done).alias("readable_at")), number)
+
+    def panes_between(self, after: int, until: int, kind: str | None = None) -> DataFrame:
+        """(kind, pane_end, name, count, batch) of the panes with after < end <= until, from the hours they lie in."""
+        found = self.panes.read(range((after + 1) // HOUR, until // HOUR + 1)).where(
+            (F.col("pane_end") > at(after)) & (F.col("pane_end") <= at(until)))
+        return found if kind is None else found.where(F.col("kind") == kind)
 
+    def start(self, stream: DataFrame, once: bool = True):
+        """Starts the job: until the present input is read, or for good in steps of 4 s."""
+        writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self.root}/_checkpoint")
+        when = {"availableNow": True} if once else {"processingTime": f"{timegrid.SLIDE_SECONDS} seconds"}
+        return writer.trigger(**when).start()
+
+
+def _ranking(kind: str) -> list[F.Column]:
+    """The order of a board over the column `name`."""
+    return [F.col("count").desc(), (F.concat("name", F.lit(":")) if kind == CHANNELS else F.col("name")).desc()]
+
+
+def ticks_to_publish(batch: Batch) -> dict[int, tuple[int, int]]:
+    """The ticks that a batch crosses and those that its late lines change, as
+    one stretch for each hour they lie in."""
+    new_from = batch.first if batch.before is None else min(batch.before + SLIDE, batch.now)
+    ranges = [(new_from, batch.now)]
+    ranges += [(low, min(high + WINDOW - SLIDE, batch.now)) for low, high in batch.touched.values()]
+    if batch.first_before is not None and batch.first < batch.first_before:
+        ranges.append((batch.first, batch.first_before - SLIDE))
+    hours: dict[int, tuple[int, int]] = {}
+    for low, high in ranges:
+        for hour in range(low // HOUR, high // HOUR + 1):
+            a, b = max(low, hour * HOUR), min(high, hour * HOUR + HOUR - SLIDE)
+            known = hours.get(hour, (a, b))
+            hours[hour] = min(a, known[0]), max(b, known[1])
+    return hours
+
+
+class Boards:
+    """The top names of every tick, for each kind that the job counts.
+
+    Each batch publishes every tick it crosses, however many, and again the
+    older ticks that its late lines change. A tick has one row without a rank,
+    which marks it as complete, also when nothing else is on the board. Of a tick
+    published again, readers take the newest batch, and never an unfinished one.
+    """
 
-@dataclass
-class BoardSpec:
-    """What a live board counts and how it ranks."""
+    def __init__(self, size: int = BOARD_SIZE):
+        self.size = size
+
+    def open(self, job: LiveChat) -> None:
+        self.job = job
+        self.table = BatchTable(job.spark, f"{job.root}/boards", "window_end timestamp, board string, rank int, name string, count long")
+
+    def apply(self, batch: Batch) -> None:
+        spark, hours = self.job.spark, {} if batch.now is None else ticks_to_publish(batch)
+        stretches = spark.createDataFrame([(h * HOUR, *ticks) for h, ticks in hours.items()], "block long, first long, last long")
+        published = stretches.select(F.explode(F.sequence("first", "last", F.lit(SLIDE))).alias("us")).select(F.timestamp_micros("us").alias("window_end"))
+        rows = published.select("window_end", *(F.lit(None).cast(t).alias(c) for c, t in (("board", "string"), ("rank", "int"), ("name", "string"), ("count", "long"))))
+        panes = self.job.panes.read({h - back for h in hours for back in (0, 1)}).where(F.col("batch") <= batch.number)
+        for kind in self.job.counts if hours else ():
+            runs = W.rolling_intervals(panes.where(F.col("kind") == kind).groupBy("pane_end", "name").agg(F.sum("count").alias("count")), "name")
+            ranked = B.top_k_every_tick(runs, "name", "count", _ranking(kind), self.size, stretches=stretches)
+            rows = rows.unionByName(ranked.withColumn("board", F.lit(kind)).select(*rows.columns))
+        self.table.write(rows, batch.number)
+
+    def current(self) -> DataFrame:
+        """The boards of the newest complete tick."""
+        last = self.table.last()
+        now = self.job.landing.time(last)[1]
+        rows = self.table.of(last).where(F.col("rank").isNotNull())
+        return rows.where(F.lit(False) if now is None else F.col("window_end") == at(now))
+
+    def complete_ticks(self) -> DataFrame:
+        """(window_end, batch) of every published tick, empty ones included."""
+        return self.table.read().where(F.col("rank").isNull()).groupBy("window_end").agg(F.max("batch").alias("batch"))
+
+    def since(self, tick=None) -> DataFrame:
+        """The boards of every complete tick (after `tick`, if given)."""
+        rows = self.table.read().where(F.col("rank").isNotNull()).join(self.complete_ticks(), ["window_end", "batch"], "left_semi").drop("batch")
+        return rows if tick is None else rows.where(F.col("window_end") > timegrid.tick_literal(tick))
+
+
+class RunningTotals:
+    """The total of every name over the last hour, carried from batch to batch.
+
+    A batch stores only changes: what enters the window and what leaves it. They
+    are summed up every `FOLD` batches, so a reader adds a few batches of changes
+    to one table of totals."""
+
+    def open(self, job: LiveChat) -> None:
+        self.job = job
+        self.changes = BatchTable(job.spark, f"{job.root}/total_changes", "kind string, name string, count long")
+        self.sums = BatchTable(job.spark, f"{job.root}/total_sums", "kind string, name string, count long")
+
+    def apply(self, batch: Batch) -> None:
+        changes = self.changes.of(-1)
+        if batch.now is not None:
+            new = self.job.panes.read(batch.touched).where((F.col("batch") == batch.number) & (F.col("pane_end") > at(batch.now - WINDOW)))
+            changes = changes.unionByName(new.select("kind", "name", "count"))
+            if batch.before is not None:
+                left = self.job.panes_between(batch.before - WINDOW, batch.now - WINDOW).where(F.col("batch") < batch.number)
+                changes = changes.unionByName(left.select("kind", "name", (-F.col("count")).alias("count")))
+        self.changes.write(self._summed(changes), batch.number)
+        if batch.number % FOLD == FOLD - 1:
+            self.sums.write(self._at(batch.number), batch.number)
+            self.sums.drop_before(batch.number - FOLD)
 
-    key: str
-    count_col: str
-    order: list
-    rows: Callable[[DataFrame], DataFrame]  # new lines -> rows to count (ts, key)
-    with_games: bool = False
+    @staticmethod
+    def _summed(changes: DataFrame) -> DataFrame:
+        return changes.groupBy("kind", "name").agg(F.sum("count").alias("count")).where("count <> 0")
 
+    def _at(self, number: int) -> DataFrame:
+        """All totals after a batch."""
+        folded = number - number % FOLD - 1
+        return self._summed(self.sums.of(folded).unionByName(self.changes.of(*range(folded + 1, number + 1))))
 
-def channel_spec() -> BoardSpec:
-    def rows(new_lines):
-        return M.without_error_channel(M.valid_messages(new_lines.where(F.col("ts").isNotNull()), ("ts", "channel")))
+    def read(self) -> DataFrame:
+        """(window_end, kind, name, count) at the newest tick; no zeros."""
+        last = self.changes.last()
+        tick = F.timestamp_micros(F.lit(self.job.landing.time(last)[1]).cast("long"))
+        return self._at(last).select(tick.alias("window_end"), "kind", "name", "count")
+
+
+class PaneWindow:
+    """The pane counts of the last hour, up to the newest pane. Each batch makes
+    the table anew from the one before, without older panes, in few files; earlier
+    versions are deleted."""
+
+    def open(self, job: LiveChat) -> None:
+        self.job = job
+        self.table = BatchTable(job.spark, f"{job.root}/pane_window", "kind string, pane_end timestamp, name string, count long")
+
+    def apply(self, batch: Batch) -> None:
+        new = self.job.panes.read(batch.touched).where(F.col("batch") == batch.number).select("kind", "pane_end", "name", "count")
+        panes = self.table.of(batch.number - 1).unionByName(new)
+        newest = panes.agg(F.max(F.unix_micros("pane_end"))).first()[0] or 0
+        kept = panes.where(F.col("pane_end") > at(newest - WINDOW))
+        self.table.write(kept.groupBy("kind", "pane_end", "name").agg(F.sum("count").alias("count")), batch.number)
+        # The batch before is needed if this one is repeated.
+        self.table.drop_before(batch.number - 1)
 
-    return BoardSpec("channel", "message_count", topk.channel_order(), rows, with_games=True)
+    def read(self) -> DataFrame:
+        return self.table.of(self.table.last())
 
 
-def word_spec(stopwords: DataFrame) -> BoardSpec:
-    def rows(new_lines):
-        msgs = M.valid_messages(new_lines.where(F.col("ts").isNotNull()), ("ts", "message"))
-        return TK.kept_words(msgs, stopwords, carry=("ts",))
+class TickCalls:
+    """Calls user code once for each tick, with all counts of its window.
 
-    return BoardSpec("word", "count", topk.word_order(), rows)
+    `handler(tick, counts)` gets the tick in epoch microseconds and a dict from
+    name to count, and returns one row (a tuple) of `schema`. It runs inside
+    Spark's tasks, an hour of ticks at a time, as soon as a message stamped at or
+    after the tick has arrived. Later lines do not call it again. A batch that is
+    repeated after a crash repeats its calls, and its rows are kept once."""
 
+    def __init__(self, handler: Callable[[int, dict[str, int]], tuple], schema: str, kind: str = CHANNELS, step: int = timegrid.SLIDE_SECONDS):
+        self.handler, self.schema, self.kind, self.step = handler, schema, kind, step * _US
 
-@dataclass
-class LiveBoard:
-    """A live top-k board over the last hour, kept in a board table.
-
-    `handler(tick, counts)` is called once for each tick that is a multiple
-    of `handler_step` seconds, with all counts of the window that ends there
-    (a read-only mapping from key to count, which changes after the call), as
-    soon as a message stamped at or after the tick has arrived. Later lines do
-    not call it again. A batch replayed after a crash repeats its own calls.
-    The counts of all ticks of a batch come from one query, whose changes
-    stream to the driver in order; it holds the keys of one window at a time.
-    """
+    def open(self, job: LiveChat) -> None:
+        self.job = job
+        self.table = BatchTable(job.spark, f"{job.root}/tick_calls", self.schema)
 
-    spark: SparkSession
-    root: str
-    spec: BoardSpec
-    catalog: CatalogTables | None = None
-    handler: Callable | None = None
-    handler_step: int = timegrid.SLIDE_SECONDS
-    compact_every: int = COMPACT_EVERY
-    k: int = BOARD_SIZE
-    publish_boards: bool = True
-    landing: LineLanding = field(init=False)
-
-    def __post_init__(self):
-        r = self.root.rstrip("/")
-        self.landing = LineLanding(self.spark, f"{r}/lines")
-        looks_back = self.publish_boards or self.handler is not None
-        keep = timegrid.WINDOW_SECONDS + (REPUBLISH_SECONDS if looks_back else 0)
-        self.panes = PaneTable(self.spark, f"{r}/panes", self.spec.key, count_col=self.spec.count_col, keep_seconds=keep)
-        self.clock = CommittedTable(self.spark, f"{r}/clock", CLOCK)
-        schema = S.BOARD_SCHEMA if self.spec.with_games else S.WORD_BOARD_SCHEMA
-        self.board_schema = schema
-        self.boards = S.board_table(self.spark, f"{r}/board", schema, folder_per_tick=False)
-        self.checkpoint = f"{r}/_checkpoint"
-
-    # ---- the tick -------------------------------------------------------------
-
-    def current_tick(self, without_batch=None) -> int | None:
-        """The event clock, in epoch microseconds: the first tick after the
-        largest message ts so far, or before one batch."""
-        return self.clock.read(exclude_group=without_batch).agg(F.max(F.unix_micros("tick"))).first()[0]
-
-    # ---- one micro-batch --------------------------------------------------------
-
-    def apply(self, lines: DataFrame, batch_id) -> None:
-        if self.compact_every and int(batch_id) > 0 and int(batch_id) % self.compact_every == 0:
-            self.panes.compact(keep_batch=batch_id)
-        new = self.landing.land(lines, batch_id).persist()
-        try:
-            stamped = M.valid_messages(new.where(F.col("ts").isNotNull()), ("ts",))
-            tick = F.unix_micros(first_tick_after())
-            first, last = stamped.agg(F.min(tick), F.max(tick)).first()
-            reached = self.spark.range(0 if last is None else 1).select(F.timestamp_micros(F.lit(last).cast("bigint")).alias("tick"))
-            self.clock.write(reached, [str(batch_id)])
-            counted = self.spec.rows(new)
-            self.panes.add(W.pane_counts(counted, self.spec.key, timegrid.SLIDE_SECONDS, self.spec.count_col),
-                           batch_id)
-        finally:
-            new.unpersist()
-        if last is not None and (self.publish_boards or self.handler is not None):
-            before = self.current_tick(without_batch=batch_id)
-            if self.publish_boards:
-                self.publish(first if before is None else min(first, before + timegrid.SLIDE_SECONDS * _US))
-            self._call_handler(first if before is None else before, last)
-
-    def _call_handler(self, from_us: int, until_us: int) -> None:
-        """Hands over the ticks with from <= tick < until."""
-        if self.handler is None:
-            return
-        step = self.handler_step * _US
-        changes = W.count_changes(self.panes.between(from_us - timegrid.WINDOW_SECONDS * _US, until_us), self.spec.key,
-                                  count_col=self.spec.count_col)
-        rows = changes.select(F.unix_micros("t"), self.spec.key, "d").orderBy("t").toLocalIterator(prefetchPartitions=True)
-        counts: dict = {}
-        change = next(rows, None)
-        for tick in range(-(-from_us // step) * step, until_us, step):
-            while change is not None and change[0] <= tick:
-                _, key, more = change
-                counts[key] = counts.get(key, 0) + more
-                if not counts[key]:
-                    del counts[key]
-                change = next(rows, None)
-            self.handler(tick, MappingProxyType(counts))
-
-    def boards_between(self, first_us: int, last_us: int) -> DataFrame:
-        """The ranked boards of all ticks from `first_us` to `last_us`."""
-        panes = self.panes.between(first_us - timegrid.WINDOW_SECONDS * _US, last_us)
-        runs = W.rolling_intervals(panes, self.spec.key, count_col=self.spec.count_col)
-        first, last = (F.timestamp_micros(F.lit(x)) for x in (first_us, last_us))
-        inside = runs.withColumns({"from_tick": F.greatest("from_tick", first), "to_tick": F.least("to_tick", last)})
-        ranked = B.top_k_every_tick(inside.where("from_tick <= to_tick"), self.spec.key, self.spec.count_col, self.spec.order, self.k)
-        board = B.board_with_games(ranked, *self._catalog_views()) if self.spec.with_games else ranked
-        return board.select(*self.board_schema.fieldNames())
-
-    def _catalog_views(self):
-        if self.catalog is None:
-            raise ValueError("a channel board needs catalog tables")
-        cat = self.catalog.catalog_rows()
-        return C.channel_game_history(cat), self.catalog.game_table()
-
-    def publish(self, first_us: int | None = None) -> None:
-        """Publishes the boards of all ticks from `first_us` to the current
-        one, replacing those ticks; by default every tick published so far
-        that is not older than the panes kept."""
-        last_us = self.current_tick()
-        if last_us is None:
+    def apply(self, batch: Batch) -> None:
+        start = batch.first if batch.before is None else batch.before
+        if start is None or start >= batch.now:
+            self.table.write(self.table.of(-1), batch.number)
             return
-        if first_us is None:
-            first_us = self.boards.groups().agg(F.min(F.col("grp").cast("bigint"))).first()[0] or last_us
-        step = timegrid.SLIDE_SECONDS * _US
-        first_us = max(first_us, last_us - REPUBLISH_SECONDS * _US)
-        ticks = self.spark.range(first_us, last_us + step, step).select(F.timestamp_micros("id").alias("window_end"))
-        self.boards.write(self.boards_between(first_us, last_us), ticks)
-
-    def read_current(self, since=None) -> DataFrame:
-        return S.read_board(self.spark, self.boards.path, since=since, schema=self.board_schema, folder_per_tick=False)
-
-    # ---- running ------------------------------------------------------------------
-
-    def start(self, stream: DataFrame, once: bool = True):
-        writer = (
-            stream.writeStream.foreachBatch(lambda df, batch_id: self.apply(df, batch_id))
-            .option("checkpointLocation", self.checkpoint)
-            .queryName(f"live_{self.spec.key}_board_{abs(hash(self.root)) % 10**8}")
-        )
-        writer = writer.trigger(availableNow=True) if once else writer.trigger(
-            processingTime=f"{timegrid.SLIDE_SECONDS} seconds"
-        )
-        return writer.start()
-
-
-ARCHIVE = T.StructType(
-    [
-        T.StructField("line_id", T.LongType()),
-        T.StructField("id", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("day", T.DateType()),
-        T.StructField("channel", T.StringType()),
-        T.StructField("user", T.StringType()),
-        T.StructField("message", T.StringType()),
-    ]
-)
-
-
-class MessageArchive:
-    """Every chat message as typed rows, partitioned by UTC day, each line_id once.
-
-    `id` is the message's ts in whole epoch milliseconds (not unique). The
-    channel 'error' is kept; lines that are not messages are not archived.
-    The messages of a day are written by many tasks, by ranges of `file_lines`
-    line ids.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, file_lines: int = ARCHIVE_FILE_LINES):
-        ranges = F.floor(F.col("line_id") / F.lit(file_lines))
-        self.table = AppendOnceTable(spark, path, ARCHIVE, ["line_id"], partition_col="day", spread_by=ranges)
-
-    @staticmethod
-    def rows(lines: DataFrame) -> DataFrame:
-        msgs = M.valid_messages(lines)
-        return msgs.select(
-            "line_id",
-            timegrid.epoch_millis(F.col("ts")).alias("id"),
-            "ts",
-            # The UTC date, whatever the session time zone.
-            F.date_from_unix_date(F.floor(F.unix_micros("ts") / F.lit(86_400 * 1_000_000)).cast("int")).alias("day"),
-            "channel",
-            "user",
-            "message",
-        )
-
-    def add(self, lines: DataFrame, batch_id) -> None:
-        """Archives the messages of a batch of raw lines (a whole stored
-        table in a batch run, or one micro-batch of a stream)."""
-        self.table.append(self.rows(lines), batch_id)
+        handler, step, fields = self.handler, self.step, self.table.schema.fieldNames()
+
+        def called(hour: pd.DataFrame) -> pd.DataFrame:
+            changes = hour[hour["name"].notna()].sort_values("t")
+            left = list(zip(changes["t"].tolist(), changes["name"], changes["d"].tolist()))[::-1]
+            found, counts = [], {}
+            begin, end = int(hour["begin"].iloc[0]), int(hour["end"].iloc[0])
+            for tick in range(-(-begin // step) * step, end, step):
+                while left and left[-1][0] <= tick:
+                    _, name, more = left.pop()
+                    counts[name] = counts.get(name, 0) + more
+                    if not counts[name]:
+                        del counts[name]
+                found.append(handler(tick, dict(counts)))
+            return pd.DataFrame(found, columns=fields)
+
+        panes = self.job.panes_between(start - WINDOW, batch.now, self.kind).where(F.col("batch") <= batch.number)
+        runs = W.rolling_intervals(panes.groupBy("pane_end", "name").agg(F.sum("count").alias("count")), "name")
+        hours = self.job.spark.createDataFrame(
+            [(h, max(start, h * HOUR), min(batch.now, h * HOUR + HOUR)) for h in range(start // HOUR, (batch.now - 1) // HOUR + 1)],
+            "hour long, begin long, end long")
+        low, high = F.unix_micros("from_tick"), F.unix_micros("to_tick")
+        spread = runs.select("name", "count", low.alias("low"), high.alias("high"), F.explode(
+            F.sequence(F.floor(low / HOUR).cast("long"), F.floor(high / HOUR).cast("long"))).alias("hour")).join(hours, "hour")
+        inside = spread.where("high >= begin and low < end")
+        # A run counts from its first tick in the hour until the tick after its last.
+        changes = inside.select("hour", "begin", "end", "name", F.explode(F.array(
+            F.struct(F.greatest("low", "begin").alias("t"), F.col("count").alias("d")),
+            F.struct((F.col("high") + SLIDE).alias("t"), (-F.col("count")).alias("d")))).alias("x")).select("hour", "begin", "end", "name", "x.*")
+        empty = hours.select("hour", "begin", "end", F.lit(None).cast("string").alias("name"), F.col("begin").alias("t"), F.lit(0).cast("long").alias("d"))
+        self.table.write(changes.unionByName(empty).groupBy("hour").applyInPandas(called, self.table.schema), batch.number)
 
     def read(self) -> DataFrame:
-        return self.table.read()
-
-    def start(self, stream: DataFrame, checkpoint: str, once: bool = True):
-        writer = stream.writeStream.foreachBatch(lambda df, batch_id: self.add(df, batch_id)).option(
-            "checkpointLocation", checkpoint
-        )
-        writer = writer.trigger(availableNow=True) if once else writer.trigger(
-            processingTime=f"{timegrid.SLIDE_SECONDS} seconds"
-        )
-        return writer.start()
+        return self.table.read().drop("batch")

@@ -1,95 +1,70 @@
-"""Commit-log tables: groups, rewrites, resets, snapshots, merges and append-once."""
+"""Tables written by micro-batch, the board table and quarantines."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from support import rows_of
 
-from chatpulse.sinks.committed import CommittedTable
-from chatpulse.sinks.keyed import AppendOnceTable, MergeTable
-
-SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
-
-
-def df(spark, rows):
-    return spark.createDataFrame(rows, SCHEMA)
-
-
-def test_groups_rewrites_and_empty_groups(spark, tmp_path):
-    table = CommittedTable(spark, str(tmp_path / "t"), SCHEMA)
-    table.write(df(spark, [("a", 1), ("b", 2)]), ["g1"])
-    table.write(df(spark, [("c", 3)]), ["g2"])
-    # Writing g1 again replaces it; an empty write still records its group.
-    table.write(df(spark, [("a", 10)]), ["g1"])
-    table.write(df(spark, []), ["g3"])
-    assert rows_of(table.read()) == [("a", 10), ("c", 3)]
-    assert sorted(r["grp"] for r in table.groups().collect()) == ["g1", "g2", "g3"]
-    assert rows_of(table.read(exclude_group="g1")) == [("c", 3)]
-    assert rows_of(table.read(only_groups=["g2"])) == [("c", 3)]
-
-
-def test_reset_and_snapshot(spark, tmp_path):
-    table = CommittedTable(spark, str(tmp_path / "t"), SCHEMA)
-    table.write(df(spark, [("a", 1)]), ["g1"])
-    table.reset()
-    assert table.read().count() == 0
-    table.write(df(spark, [("b", 2)]), ["g2"])
-    table.snapshot(df(spark, [("s", 9)]))
-    assert rows_of(table.read()) == [("s", 9)]
-    table.write(df(spark, [("c", 3)]), ["g3"])
-    assert rows_of(table.read()) == [("c", 3), ("s", 9)]
-
-
-def test_grouped_by_column_replaces_only_its_groups(spark, tmp_path):
-    table = CommittedTable(spark, str(tmp_path / "t"), SCHEMA, group_col="k")
-    table.write(df(spark, [("a", 1), ("b", 2)]), ["a", "b"])
-    table.write(df(spark, [("b", 20), ("b", 21)]), ["b"])
-    assert rows_of(table.read()) == [("a", 1), ("b", 20), ("b", 21)]
-
-
-def test_merge_is_order_free_and_idempotent(spark, tmp_path):
-    def rules():
-        return [F.max("v").alias("v")]
-
-    updates = [[("a", 1), ("b", 5)], [("a", 3)], [("b", 2), ("c", None)]]
-    results = []
-    for name, order in (("fwd", updates), ("rev", updates[::-1])):
-        table = MergeTable(spark, str(tmp_path / name), SCHEMA, ["k"], rules)
-        for u in order:
-            table.merge(df(spark, u))
-        table.merge(df(spark, order[-1]))  # a replayed update
-        results.append(rows_of(table.read()))
-    assert results[0] == results[1] == [("a", 3), ("b", 5), ("c", None)]
-
-
-def test_append_once_drops_known_keys_and_survives_replay(spark, tmp_path):
-    schema = T.StructType(
-        [T.StructField("id", T.LongType()), T.StructField("part", T.LongType()), T.StructField("x", T.StringType())]
-    )
-    table = AppendOnceTable(spark, str(tmp_path / "t"), schema, ["id"], partition_col="part")
-
-    def batch(rows):
-        return spark.createDataFrame(rows, schema)
-
-    # Made-up rows; copies of an id are identical, and one id has no part.
-    first = table.append(batch([(1, 0, "a"), (1, 0, "a"), (2, 0, "b"), (9, None, "n")]), 0)
-    assert rows_of(first) == [(1, 0, "a"), (2, 0, "b"), (9, None, "n")]
-    second = table.append(batch([(2, 0, "b"), (3, 1, "c"), (9, None, "n")]), 1)
-    assert rows_of(second) == [(3, 1, "c")]
-    # The same batch again (a replay) adds nothing new and loses nothing.
-    again = table.append(batch([(2, 0, "b"), (3, 1, "c"), (9, None, "n")]), 1)
-    assert rows_of(again) == [(3, 1, "c")]
-    assert rows_of(table.read()) == [(1, 0, "a"), (2, 0, "b"), (3, 1, "c"), (9, None, "n")]
-
-
-def test_append_once_reads_only_the_partitions_a_batch_touches(spark, tmp_path):
-    table = AppendOnceTable(spark, str(tmp_path / "t"), T.StructType.fromDDL("block long, id long"), ["id"], partition_col="block")
-    rows = lambda *ids: spark.createDataFrame([(i // 10, i) for i in ids], "block long, id long")
-    for batch, ids in enumerate([(1, 2), (11, 12), (21, 22)]):
-        table.append(rows(*ids), batch)
-    batch = rows(22, 22, 23, 31)
-    plan = table._earlier(batch, "3")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [" in plan and "block" in plan.split("PartitionFilters: [")[1].split("]")[0]
-    assert {r["id"] for r in table.append(batch, 3).collect()} == {23, 31}
-    assert sorted(r["id"] for r in table.read().collect()) == [1, 2, 11, 12, 21, 22, 23, 31]
+from chatpulse.sinks import tables as S
+from chatpulse.sinks.folders import BatchTable, PartTable
+
+
+def df(spark, rows, schema="k string, v long"):
+    return spark.createDataFrame(rows, schema)
+
+
+def test_batch_table_repeats_and_unfinished_batches(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "t"), "k string, v long")
+    assert table.last() == -1 and table.read().count() == 0
+    table.write(df(spark, [("a", 1)]), 0)
+    table.write(df(spark, []), 1)
+    # A finished batch stays as it is when it is repeated after a restart.
+    again = BatchTable(spark, table.path, table.schema)
+    again.write(df(spark, [("other", 9)]), 0)
+    assert rows_of(again.read()) == [("a", 1, 0)] and again.last() == 1
+    # One that was cut off is not read, and is written anew.
+    df(spark, [("half", 2)]).write.parquet(f"{table.path}/batch=2")
+    os.remove(tmp_path / "t" / "batch=2" / "_SUCCESS")
+    assert again.last() == 1 and again.read().count() == 1
+    assert rows_of(again.write(df(spark, [("b", 2)]), 2)) == [("b", 2)]
+
+
+def test_only_own_old_batches_are_deleted(spark, tmp_path):
+    first, second = (BatchTable(spark, str(tmp_path / "t"), "k string, v long") for _ in range(2))
+    first.write(df(spark, [("a", 1)]), 0)
+    for number in (1, 2, 3):
+        second.write(df(spark, [("a", number)]), number)
+    second.drop_before(3)
+    assert rows_of(second.read()) == [("a", 1, 0), ("a", 3, 3)]
+
+
+def test_part_table_reads_and_replaces_only_some_parts(spark, tmp_path):
+    table = PartTable(spark, str(tmp_path / "t"), "k string, v long", "v")
+    assert table.read([1]).count() == 0
+    table.write(df(spark, [("a", 1), ("b", 2), ("n", None)]), 0)
+    table.write(df(spark, [("c", 2)]), 1)
+    table.write(df(spark, [("c2", 2)]), 1)
+    assert rows_of(table.read([2, 7]).select("k", "batch")) == [("b", 0), ("c2", 1)]
+    assert len(table.read([2]).inputFiles()) == 2
+    assert rows_of(table.read().select("k", "v")) == [("a", 1), ("b", 2), ("c2", 2), ("n", None)]
+
+
+def test_board_table_replaces_ticks_and_keeps_empty_ones(spark, tmp_path):
+    ticks = lambda *minutes: df(spark, [(f"2026-05-04 00:{m}:00",) for m in minutes], "t string").select(F.col("t").cast("timestamp").alias("window_end"))
+    board = lambda minute, n: ticks(minute).selectExpr("window_end", "1 rank", "'c' channel", "1L game_id", "'g' game", f"{n}L message_count")
+    path, other = str(tmp_path / "boards"), str(tmp_path / "other")
+    S.write_board(board("10", 5).union(board("20", 6)), ticks("10", "20", "30"), path)
+    S.write_board(board("10", 5), ticks("10"), other)
+    S.write_board(board("10", 7), ticks("10", "20"), path)
+    assert [r["message_count"] for r in S.read_board(spark, path).collect()] == [7]
+    assert S.complete_ticks(spark, path).count() == 3 and S.read_board(spark, path, since="2026-05-04 00:10:00").count() == 0
+    S.write_board(board("40", 1), ticks("40"), path, reset=True)
+    assert S.complete_ticks(spark, path).count() == 1 and S.read_board(spark, other).count() == 1
+
+
+def test_quarantine_is_replaced_by_a_rerun(spark, tmp_path):
+    for _ in range(2):
+        stored = S.quarantine(df(spark, [("bad", 1)]), str(tmp_path / "q"))
+    assert rows_of(stored) == [("bad", 1)]

@@ -3,13 +3,16 @@
 The stored tables are cut into consecutive files in arrival order, so a
 delivery replayed later lands in a later batch than its first copy. Streams
 pages are landed after every top-games answer, so each refresh is completed
-by a later batch. Every streaming result is compared with the batch job
-over the same whole tables; replays, restarts and compaction must not
-change it.
+by a later batch. Results are compared with the batch jobs over the same whole
+tables, or with plain loops over small made-up chats.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+import re
+from collections import Counter
 import os
 
 import pyarrow.parquet as pq
@@ -17,11 +20,16 @@ import pytest
 from pyspark.sql import functions as F
 from support import data_dir, rows_of
 
+from chatpulse.functions import timegrid
 from chatpulse.operators import catalog as C
-from chatpulse.plans import catalog, chat, live
+from chatpulse.operators import messages as M
+from chatpulse.plans import catalog, chat, jobs, live
 from chatpulse.plans import windows as PW
 from chatpulse.plans import boards as PB
+from chatpulse.sources.chat import topic_lines
+from chatpulse.streaming import archive as A
 from chatpulse.streaming import chat as LC
+from chatpulse.streaming.catalog import ANSWERS
 
 TABLES = ("chat_lines", "stop_words", "top_games_responses", "streams_responses")
 
@@ -61,8 +69,6 @@ def test_catalog_refresh_over_many_batches(spark, landed):
     latest = C.channel_game_latest(catalog.history(spark, whole))
     assert rows_of(tables.channel_games()) == rows_of(latest.select("channel", "game_id", "updated_at"))
     quarantined = tables.quarantined().select("source", "response_id", "snapshot_ts", "reason")
-    from chatpulse.plans import jobs
-
     assert rows_of(quarantined) == rows_of(jobs.bad_response_quarantine(spark, whole))
 
 
@@ -70,152 +76,229 @@ def test_catalog_refresh_replayed_batch_changes_nothing(spark, landed, tmp_path)
     tables = live.run_catalog_refresh(spark, landed, root=str(tmp_path / "cat"), max_files_per_trigger=2)
     before = [rows_of(tables.catalog_rows()), rows_of(tables.game_table()), rows_of(tables.channel_games())]
     # Applying the last files again, as a replay after a restart would.
-    from chatpulse.streaming.catalog import ANSWERS
-
     pages = spark.read.parquet(f"{landed}/streams_responses.parquet/part-004.parquet")
     replay = pages.select(F.lit("streams").alias("source"), "response_id", "snapshot_ts", "game", "page_offset", "body")
-    tables.apply(replay.select(*ANSWERS.fieldNames()), 2)
+    tables.apply(replay.select(*ANSWERS.fieldNames()), tables.catalog.last())
     tables.apply(replay.select(*ANSWERS.fieldNames()), 99)
     after = [rows_of(tables.catalog_rows()), rows_of(tables.game_table()), rows_of(tables.channel_games())]
     assert before == after
 
 
 def test_line_ingest_drops_replays_across_batches(spark, landed):
-    landing = live.run_line_ingest(spark, landed, max_files_per_trigger=1)
-    lines = chat.lines(spark, data_dir("odd"))
-    assert rows_of(landing.read()) == rows_of(lines.distinct())
-
-
-def test_line_ingest_restart_resumes(spark, landed, tmp_path):
-    root = str(tmp_path / "ingest")
-    half = str(tmp_path / "half")
-    os.makedirs(f"{half}/chat_lines.parquet")
-    names = sorted(os.listdir(f"{landed}/chat_lines.parquet"))
-    for name in names[:3]:
-        os.link(f"{landed}/chat_lines.parquet/{name}", f"{half}/chat_lines.parquet/{name}")
-    live.run_line_ingest(spark, half, root=root, max_files_per_trigger=1)
-    for name in names[3:]:
-        os.link(f"{landed}/chat_lines.parquet/{name}", f"{half}/chat_lines.parquet/{name}")
-    landing = live.run_line_ingest(spark, half, root=root, max_files_per_trigger=1)
+    landing = live.run_chat(spark, landed, [], max_files_per_trigger=1).landing
     assert rows_of(landing.read()) == rows_of(chat.lines(spark, data_dir("odd")).distinct())
 
 
 def final_tick(spark, folder):
-    lines = chat.lines(spark, folder)
-    from chatpulse.operators import messages as M
-
-    msgs = M.valid_messages(lines.where(F.col("ts").isNotNull()), ("ts",))
-    return msgs.agg(F.max(LC.first_tick_after())).first()[0]
+    msgs = M.valid_messages(chat.lines(spark, folder).where(F.col("ts").isNotNull()), ("ts",))
+    return msgs.agg(F.max(timegrid.pane_end(F.col("ts")))).first()[0]
 
 
-def test_live_channel_board_over_many_batches(spark, landed):
-    board = live.run_channel_board(spark, landed, max_files_per_trigger=1, compact_every=2)
-    whole = data_dir("odd")
-    tick = final_tick(spark, whole)
-    want = PB.channel_board_at_tick(spark, whole, tick)
-    assert rows_of(board.read_current()) == rows_of(want)
-    # Every published tick is a complete board of at most 50 rows.
-    per_tick = board.boards.read().groupBy("window_end").count().collect()
-    assert per_tick and all(r["count"] <= 50 for r in per_tick)
-    # Every tick crossed is published, late lines included, and equals the batch boards.
-    assert rows_of(board.boards.read()) == rows_of(PB.board_every_tick(spark, whole).where(F.col("window_end") <= F.lit(tick)))
+def digest(df):
+    """Number and hash of the rows, in any order: a day has many ticks."""
+    return tuple(df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
 
 
-def test_live_word_board_over_many_batches(spark, landed):
-    board = live.run_word_board(spark, landed, max_files_per_trigger=1, compact_every=2)
+def test_leaderboards_over_many_batches_and_a_restart(spark, landed, tmp_path):
+    """Both boards at every tick equal the batch boards, though the job stops in
+    mid-backlog, and files land late and repeat lines."""
+    half = tmp_path / "half"
+    for name in TABLES:
+        os.makedirs(half / f"{name}.parquet")
+
+    def arrive(keep):
+        for name in TABLES:
+            for i, file in enumerate(sorted(os.listdir(f"{landed}/{name}.parquet"))):
+                if keep(i) and not (half / f"{name}.parquet" / file).exists():
+                    os.link(f"{landed}/{name}.parquet/{file}", half / f"{name}.parquet" / file)
+
+    arrive(lambda i: i < 2)
+    live.run_leaderboards(spark, str(half), root=str(tmp_path / "job"), max_files_per_trigger=1)
+    arrive(lambda i: True)
+    found = live.run_leaderboards(spark, str(half), root=str(tmp_path / "job"), max_files_per_trigger=2)
     whole = data_dir("odd")
-    want = PW.top_words_at_tick(spark, whole, final_tick(spark, whole))
-    assert rows_of(board.read_current()) == rows_of(want)
+    tick = final_tick(spark, whole)
+    every = found.since().cache()
+    channels = live._channel_board(every.where("board = 'channels'"))
+    want = PB.board_every_tick(spark, whole).where(F.col("window_end") <= F.lit(tick))
+    assert digest(channels) == digest(want.select(*channels.columns))
+    current = found.current()
+    assert rows_of(live._channel_board(current.where("board = 'channels'"))) == rows_of(PB.channel_board_at_tick(spark, whole, tick))
+    for moment in (tick, tick - dt.timedelta(hours=5)):
+        words = every.where((F.col("board") == "words") & (F.col("window_end") == F.lit(moment)))
+        assert rows_of(words.select("window_end", "rank", "name", "count")) == rows_of(PW.top_words_at_tick(spark, whole, moment))
+    ticks = found.boards.complete_ticks().agg(F.count("*"), F.min("window_end"), F.max("window_end")).first()
+    assert ticks[2] == tick and ticks[0] == (ticks[2] - ticks[1]).total_seconds() / 4 + 1
 
 
-def table_digest(df):
-    """Number and hash of the rows, in any order: a day has many ticks."""
-    return tuple(df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
+START = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 
 
-def test_replayed_board_batch_leaves_tables_unchanged(spark, landed, tmp_path):
-    files = sorted(os.listdir(f"{landed}/chat_lines.parquet"))
-    batches = [spark.read.parquet(f"{landed}/chat_lines.parquet/{f}") for f in files[:4]]
-    board = LC.LiveBoard(spark, str(tmp_path / "board"), LC.word_spec(chat.stopwords(spark, data_dir("odd"))),
-                         compact_every=2)
-    for i, b in enumerate(batches):
-        board.apply(b, i)
-    before = (rows_of(board.panes.counts()), table_digest(board.boards.read()))
-    # The last batch again (a restart replays the batch that did not commit),
-    # and the batch that triggered a compaction.
-    board.apply(batches[3], 3)
-    assert (rows_of(board.panes.counts()), table_digest(board.boards.read())) == before
-    board.apply(batches[2], 2)
-    assert (rows_of(board.panes.counts()), table_digest(board.boards.read())) == before
-
-
-def test_pane_table_holds_only_the_last_hour(spark, landed):
-    job = live.run_pane_table(spark, landed, max_files_per_trigger=1, compact_every=2)
-    panes = PW.channel_pane_counts(spark, data_dir("odd"))
-    newest = panes.agg(F.max("pane_end")).first()[0]
-    want = panes.where(F.col("pane_end") > F.lit(newest) - F.expr("INTERVAL 3600 SECONDS"))
-    got = job.panes.counts().select("pane_end", "channel", "message_count")
-    assert rows_of(got) == rows_of(want)
-    # After the final compaction the table itself holds nothing older.
-    stored = job.panes.table.read()
-    assert stored.where(F.col("pane_end") <= F.lit(newest) - F.expr("INTERVAL 3600 SECONDS")).count() == 0
+@pytest.fixture(scope="module")
+def small_chat():
+    """Made-up lines over three days, with silent hours, late lines, lines
+    without a stamp and repeated deliveries: (line_id, ts, line)."""
+    chance, lines = random.Random(5), []
+    for i in range(90):
+        second = i // 9 * 26_000 + chance.randint(0, 5000) - (40_000 if i % 13 == 5 else 0)
+        ts = None if i % 17 == 3 else START + dt.timedelta(seconds=max(0, second), microseconds=chance.choice([0, 1, 999_999]))
+        text = " ".join(chance.choice(["apple", "Pear,", "plum.", "fig", "at"]) for _ in range(3))
+        lines.append((i, ts, f":u{i % 4}!h PRIVMSG #{chance.choice(['ch_1', 'ch_10', 'Ch_1', 'error'])} :{text}" if i % 7 else "PING x"))
+    return lines + lines[10:20] + lines[:3]
+
+
+def plain_boards(lines):
+    """Both boards of every tick, by a loop over all ticks and lines."""
+    counted, ticks = [], []
+    for ts, line in {i: (ts, line) for i, ts, line in lines}.values():
+        message = re.fullmatch(r":([^! ]+)![^ ]* PRIVMSG #(\w+) :(.+)", line)
+        if message and ts:
+            us = (ts - START) // dt.timedelta(microseconds=1)
+            ticks.append(us // 4_000_000 * 4 + 4)
+            words = [w.removesuffix(",").removesuffix(".").lower() for w in message[3].split(" ")]
+            counted.append((us, ("channels", message[2]), [("words", w) for w in words if len(w) > 2]))
+    found = set()
+    for tick in range(min(ticks), max(ticks) + 4, 4):
+        counts = Counter()
+        for us, channel, words in counted:
+            if (tick - 3600) * 1_000_000 <= us < tick * 1_000_000:
+                counts.update(words if channel[1] == "error" else [channel, *words])
+        for board in ("channels", "words"):
+            mark = ":" if board == "channels" else ""
+            ranked = sorted(((n, name + mark) for (b, name), n in counts.items() if b == board), reverse=True)
+            found |= {(tick, board, rank, name.removesuffix(":"), n) for rank, (n, name) in enumerate(ranked[:3], 1)}
+    return found
+
+
+def batches(spark, lines, size):
+    frame = lambda part: spark.createDataFrame(part, "line_id long, ts timestamp, line string")
+    return [frame(lines[i : i + size]) for i in range(0, len(lines), size)]
+
+
+def run(spark, lines, size, root, *keepers, repeat=()):
+    """Applies made-up lines in batches of a size; some batches twice, as after a crash."""
+    job = LC.LiveChat(spark, root, keepers, [LC.CHANNELS, LC.WORDS], spark.createDataFrame([("fig",)], "word string").limit(0))
+    for number, batch in enumerate(batches(spark, lines, size)):
+        for _ in range(2 if number in repeat else 1):
+            job.apply(batch, number)
+    return job
+
+
+@pytest.mark.parametrize("size", [200, 25])
+def test_every_tick_of_three_days_however_lines_are_cut(spark, small_chat, tmp_path, size):
+    boards = LC.Boards(size=3)
+    run(spark, small_chat, size, str(tmp_path), boards, repeat=(1, 3))
+    second = (F.unix_seconds("window_end") - int(START.timestamp())).alias("tick")
+    found = {tuple(r) for r in boards.since().select(second, "board", "rank", "name", "count").collect()}
+    assert found == plain_boards(small_chat)
+
+
+@pytest.mark.parametrize("size", [200, 12])
+def test_running_totals_and_panes_are_carried_over(spark, small_chat, tmp_path, size, monkeypatch):
+    monkeypatch.setattr(LC, "FOLD", 3)
+    totals, panes = LC.RunningTotals(), LC.PaneWindow()
+    # The last lines fall into one busy hour.
+    lines = small_chat + [(100 + i, START + dt.timedelta(days=3, seconds=i * 300), f":u!h PRIVMSG #ch_{i % 3} :plum pear") for i in range(30)]
+    run(spark, lines, size, str(tmp_path), totals, panes, repeat=(2, 5, 8))
+    last = max(ts for _, ts, _ in lines if ts)
+    tick = last.timestamp() // 4 * 4 + 4
+    want = Counter()
+    for _, ts, line in lines[-30:]:
+        if ts.timestamp() >= tick - 3600:
+            want.update([("channels", line.split("#")[1].split(" ")[0]), ("words", "plum"), ("words", "pear")])
+    got = totals.read().collect()
+    assert {(r["kind"], r["name"]): r["count"] for r in got} == want and {r["window_end"].timestamp() for r in got} == {tick}
+    summed = panes.read().groupBy("kind", "name").agg(F.sum("count")).collect()
+    assert {(r[0], r[1]): r[2] for r in summed} == want
+    assert len([x for x in os.listdir(tmp_path / "pane_window") if x.startswith("batch=")]) <= 2
+
+
+def test_totals_and_panes_of_stored_chat(spark, landed):
+    totals, panes = LC.RunningTotals(), LC.PaneWindow()
+    live.run_chat(spark, landed, [totals, panes], [LC.CHANNELS, LC.WORDS], max_files_per_trigger=2)
+    whole = data_dir("odd")
+    tick = final_tick(spark, whole)
+    got = totals.read()
+    assert rows_of(got.where("kind = 'channels'").select("name", "count")) == rows_of(PW.channel_window_counts(spark, whole, tick).select("channel", "message_count"))
+    assert rows_of(got.where("kind = 'words'").select("name", "count")) == rows_of(PW.word_window_counts(spark, whole, tick).select("word", "count"))
+    stored = PW.channel_pane_counts(spark, whole)
+    newest = stored.agg(F.max("pane_end")).first()[0]
+    want = stored.where(F.col("pane_end") > F.lit(newest - dt.timedelta(hours=1)))
+    assert rows_of(panes.read().where("kind = 'channels'").select("pane_end", "name", "count")) == rows_of(want.select("pane_end", "channel", "message_count"))
+
+
+def test_handler_is_called_once_per_tick_with_complete_counts(spark, small_chat, tmp_path):
+    """In one batch, every tick but the last is complete."""
+    seen = LC.TickCalls(lambda tick, counts: (tick, repr(sorted(counts.items()))), "tick long, counts string")
+    run(spark, small_chat, 200, str(tmp_path), seen)
+    boards = plain_boards(small_chat)
+    want = {}
+    for tick, board, _, name, n in boards:
+        if board == "channels":
+            want.setdefault(tick, []).append((name, n))
+    rows = seen.read().collect()
+    ticks = sorted(r["tick"] // 1_000_000 - int(START.timestamp()) for r in rows)
+    assert ticks == list(range(ticks[0], ticks[-1] + 4, 4)) and ticks[-1] + 4 == max(t for t, *_ in boards)
+    for r in rows:
+        assert r["counts"] == repr(sorted(want.get(r["tick"] // 1_000_000 - int(START.timestamp()), [])))
 
 
 def test_message_archive_rerun_and_stream(spark, landed, tmp_path):
     whole = data_dir("odd")
     path = str(tmp_path / "archive")
     first = rows_of(live.message_archive(spark, whole, path=path))
-    again = rows_of(live.message_archive(spark, whole, path=path))
-    assert first == again
-    streamed = rows_of(live.message_archive_stream(spark, landed, max_files_per_trigger=1))
-    assert streamed == first
+    assert rows_of(live.message_archive(spark, whole, path=path)) == first
+    assert rows_of(live.run_archive(spark, landed, max_files_per_trigger=1).read()) == first
     assert len(first) == chat.valid_messages(spark, whole).count()
 
 
-def test_board_reader_since(spark, landed):
-    board = live.run_channel_board(spark, landed, max_files_per_trigger=2)
-    from chatpulse.sinks import tables as S
-
-    ticks = sorted({r[0] for r in board.boards.read().select("window_end").distinct().collect()})
-    assert len(ticks) >= 2
-    since = S.read_board(spark, board.boards.path, since=ticks[0], folder_per_tick=False)
-    assert {r[0] for r in since.select("window_end").distinct().collect()} <= set(ticks[1:])
-    current = S.read_board(spark, board.boards.path, folder_per_tick=False)
-    assert {r[0] for r in current.select("window_end").distinct().collect()} <= {ticks[-1]}
-
-
-def test_handler_called_once_per_tick(spark, landed):
-    ticks = []
-    live.run_handler(spark, landed, lambda tick, counts: ticks.append(tick), step=7200, max_files_per_trigger=2)
-    # The day's lines end just before midnight.
-    midnight = 1_777_852_800
-    assert ticks == [(midnight + h * 3600) * 1_000_000 for h in range(ticks[0] // 3_600_000_000 % 24, 24, 2)]
-
-
-def test_handler_gets_complete_counts(spark):
-    whole = data_dir("odd")
-    calls = live.window_handler_calls(spark, whole, step=6 * 3600).collect()
-    assert len(calls) >= 3
-    for call in calls:
-        counts = PW.channel_window_counts(spark, whole, call["window_end"].isoformat(" "))
-        assert (call["channels"], call["messages"] or 0) == tuple(
-            counts.agg(F.count("*"), F.coalesce(F.sum("message_count"), F.lit(0))).first())
-
-
-def test_handler_is_called_at_every_tick(spark):
-    whole = data_dir("odd")
-    calls = live.window_handler_calls(spark, whole)
-    ticks = sorted(int(r[0]) for r in calls.select(F.unix_seconds("window_end")).collect())
-    assert len(ticks) > 10_000 and ticks == list(range(ticks[0], ticks[-1] + 4, 4))
-    assert ticks[-1] + 4 == final_tick(spark, whole).timestamp()
-    every = PW.channel_counts_every_tick(spark, whole).where(F.unix_seconds("from_tick") <= ticks[-1])
-    inside = F.sequence(F.unix_seconds("from_tick"), F.least(F.unix_seconds("to_tick"), F.lit(ticks[-1])), F.lit(4))
-    want = every.select(F.explode(inside).alias("t"), "message_count").groupBy("t").agg(F.count("*"), F.sum("message_count"))
-    got = calls.where("channels > 0").select(F.unix_seconds("window_end"), "channels", "messages")
-    assert rows_of(got) == rows_of(want)
+def cleared_chat():
+    """Made-up messages and clears in two channels, some without a stamp."""
+    chance, lines = random.Random(3), []
+    for i in range(120):
+        ts = None if i % 11 == 4 else START + dt.timedelta(hours=i - chance.choice([0, 0, 30]))
+        channel, user = chance.choice(["a", "A"]), chance.choice(["ann", "Ann", "bob"])
+        clear = {0: f"@x=1 :srv CLEARCHAT #{channel} :{user}", 1: f":srv CLEARCHAT #{channel}", 2: f":srv CLEARCHAT #{channel} :{user} x", 3: f":srv CLEARCHAT {channel}"}
+        lines.append((i, ts, clear[i // 12 % 4] if i % 12 == 9 else f":{user}!h PRIVMSG #{channel} :text {i}"))
+    return lines
+
+
+@pytest.mark.parametrize("size", [200, 24])
+def test_cleared_messages_leave_the_archive(spark, tmp_path, size):
+    lines = cleared_chat()
+    gone = set()
+    for c, c_ts, clear in lines:
+        match = re.fullmatch(r"(?:@[^ ]* )?:[^ ]+ CLEARCHAT #(\w+)(?: :([^ ]+))?", clear)
+        for m, ts, line in lines if match else ():
+            message = re.fullmatch(r":([^! ]+)![^ ]* PRIVMSG #(\w+) :(.+)", line)
+            if message and message[2] == match[1] and match[2] in (None, message[1]):
+                if (ts <= c_ts) if ts and c_ts else m < c:
+                    gone.add(m)
+    want = {i for i, _, line in lines if "PRIVMSG" in line} - gone
+    assert 10 < len(gone) and want
+    archive = A.MessageArchive(moderated=True)
+    # Old lines are delivered again at the end.
+    run(spark, lines + lines[:20], size, str(tmp_path), archive, repeat=(0, 2, 4))
+    rows = archive.read().collect()
+    assert len(rows) == len(want) and {r["line_id"] for r in rows} == want
+    # They are gone from the stored files, not only from the view of them.
+    assert {r[0] for r in archive.table.read().select("line_id").collect()} - {None} == want
+
+
+def test_topic_records_become_lines(spark, tmp_path):
+    """Stand-ins for records of a topic: keys and values are bytes, and a line
+    that is sent again has a later stamp."""
+    text = ["", "tab\t end\r", "sep\u2028 \u00a0 漢"]
+    rows = [(str(i).encode(), t.encode(), START + dt.timedelta(seconds=s)) for s in (0, 9) for i, t in enumerate(text)] + [(b"no id", b"x", START), (None, b"y", START)]
+    records = spark.createDataFrame(rows, "key binary, value binary, timestamp timestamp")
+    job = LC.LiveChat(spark, str(tmp_path), [])
+    for number, part in enumerate((records.limit(4), records)):
+        job.apply(topic_lines(part), number)
+    assert {(r["line_id"], r["line"], r["ts"].timestamp()) for r in job.landing.read().collect()} == {(i, t, START.timestamp()) for i, t in enumerate(text)}
 
 
 def test_archive_spreads_a_day_over_files(spark, tmp_path):
-    archive = LC.MessageArchive(spark, str(tmp_path), file_lines=50)
-    archive.add(chat.lines(spark, data_dir("odd")), 0)
-    assert len(list(tmp_path.glob("data/*/day=2026-05-04/*.parquet"))) > 1
+    archive = A.MessageArchive(file_lines=50)
+    job = LC.LiveChat(spark, str(tmp_path), [archive])
+    job.apply(chat.lines(spark, data_dir("odd")), 0)
+    assert len(list(tmp_path.glob("archive/day=2026-05-04/*/*.parquet"))) > 1
