@@ -79,7 +79,7 @@ def test_catalog_refresh_replayed_batch_changes_nothing(spark, landed, tmp_path)
     pages = spark.read.parquet(f"{landed}/streams_responses.parquet/part-004.parquet")
     replay = pages.select(F.lit("streams").alias("source"), "response_id", "snapshot_ts", "game", "page_offset", "body")
     tables.apply(replay.select(*ANSWERS.fieldNames()), tables.catalog.last())
-    tables.apply(replay.select(*ANSWERS.fieldNames()), 99)
+    tables.apply(replay.select(*ANSWERS.fieldNames()), tables.catalog.last() + 1)
     after = [rows_of(tables.catalog_rows()), rows_of(tables.game_table()), rows_of(tables.channel_games())]
     assert before == after
 
