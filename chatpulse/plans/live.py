@@ -20,9 +20,11 @@ from chatpulse.operators import boards as B
 from chatpulse.operators import catalog as C
 from chatpulse.plans.chat import lines, stopwords
 from chatpulse.session import run_folder
+from chatpulse.sources.chat import topic_lines
 from chatpulse.sources.tables import read_table_stream
 from chatpulse.streaming import archive as A
 from chatpulse.streaming import chat as LC
+from chatpulse.streaming import chatters as U
 from chatpulse.streaming.catalog import CatalogTables, start_catalog_refresh
 
 
@@ -79,6 +81,15 @@ def chat_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_chat(spark, data_dir, []).landing.read()
 
 
+def ingest_topic(spark: SparkSession, records: DataFrame, root: str | None = None) -> DataFrame:
+    """Lands the chat lines among a stream of topic records, up to the present
+    end of the topic, and returns all landed lines. Give `root` to go on from an
+    earlier run."""
+    job = LC.LiveChat(spark, root or run_folder(spark, "chat_topic"), [])
+    _await(job.start(topic_lines(records)))
+    return job.landing.read()
+
+
 def message_archive(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Archives every chat message of the stored lines (a batch run; a rerun
     on the same `path` adds nothing)."""
@@ -199,6 +210,23 @@ def pane_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return panes.read().select("pane_end", F.col("name").alias("channel"), F.col("count").alias("message_count"))
 
 
+# ---- chat users ---------------------------------------------------------------
+
+
+def channel_distinct_chatters_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per channel and UTC hour, from stored sketches."""
+    chatters = U.HourlyChatters()
+    run_chat(spark, data_dir, [chatters])
+    return chatters.read()
+
+
+def chatter_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile per chat user: activity, reach and favourite channel."""
+    profiles = U.ChatterProfiles()
+    run_chat(spark, data_dir, [profiles])
+    return profiles.read()
+
+
 # ---- user code per tick -------------------------------------------------------
 
 

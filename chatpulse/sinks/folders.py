@@ -89,6 +89,7 @@ class PartTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str, part: str):
         self.spark, self.path, self.part = spark, path.rstrip("/"), part
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._written: set[int] = set()
 
     def write(self, rows: DataFrame, batch: int | None = None, spread_by=()) -> None:
         """Replaces what the batch (or the column `batch`) holds in the parts of
@@ -98,6 +99,14 @@ class PartTable:
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         dealt = rows.repartition(tasks, self.part, "batch", *spread_by)
         dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.part, "batch").parquet(self.path)
+        if batch is not None:
+            self._written.add(batch)
+
+    def drop(self, value, batch: int) -> None:
+        """Deletes what a batch holds in one part, if this object wrote the batch."""
+        if batch in self._written:
+            store, where = _file_system(self.spark, f"{self.path}/{self.part}={value}/batch={batch}")
+            store.delete(where, True)
 
     def read(self, parts: Iterable | None = None) -> DataFrame:
         """The rows of some parts (default: all) with their `batch`."""
