@@ -90,19 +90,44 @@ def _with_keys(prints: DataFrame, side: int) -> DataFrame:
         ends = np.cumsum([0, *map(len, lists)]).astype(np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate(lists) if lists else np.zeros(0, np.int64))
 
-    return prints.select("fingerprint", F.explode(listed("fingerprint")).alias("key"))
+    return prints.select("*", F.explode(listed("fingerprint")).alias("key"))
+
+
+def first_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """(a, b): links from fingerprints to the smallest one that is stored under
+    the same key, if within `max_bits` bits."""
+    held = _with_keys(prints.select("fingerprint"), 0)
+    least = held.groupBy("key").agg(F.min("fingerprint").alias("a"), F.count("*").alias("n")).where("n > 1")
+    near = (F.col("a") < F.col("fingerprint")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("fingerprint"))) <= max_bits)
+    return held.join(least.select("key", "a"), "key").where(near).select("a", F.col("fingerprint").alias("b")).distinct()
 
 
 def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """(a, b): pairs of distinct fingerprints within `max_bits` bits, a < b."""
+    """(a, b): pairs of distinct fingerprints within `max_bits` bits, a < b.
+
+    If `prints` has a column `root`, the group that each fingerprint is known to
+    be in, then (a, b) are the pairs of different groups that such pairs link."""
     if max_bits > MAX_BITS:
         raise ValueError(f"the keys find at most {MAX_BITS} differing bits")
-    held = _with_keys(prints, 0).withColumnRenamed("fingerprint", "a")
-    sought = _with_keys(prints, 1).withColumnRenamed("fingerprint", "b")
+    grouped = "root" in prints.columns
+    held, sought = (_with_keys(prints, side).withColumnsRenamed({"fingerprint": name, "root": f"{name}_root"}) for side, name in ((0, "a"), (1, "b")))
     differing = F.col("a").bitwiseXOR(F.col("b"))
-    near = (F.col("a") < F.col("b")) & (F.bit_count(differing) <= max_bits)
-    found = near & (F.shiftright(held["key"], 40) == _case(differing))
-    return held.join(sought, (held["key"] == sought["key"]) & found).select("a", "b").distinct()
+    found = (F.col("a") < F.col("b")) & (F.bit_count(differing) <= max_bits) & (F.shiftright(held["key"], 40) == _case(differing))
+    if not grouped:
+        return held.join(sought, (held["key"] == sought["key"]) & found).select("a", "b").distinct()
+    apart = held.join(sought, (held["key"] == sought["key"]) & (F.col("a_root") != F.col("b_root")) & found)
+    return apart.select(F.least("a_root", "b_root").alias("a"), F.greatest("a_root", "b_root").alias("b")).distinct()
+
+
+def groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """`prints`, distinct fingerprints, with the `root` of each one's group: the
+    smallest fingerprint that links lead to."""
+    known = components(first_links(prints, max_bits))
+    near = prints.join(known, prints["fingerprint"] == known["node"], "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    near = stored(near.select(*prints.columns, "root"), "first-groups")
+    joined = components(links(near.select("fingerprint", "root"), max_bits)).withColumnRenamed("root", "top")
+    whole = near.join(joined, near["root"] == joined["node"], "left")
+    return whole.select(*prints.columns, F.coalesce("top", "root").alias("root"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", max_bits: int = MAX_BITS) -> DataFrame:
@@ -110,11 +135,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", max_bits: int = MAX
     `fingerprint`: the smallest id of all documents that links lead to."""
     ids = docs.select(F.col(doc_id).alias("doc_id"), "fingerprint")
     prints = stored(ids.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprints")
-    roots = components(links(prints.select("fingerprint"), max_bits))
-    groups = prints.join(roots, prints["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = groups.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = groups.join(smallest, "root").select("fingerprint", "component_id")
+    found = stored(groups(prints, max_bits), "groups")
+    smallest = found.groupBy("root").agg(F.min("first").alias("component_id"))
+    named = found.join(smallest, "root").select("fingerprint", "component_id")
     return ids.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

@@ -40,6 +40,28 @@ def test_links_equal_brute_force(spark):
     assert len(found) == len(want) and {tuple(r) for r in found} == want
 
 
+def test_large_group_of_near_copies(spark):
+    """Groups equal brute force, and far fewer links than pairs are needed."""
+    random = np.random.default_rng(8)
+    near = np.repeat(random.integers(0, 1 << 63, 3, dtype=np.uint64), 700)
+    for _ in range(3):
+        near = near ^ np.uint64(1) << random.integers(0, 64, len(near), dtype=np.uint64)
+    values = np.unique(np.concatenate([near, random.integers(0, 1 << 63, 50, dtype=np.uint64)]).view(np.int64))
+    bits = values.view(np.uint64)
+    linked = np.bitwise_count(bits[:, None] ^ bits) <= 4
+    root = np.arange(len(values))
+    while True:
+        least = np.where(linked, root, len(values)).min(axis=1)
+        if (least == root).all():
+            break
+        root = least
+    prints = spark.createDataFrame([(int(v),) for v in values], "fingerprint long")
+    found = {r["fingerprint"]: r["root"] for r in simhash.groups(prints).collect()}
+    assert found == {int(v): int(values[r]) for v, r in zip(values, root)}
+    first = simhash.first_links(prints)
+    assert first.count() < linked.sum() / 10
+
+
 def test_components_of_chain_star_and_loop(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 30)] + [(1, 1), (50, 49), (None, 3)]
     roots = {r["node"]: r["root"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
