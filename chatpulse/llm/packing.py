@@ -44,13 +44,16 @@ def pieces(docs: DataFrame, definition: str, text: str = "text", capacity: int =
     @F.arrow_udf("array<struct<piece:int,start:long,length:long,ids:binary>>")
     def cut(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = run_encoder(held.value)
-        for batch in texts:
-            rows = []
-            for value in batch.cast(pa.binary()).to_pylist():
-                ids = encoder.encode(value or b"") + end
-                parts = [ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)]
-                rows.append([(i, i * capacity, len(x) // 4, x) for i, x in enumerate(parts)])
-            yield pa.array(rows, pa.list_(PIECE))
+        try:
+            for batch in texts:
+                rows = []
+                for value in batch.cast(pa.binary()).to_pylist():
+                    ids = encoder.encode(value or b"") + end
+                    parts = [ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)]
+                    rows.append([(i, i * capacity, len(x) // 4, x) for i, x in enumerate(parts)])
+                yield pa.array(rows, pa.list_(PIECE))
+        finally:
+            encoder.forget()
 
     rest = [c for c in docs.columns if c not in (text, "piece", "start", "length", "ids")]
     cuts = docs.select(*rest, F.explode(cut(F.col(text).cast("string"))).alias("cut"))

@@ -17,8 +17,9 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-#: Distinct runs, and distinct parts of runs, kept at a time by one worker process.
-KEPT_RUNS = 600_000
+#: Bytes of distinct runs, and of distinct parts of runs, kept at a time by one
+#: task, and what Python takes for an entry besides its text and ids.
+KEPT_BYTES, ENTRY_BYTES = 48 << 20, 200
 #: The split that lets runs be put together from parts.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Runs that this split and lower-casing treat by the rule of PART: no letter
@@ -49,6 +50,7 @@ class RunEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
+        self.size = 0
         self.parts = Parts(self.tokenizer) if splits_plainly(json.loads(definition)) else None
 
     def encode(self, text: bytes) -> bytes:
@@ -57,10 +59,10 @@ class RunEncoder:
             return b"".join(map(self.known.__getitem__, runs))
         except KeyError:
             pass
-        if len(self.known) > KEPT_RUNS:
-            self.known.clear()
-        rest = []
-        for run in set(runs).difference(self.known):
+        if self.size > KEPT_BYTES:
+            self.forget()
+        rest, new = [], set(runs).difference(self.known)
+        for run in new:
             low = run.decode().lower()
             if self.parts is not None and PLAIN.fullmatch(low):
                 self.known[run] = b"".join(map(self.parts.__getitem__, PART.findall(low)))
@@ -68,8 +70,16 @@ class RunEncoder:
                 rest.append(run)
         found = self.tokenizer.encode_batch_fast([x.decode() for x in rest], add_special_tokens=False)
         self.known.update((run, array("I", x.ids).tobytes()) for run, x in zip(rest, found))
+        self.size += sum(len(run) + len(self.known[run]) + ENTRY_BYTES for run in new)
         return b"".join(map(self.known.__getitem__, runs))
 
+    def forget(self) -> None:
+        """Gives back the memory of all runs seen; a task calls it at its end."""
+        self.known.clear()
+        self.size = 0
+        if self.parts is not None:
+            self.parts.forget()
+
 
 def splits_plainly(stored: dict) -> bool:
     """Whether a tokenizer lower-cases texts and splits them by SPLIT."""
@@ -88,16 +98,22 @@ class Parts(dict):
         super().__init__()
         self.model = tokenizer.model
         self.letters = byte_letters()
+        self.size = 0
+
+    def forget(self) -> None:
+        self.clear()
+        self.size = 0
 
     def __missing__(self, part: str) -> bytes:
-        if len(self) > KEPT_RUNS:
-            self.clear()
+        if self.size > KEPT_BYTES:
+            self.forget()
         written = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
         self[part] = array("I", [x.id for x in self.model.tokenize(written)]).tobytes()
+        self.size += len(written) + len(self[part]) + ENTRY_BYTES
         return self[part]
 
 
 @lru_cache(maxsize=1)
 def run_encoder(definition: str) -> RunEncoder:
-    """The encoder of a worker process, which keeps what it has seen."""
+    """The encoder of a worker process."""
     return RunEncoder(definition)
