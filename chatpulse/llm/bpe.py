@@ -1,13 +1,13 @@
-"""Byte-pair encoding by an automaton compiled from a tokenizer's merges.
+"""Byte-pair encoding by token arcs that a tokenizer's merges allow.
 
-Merges are compiled one after another. Each adds a gadget: a token spelled by
-its parts, a path for its bytes, and the rule that its left part may no longer
-stand before its right part. A state of the automaton is the last token
-emitted; an arc emits a token, and exists if no gadget would have merged
-across the two. The encoding of a word is the one path that spells it. It is
-found by table look-ups: the byte table gives the longest token ahead, and a
-blocked arc falls back to the next shorter one. Decoding emits the labels of
-the arcs.
+A state is the last token emitted, and an arc emits the next one. It exists if
+no merge would have joined the two tokens, or parts of them, earlier. The
+encoding of a word is the one path that spells it. Tokens lie in a byte trie,
+which gives the longest token ahead; where its arc does not exist, the next
+shorter token is tried, and if none is left, the last arc is taken back. There
+are too many pairs of tokens to compile all arcs beforehand, so each is worked
+out from the merges when it is first met, and kept. Decoding emits the labels
+of the arcs.
 
 Nulls: a null text is empty and has no token. Repeated rows are encoded
 alike, and an empty table gives an empty result.
@@ -27,9 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.llm.tables import documents
-from chatpulse.llm.tokenizing import KEPT_RUNS, byte_letters, read_definition
+from chatpulse.llm.tokenizing import byte_letters, read_definition
 
 TOKENIZER = "byte_bpe_50k.json"
+#: Distinct runs, and distinct words, kept at a time by one worker process.
+KEPT_RUNS = 600_000
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Runs that no word crosses: an optional space and what follows it, or space.
 RUNS = re.compile(rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
