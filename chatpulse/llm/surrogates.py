@@ -8,7 +8,9 @@ keeps the kind, the script, upper and lower case, punctuation, a number's
 country code, an address's top-level domain, and the last letter of a name,
 which with the title left in place agrees with its gender. Surrogates that
 two entities share, or that equal an entity found in the texts, are drawn
-again until none is left.
+again until none is left. They grow by a character if that takes long, so it
+ends however many entities of one form there are (only IP addresses keep their
+length: there are 4 billion of them).
 
 Everything is DataFrame expressions and joins. Nulls stay null. Repeated rows
 get equal texts. An empty table gives an empty result.
@@ -16,18 +18,22 @@ get equal texts. An empty table gives an empty result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.llm.tables import documents, stored
 
-TITLE = r"(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|Signor|Signora|Господин|Госпожа|Κύριος|Κυρία)\.?"
+TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Sr", "Sra",
+          "Signor", "Signora", "Господин", "Госпожа", "Κύριος", "Κυρία")
+TITLE = rf"(?:{'|'.join(TITLES)})\.?"
 NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{L}{1,30}(?:-\p{L}{1,30})?"
 PATTERN = "|".join((
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
-    r"\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
+    r"\+(?=\d(?:[ .-]?\d){6})\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
     r"(?<![\d.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     # National numbers: area code and two groups, a leading 0, or pairs.
     r"(?<![\d.+])(?<!\d[ -])(?:(?:1[ .-])?\d{3}([ .-])\d{3}\1\d{4}|0[1-9]\d{8,9}|0[1-9]([ .-]?)\d{2}(?:\2\d{2}){3}"
@@ -69,8 +75,9 @@ def _drawn(key: str) -> Column:
             new = new.when(at > 0, F.substr(F.lit(row), F.pmod(at + number(i), F.lit(len(row))) + 1, F.lit(1)))
         return new.otherwise(old)
 
-    more = F.when(F.col("kind").isin("name", "email"), F.floor(F.col("draws") / DRAWS)).otherwise(0).cast("int")
-    extra = F.transform(F.sequence(F.lit(0), more), lambda i: F.when(i > 0, F.substr(F.lit(ALPHABETS[2]), F.pmod(number(i + 31), F.lit(20)) + 1, F.lit(1))).otherwise(""))
+    more = F.floor(F.col("draws") / DRAWS).cast("int")
+    row = F.when(F.col("kind").isin("name", "email"), ALPHABETS[2]).otherwise(ALPHABETS[0])
+    extra = F.transform(F.sequence(F.lit(0), more), lambda i: F.when(i > 0, F.substr(row, F.pmod(number(i + 31), F.length(row)) + 1, F.lit(1))).otherwise(""))
     letters = F.transform(F.sequence(F.lit(1), F.greatest(F.length("core"), F.lit(1))), char)
     octets = F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (F.pmod(number(i), F.lit(254)) + 1).cast("string"))
     return F.when(F.col("kind") == "ip", F.array_join(octets, ".")).otherwise(F.array_join(F.concat(letters, extra), ""))
@@ -78,20 +85,21 @@ def _drawn(key: str) -> Column:
 
 def draw(entities: DataFrame, key: str) -> DataFrame:
     """(kind, core, tail, surrogate) of distinct entities: no two of a kind
-    with equal surrogates, and none that equals an entity."""
-    forms = stored(entities.select("kind", "core", "tail").distinct().withColumn("draws", F.lit(0)), "forms")
-    real = forms.select("kind", F.col("core").alias("surrogate"), "tail")
-    same = ["kind", "surrogate", "tail"]
+    with equal surrogates, and none that equals an entity. Each round draws only
+    for the entities whose surrogate was taken; earlier draws stand."""
+    forms = stored(entities.select("kind", "core", "tail").distinct(), "forms")
+    taken = forms.select("kind", F.col("core").alias("surrogate"), "tail")
+    same, pending, settled, draws = ["kind", "surrogate", "tail"], forms, None, 0
     while True:
-        drawn = stored(forms.withColumn("surrogate", _drawn(key)), "surrogates")
-        holder = drawn.groupBy(same).agg(F.min(F.struct("draws", "core")).alias("holder"))
-        taken = drawn.join(holder, same).where(F.col("holder.core") != F.col("core")).select("kind", "core", "tail")
-        taken = stored(taken.unionByName(drawn.join(real, same, "left_semi").select("kind", "core", "tail")).distinct(), "taken")
-        if taken.isEmpty():
-            return drawn.drop("draws")
-        again = taken.withColumn("more", F.lit(1))
-        forms = drawn.drop("surrogate").join(again, ["kind", "core", "tail"], "left").select(
-            "kind", "core", "tail", (F.col("draws") + F.coalesce("more", F.lit(0))).alias("draws"))
+        drawn = stored(pending.withColumn("draws", F.lit(draws)).withColumn("surrogate", _drawn(key)).drop("draws"), "surrogates")
+        first = drawn.groupBy(same).agg(F.min("core").alias("core"))
+        good = stored(drawn.join(first, [*same, "core"], "left_semi").join(taken, same, "left_anti"), "settled")
+        settled = good if settled is None else settled.unionByName(good)
+        taken = taken.unionByName(good.select(same))
+        pending = stored(drawn.join(good, ["kind", "core", "tail"], "left_anti").select("kind", "core", "tail"), "pending")
+        if pending.isEmpty():
+            return settled.select("kind", "core", "tail", "surrogate")
+        draws += 1
 
 
 def _dressed() -> Column:
@@ -117,13 +125,25 @@ def _with_names(found: Column) -> Column:
     return F.when(F.size(names) > 0, recurring).otherwise(PATTERN)
 
 
+def _may_hold(text: Column) -> Column:
+    """A quick test that every text with personal data passes: a digit, an @, or a title."""
+    marks = [F.contains(text, F.lit(x)) for x in ("@", *(t for t in TITLES if not any(t != o and t.startswith(o) for o in TITLES)))]
+    return reduce(Column.__or__, marks) | text.rlike("[0-9]")
+
+
+def _once(rows: DataFrame, into: str, value: Column) -> DataFrame:
+    """`rows` with a column that is worked out once for each row: filters on it
+    are not moved below the generator, where they would work it out again."""
+    return rows.select("*", F.explode(F.array(F.struct(value.alias(into)))).alias("_one")).select(*rows.columns, f"_one.{into}")
+
+
 def replace(docs: DataFrame, key: str = DEFAULT_KEY, text: str = "text", count: str = "n_replaced") -> DataFrame:
     """`docs` with surrogates in the text, and the number of places."""
-    found = F.regexp_extract_all(F.col(text), F.lit(f"{PATTERN}|{TITLED}"), F.lit(0))
-    marked = docs.withColumn("_found", found)
+    found = F.when(_may_hold(F.col(text)), F.regexp_extract_all(F.col(text), F.lit(f"{PATTERN}|{TITLED}"), F.lit(0)))
+    marked = _once(docs, "_found", found)
     clean = marked.where(F.coalesce(F.size("_found"), F.lit(0)) <= 0).drop("_found").withColumn(count, F.lit(0).cast("long"))
-    private = marked.where(F.size("_found") > 0).withColumn("_pattern", _with_names(F.col("_found")))
-    private = private.withColumn("_found", F.regexp_extract_all(F.col(text), F.col("_pattern"), F.lit(0)))
+    private = _once(marked.where(F.size("_found") > 0), "_pattern", _with_names(F.col("_found"))).drop("_found")
+    private = _once(private, "_found", F.regexp_extract_all(F.col(text), F.col("_pattern"), F.lit(0)))
     private = private.withColumn("_text", F.md5(F.col(text).cast("binary")))
     spots = stored(private.select("_text", F.explode("_found").alias("entity")).distinct(), "entities")
     plain = F.when(F.col("kind") == "ip", F.col("body")).otherwise(F.lower(F.regexp_replace("body", PLAIN, "")))

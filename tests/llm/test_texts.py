@@ -105,6 +105,13 @@ def test_secrets_are_found_in_text(spark):
     assert np.mean([h == bool(r[3]) for h, r in zip(hidden, rows)]) > 0.98 and all(hidden[-3:])
 
 
+def test_surrogates_when_every_number_is_taken(spark):
+    """All numbers of three digits are entities, so every surrogate has to grow."""
+    numbers = [("phone", f"{i:03}", "") for i in range(1000)]
+    found = [r["surrogate"] for r in surrogates.draw(spark.createDataFrame(numbers, "kind string, core string, tail string"), "k").collect()]
+    assert len(set(found)) == len(found) == 1000 and all(x.isdigit() and len(x) > 3 for x in found)
+
+
 def test_surrogates_are_consistent_distinct_and_alike(spark, odd_documents, no_documents):
     # Invented people, addresses and numbers.
     texts = [
