@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html import unescape
 
@@ -23,9 +24,11 @@ from pyspark.sql import functions as F
 
 from chatpulse.llm.tables import pages
 
+#: What a tag holds before its end. A tag that is cut off by the next one is text.
+INSIDE = r"""(?:[^<>"']|"[^"]*"|'[^']*')*+"""
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea)\b{INSIDE}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({INSIDE})>|<[!?][^<>]*+>|[^<]+|<", re.S | re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 PARTS = re.compile(r"[a-z]+")
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -36,11 +39,56 @@ CLOSED_BY_NEXT = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "t
 PAGES, PASSES, RATE = 600, 16, 0.2
 
 
+class OpenTags:
+    """The open elements of a page, the traits of its block elements in page
+    order, and how many elements of each tag are open."""
+
+    def __init__(self) -> None:
+        self.tags: list[tuple[str, list[str]]] = []
+        self.traits: dict[str, int] = {}
+        self.count: Counter[str] = Counter()
+
+    def open(self, tag: str, traits: list[str]) -> None:
+        self.tags.append((tag, traits))
+        self.count[tag] += 1
+        for trait in traits if tag not in INLINE else ():
+            self.traits[trait] = self.traits.get(trait, 0) + 1
+
+    def close(self, at: int) -> None:
+        """Closes the element at this depth and all within it."""
+        while len(self.tags) > at:
+            tag, traits = self.tags.pop()
+            self.count[tag] -= 1
+            for trait in traits if tag not in INLINE else ():
+                self.traits[trait] -= 1
+                if not self.traits[trait]:
+                    del self.traits[trait]
+
+    def end(self, tag: str) -> None:
+        """An end tag. One of an inline element does not reach beyond its block."""
+        for at in range(len(self.tags) - 1, -1, -1) if self.count[tag] else ():
+            if self.tags[at][0] == tag:
+                self.close(at)
+                break
+            if tag in INLINE and self.tags[at][0] not in INLINE:
+                break
+
+    def make_room(self, tag: str) -> None:
+        """Closes what a new block element ends: an open paragraph, or the item before."""
+        ended = CLOSED_BY_NEXT.get(tag, "").split()
+        for at in range(len(self.tags) - 1, -1, -1) if any(self.count[x] for x in ("p", *ended)) else ():
+            name = self.tags[at][0]
+            if name == "p" or name in ended:
+                self.close(at)
+                break
+            if name not in INLINE and not ended or name in ("ul", "ol", "dl", "table", "select"):
+                break
+
+
 def blocks(html: str) -> list[tuple[str, tuple[str, ...], float]]:
     """(text, traits of its ancestors, share of its characters in links) of
     each leaf block that has text, in page order."""
-    out = []
-    open_tags: list[tuple[str, list[str]]] = []
+    out, opened = [], OpenTags()
     text: list[str] = []
     linked = 0
 
@@ -48,48 +96,31 @@ def blocks(html: str) -> list[tuple[str, tuple[str, ...], float]]:
         nonlocal linked
         joined = " ".join(unescape("".join(text)).split())
         if joined:
-            traits = dict.fromkeys(t for tag, names in open_tags if tag not in INLINE for t in names)
-            out.append((joined, tuple(traits), linked / max(1, sum(map(len, text)))))
+            out.append((joined, tuple(opened.traits), linked / max(1, sum(map(len, text)))))
         text.clear()
         linked = 0
 
-    def close(at: int) -> None:
-        del open_tags[at:]
-
     for token in TOKEN.finditer(html):
         whole, tag = token[0], (token[3] or "").lower()
         if not tag:
             if whole[0] != "<" or whole == "<":
                 text.append(whole)
-                linked += len(whole) * any(name == "a" for name, _ in open_tags)
+                linked += len(whole) * (opened.count["a"] > 0)
             continue
         if tag == "br":
             text.append(" ")
         if tag not in INLINE:
             end_block()
         if token[2]:
-            for at in range(len(open_tags) - 1, -1, -1):
-                if open_tags[at][0] == tag:
-                    close(at)
-                    break
-                if tag in INLINE and open_tags[at][0] not in INLINE:
-                    break
+            opened.end(tag)
             continue
         if tag not in INLINE:
-            ended = CLOSED_BY_NEXT.get(tag, "").split()
-            for at in range(len(open_tags) - 1, -1, -1):
-                if open_tags[at][0] == "p" or open_tags[at][0] in ended:
-                    close(at)
-                    break
-                if open_tags[at][0] not in INLINE and not ended:
-                    break
-                if open_tags[at][0] in ("ul", "ol", "dl", "table", "select"):
-                    break
+            opened.make_room(tag)
         if tag not in VOID:
-            names = [f"<{tag}>"]
+            traits = [f"<{tag}>"]
             for found in NAMED.finditer(token[4] or ""):
-                names += [f".{part}" for part in PARTS.findall((found[1] or found[2] or found[3] or "").lower())]
-            open_tags.append((tag, names))
+                traits += [f".{part}" for part in PARTS.findall((found[1] or found[2] or found[3] or "").lower())]
+            opened.open(tag, traits)
     end_block()
     return out
 

@@ -27,9 +27,11 @@ from chatpulse.llm import forest
 from chatpulse.llm.tables import documents
 
 RUN = re.compile(r"(?:SG\.|eyJ[A-Za-z0-9_\-]+\.)?[A-Za-z0-9+/_\-]{16,}(?:\.[A-Za-z0-9_\-]{16,})*={0,2}")
-#: A quoted value may hold `=`; without quotes, `=` starts the next value, and
-#: closing punctuation belongs to the sentence.
-ASSIGNED = re.compile(r"""(?:[=:]>?|\bis\b)[ \t]*(?:\\?["']([^\s"'\\]{8,})|([^\s"'=]{7,}[^\s"'=.,;:)\]}>]={0,2}))""")
+#: A value after a sign or "is". A quoted value may hold `=`; without quotes, `=`
+#: starts the next value, and closing punctuation belongs to the sentence.
+ASSIGNED = re.compile(r"""(?:[=:]>?|\bis\b)[ \t]*(?:\\?["']([^\s"'\\]{8,})|([^\s"'=]++)={0,2})""")
+CLOSING = ".,;:)]}>"
+SHORTEST = 8
 #: Characters before a candidate that are read for its neighbouring words.
 BESIDE = 40
 MASK = "[SECRET]"
@@ -97,9 +99,29 @@ def features(value: str, before: str, after: str) -> list[float]:
     ]
 
 
+def assigned(text: str) -> list[tuple[int, int]]:
+    """Start and end of each assigned value. Every run of characters is looked at
+    a few times at most, however many signs it holds."""
+    spans, at = [], 0
+    while found := ASSIGNED.search(text, at):
+        if found[1]:
+            spans.append(found.span(1))
+            at = found.end()
+            continue
+        start, end = found.span(2)
+        value = start + len(found[2].rstrip(CLOSING))
+        if value - start >= SHORTEST:
+            at = found.end() if value == end else value
+            spans.append((start, at))
+        else:
+            # Only a sign at the very end of the run can have a value after it.
+            at = max(value, end - 2)
+    return spans
+
+
 def candidates(text: str) -> list[tuple[int, int]]:
     """Start and end of each candidate, in order; those that overlap are one."""
-    spans = [m.span(m.lastindex) for m in ASSIGNED.finditer(text)] + [m.span() for m in RUN.finditer(text)]
+    spans = assigned(text) + [m.span() for m in RUN.finditer(text)]
     out: list[tuple[int, int]] = []
     for start, end in sorted(spans):
         if out and start < out[-1][1]:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from chatpulse.llm import golay
 from chatpulse.llm.components import components
-from chatpulse.llm.tables import documents, stored
+from chatpulse.llm.tables import documents, free_name, stored, text_of
 
 SHINGLE = 4
 SEED = 42
@@ -141,6 +141,21 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", max_bits: int = MAX
     return ids.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def first_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", max_bits: int = MAX_BITS) -> DataFrame:
+    """`docs` with one document of each near-duplicate group: that with the
+    smallest id. Documents are told apart by id and text, so different texts that
+    share an id, or have none, all take part. Of repeated rows one is left."""
+    name, seen = free_name(docs, "digest"), free_name(docs, "seen_id")
+    digest = F.xxhash64(text_of(text))
+    prints = stored(with_fingerprint(docs, text, into="fingerprint").select(F.col(doc_id).alias(seen), digest.alias(name), "fingerprint"), "fingerprints")
+    found = groups(prints.select("fingerprint").distinct(), max_bits)
+    order = F.struct(F.col(seen).isNull().alias("none"), F.col(seen).alias("id"), F.col(name).alias("text"))
+    first = prints.join(found, "fingerprint").groupBy("root").agg(F.min(order).alias("first")).select(F.col("first.id").alias(seen), F.col("first.text").alias(name))
+    marked = docs.withColumn(name, digest)
+    same = marked[doc_id].eqNullSafe(first[seen]) & (marked[name] == first[name])
+    return marked.join(first, same, "left_semi").dropDuplicates([doc_id, name]).drop(name)
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every stored document."""
     prints = stored(with_fingerprint(documents(spark, data_dir)).select("doc_id", "fingerprint"), "fingerprints")

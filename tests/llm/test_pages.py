@@ -4,7 +4,9 @@ import base64
 import gzip
 import hashlib
 import tempfile
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from chatpulse.llm import html, warc
@@ -64,3 +66,10 @@ def test_records_link_in_either_direction_and_torn_files_end(spark):
     assert [r[0] for r in warc.parse(data[:-9])] == ["<q>", "<r>"]
     rows = spark.createDataFrame([tuple(r) for r in warc.parse(data)], warc.RECORD)
     assert [(r["request"]["record_id"], r["response"]["record_id"], r["metadata"]["record_id"]) for r in warc.captures(rows).collect()] == [("<q>", "<r>", "<m>")]
+
+
+@pytest.mark.parametrize("piece", ["<p ", "<div>", "<script ", "<!", "<div>word", "</section><div>", "<li></li><div>", '<a "', "<"])
+def test_long_broken_pages_take_seconds(piece):
+    started = time.monotonic()
+    html.blocks(piece * (1_000_000 // len(piece)))
+    assert time.monotonic() - started < 15

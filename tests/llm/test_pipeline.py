@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -21,3 +23,20 @@ def test_stages_filter_mask_and_pack(spark, tmp_path):
     assert set(left) == {*range(60), 64} and key not in left[64]
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r["doc_id"] for r in packed} == set(left)
+
+
+@pytest.mark.parametrize("number", range(3))
+def test_stages_take_odd_rows(spark, odd_documents, no_documents, number, tmp_path):
+    stage = corpus_pipeline.STAGES[number][1]
+    rows = [tuple(r) for r in stage(spark, odd_documents, str(tmp_path)).collect()]
+    given = {r["doc_id"]: tuple(r) for r in odd_documents.collect()}
+    # The documents' own columns come back as they were.
+    assert all(r == given[r[0]] for r in rows) and len(rows) == (12 if number == 2 else len(set(rows)))
+    assert stage(spark, no_documents, str(tmp_path)).count() == 0
+
+
+def test_different_texts_with_one_id_stay(spark, tmp_path):
+    texts = [" ".join(random.Random(i).choices("abcdefghijklmnop", k=60)) for i in range(3)]
+    rows = [(5, texts[0]), (5, texts[1]), (None, texts[2]), (7, texts[2]), (5, texts[0])]
+    left = corpus_pipeline.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
+    assert sorted(map(tuple, left)) == sorted([(5, texts[0]), (5, texts[1]), (7, texts[2])])

@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import time
 from array import array
 
 import numpy as np
@@ -105,6 +106,15 @@ def test_secrets_are_found_in_text(spark):
     assert np.mean([h == bool(r[3]) for h, r in zip(hidden, rows)]) > 0.98 and all(hidden[-3:])
 
 
+def test_assigned_values_in_long_and_odd_texts():
+    values = lambda text: [text[a:b] for a, b in secrets.assigned(text)]
+    assert values('key: abcdefgh: "quoted==1" x=short, y=longer_one==; is this_value).') == ["abcdefgh", "quoted==1", "longer_one==", "this_value"]
+    started = time.monotonic()
+    for mark in (":", "=", ": ", "=a", ":'", "eyJ.", "is "):
+        secrets.candidates(mark * (1_000_000 // len(mark)))
+    assert time.monotonic() - started < 20
+
+
 def test_surrogates_when_every_number_is_taken(spark):
     """All numbers of three digits are entities, so every surrogate has to grow."""
     numbers = [("phone", f"{i:03}", "") for i in range(1000)]
