@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame; `run`
 writes it as Parquet to the shared work folder and hands it to the next. All
-but the last return the columns of the documents.
+but the last return the columns of the documents, whatever else these are called.
+Nulls, repeated rows and empty tables pass through each stage as its operator
+says; the near-duplicate stage leaves one of several equal rows.
 """
 
 from __future__ import annotations
@@ -11,28 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.llm import packing, quality, secrets, simhash
-from chatpulse.llm.tables import documents, stored
+from chatpulse.llm.tables import documents, free_name, stored
 from chatpulse.llm.tokenizing import read_definition
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the surface rules or the perplexity bands reject."""
-    return quality.quality(docs).where("judged.kept").select(*docs.columns)
+    verdict = free_name(docs, "judged")
+    return quality.quality(docs, into=verdict).where(f"{verdict}.kept").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each near-duplicate group."""
-    prints = stored(simhash.with_fingerprint(docs).select("doc_id", "fingerprint"), "fingerprints")
-    first = simhash.near_duplicates(prints).select("component_id").distinct()
-    return docs.join(first, docs["doc_id"] == first["component_id"], "left_semi").dropDuplicates(["doc_id"])
+    return simhash.first_of_each(docs)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Masks the secrets in each text."""
-    scanned = secrets.scan(docs, secrets.train())
-    masked = scanned.withColumn("text", F.when(F.size("scan.secrets") > 0, F.col("scan.masked")).otherwise(F.col("text")))
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return masked.withColumn("n_chars", F.when(F.size("scan.secrets") > 0, length).otherwise(F.col("n_chars"))).select(*docs.columns)
+    scan = free_name(docs, "scan")
+    found = F.size(f"{scan}.secrets") > 0
+    masked = F.when(found, F.col(f"{scan}.masked")).otherwise(F.col("text"))
+    length = F.when(found, F.length(masked).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
+    return secrets.scan(docs, secrets.train(), into=scan).withColumns({"text": masked, "n_chars": length}).select(*docs.columns)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
