@@ -1,13 +1,16 @@
-"""Byte-pair encoding by token arcs that a tokenizer's merges allow.
+"""Byte-pair encoding by a deterministic automaton compiled from the merges.
 
-A state is the last token emitted, and an arc emits the next one. It exists if
-no merge would have joined the two tokens, or parts of them, earlier. The
-encoding of a word is the one path that spells it. Tokens lie in a byte trie,
-which gives the longest token ahead; where its arc does not exist, the next
-shorter token is tried, and if none is left, the last arc is taken back. There
-are too many pairs of tokens to compile all arcs beforehand, so each is worked
-out from the merges when it is first met, and kept. Decoding emits the labels
-of the arcs.
+The automaton reads tokens. It starts as one state that accepts every sequence
+of bytes. Each merge in turn adds its gadget: the left part gets a state of its
+own without the arc of the right part, and the new token gets arcs wherever
+the left part has them, which lead where the right part's lead. What the
+automaton accepts in the end are the encodings, exactly one for each word.
+
+A state depends on the last token alone, and tokens that no merge has told
+apart share their state and their column of the arc table, so 50,000 merges
+make about 15,000 states and a table of 20 MB. A word is encoded in one pass
+over its bytes: each of its beginnings has one encoding, which the table
+extends by the tokens spelled from there. Decoding emits the labels of the arcs.
 
 Nulls: a null text is empty and has no token. Repeated rows are encoded
 alike, and an empty table gives an empty result.
@@ -21,6 +24,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -45,95 +49,110 @@ class Automaton:
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]):
         letters = {letter: byte for byte, letter in byte_letters().items()}
         self.labels = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items()}
-        self.merged: dict[tuple[int, int], int] = {}  # pair of tokens -> step that joins them
-        self.parts: dict[int, tuple[int, int, int]] = {}  # token -> step, left, right
-        self.steps = len(merges)
-        self.next_byte: dict[int, int] = {}  # state << 8 | byte -> state
-        self.accepts: list[int] = [-1]  # token that ends in a state
-        self.shorter: dict[int, int] = {}  # token -> longest token that starts it
-        self.allowed: dict[int, bool] = {}  # arcs looked up so far
-        for token in sorted((vocabulary[c] for c in letters if c in vocabulary), key=self.labels.get):
-            self._path(token)
-        for step, (left, right) in enumerate(merges):
-            self._gadget(step, vocabulary[left], vocabulary[right], vocabulary[left + right])
-        for token, label in self.labels.items():
-            self.shorter[token] = self._longest(label, 0, len(label) - 1)
-
-    def _path(self, token: int) -> None:
-        state = 0
+        self.next_byte: dict[int, int] = {}  # node << 8 | byte -> node of the tokens' spelling
+        self.spelled: list[int] = [-1]  # node -> token that ends there
+        gadgets = Gadgets([vocabulary[c] for c in letters if c in vocabulary])
+        for left, right in merges:
+            gadgets.add(vocabulary[left], vocabulary[right], vocabulary[left + right])
+        self.width, self.arcs = gadgets.table()
+        self.state, self.column = gadgets.state, gadgets.column
+        for token in self.state:
+            self._spell(token)
+
+    def _spell(self, token: int) -> None:
+        node = 0
         for byte in self.labels[token]:
-            key = state << 8 | byte
+            key = node << 8 | byte
             if key not in self.next_byte:
-                self.next_byte[key] = len(self.accepts)
-                self.accepts.append(-1)
-            state = self.next_byte[key]
-        self.accepts[state] = token
-
-    def _gadget(self, step: int, left: int, right: int, token: int) -> None:
-        self.merged.setdefault((left, right), step)
-        self.parts.setdefault(token, (step, left, right))
-        self._path(token)
-
-    def _longest(self, word: bytes, start: int, end: int) -> int:
-        """The longest token that spells word[start:] up to `end`, or -1."""
-        state, found = 0, -1
-        for at in range(start, end):
-            state = self.next_byte.get(state << 8 | word[at], 0)
-            if not state:
-                break
-            if self.accepts[state] >= 0:
-                found = self.accepts[state]
-        return found
-
-    def follows(self, left: int, right: int) -> bool:
-        """Whether `right` may stand after `left`. Both are taken apart from
-        the last merge back to the first; no merge that was then still to
-        come may have joined the two parts that touch."""
-        key = left << 32 | right
-        if key not in self.allowed:
-            until, touching = self.steps, (left, right)
-            while True:
-                if self.merged.get(touching, self.steps) < until:
-                    self.allowed[key] = False
-                    break
-                a, b = (self.parts.get(x, (-1, 0, 0)) for x in touching)
-                if a[0] < 0 and b[0] < 0:
-                    self.allowed[key] = True
-                    break
-                # Of equal merges the left one comes first, so the right one may still be undone.
-                if a[0] > b[0]:
-                    until, touching = a[0], (a[2], touching[1])
-                else:
-                    until, touching = b[0] + 1, (touching[0], b[1])
-        return self.allowed[key]
+                self.next_byte[key] = len(self.spelled)
+                self.spelled.append(-1)
+            node = self.next_byte[key]
+        self.spelled[node] = token
 
     def encode(self, word: bytes) -> list[int]:
         """The token ids of one word."""
-        out: list[int] = []
-        at, dead = 0, set()
-        token = self._longest(word, 0, len(word))
-        while at < len(word):
-            while token >= 0:
-                after = at + len(self.labels[token])
-                if after not in dead and (not out or self.follows(out[-1], token)):
+        end = len(word)
+        last = [-1] * (end + 1)  # last token of the encoding of word[:i]
+        for start in range(end):
+            if last[end] >= 0:
+                break
+            if start and last[start] < 0:
+                continue
+            row = self.state[last[start]] * self.width if start else -1
+            node = 0
+            for at in range(start, end):
+                node = self.next_byte.get(node << 8 | word[at], 0)
+                if not node:
                     break
-                token = self.shorter[token]
-            if token >= 0:
-                out.append(token)
-                at = after
-                token = self._longest(word, at, len(word))
-            else:
-                dead.add(at)
-                token = out.pop()
-                at -= len(self.labels[token])
-                token = self.shorter[token]
-        return out
+                token = self.spelled[node]
+                if token >= 0:
+                    column = self.column[token]
+                    if row < 0 or self.arcs[row + (column >> 3)] >> (column & 7) & 1:
+                        last[at + 1] = token
+        out = []
+        while end:
+            out.append(last[end])
+            end -= len(self.labels[last[end]])
+        return out[::-1]
 
     def decode(self, ids: Iterator[int]) -> bytes:
         """The bytes that the arcs of a path emit."""
         return b"".join(map(self.labels.__getitem__, ids))
 
 
+class Gadgets:
+    """The automaton while merges are added. Bit `column[y]` in row `state[x]`
+    of the table says whether token y may follow token x."""
+
+    def __init__(self, letters: list[int]):
+        self.state, self.column = dict.fromkeys(letters, 0), dict.fromkeys(letters, 0)
+        self.in_state, self.in_column = [len(letters)], [len(letters)]  # tokens that share each
+        self.bits = np.zeros((1024, 128), np.uint8)
+        self.bits[0, 0] = 1
+
+    def add(self, left: int, right: int, token: int) -> None:
+        """Joins `left` and `right` to `token` wherever they meet. Parts that
+        never meet, as earlier merges take them, give no token."""
+        if token in self.state:
+            raise ValueError("two merges make the same token")
+        if left not in self.state or right not in self.state or not self._meet(left, right):
+            return
+        self.state[token] = self.state[right]
+        self.in_state[self.state[right]] += 1
+        if len(self.in_state) == len(self.bits) or len(self.in_column) == 8 * self.bits.shape[1]:
+            self.bits = np.pad(self.bits, [(0, n) for n in self.bits.shape])
+        old, new = _apart(self.state, self.in_state, left)
+        if new != old:
+            self.bits[new] = self.bits[old]
+        old, new = _apart(self.column, self.in_column, right)
+        if new != old:
+            self.bits[:, new >> 3] |= (self.bits[:, old >> 3] >> (old & 7) & 1) << (new & 7)
+        self.bits[self.state[left], new >> 3] &= 255 - (1 << (new & 7))
+        # After the cut, so that of three equal tokens the first two are joined.
+        self.column[token] = self.column[left]
+        self.in_column[self.column[left]] += 1
+
+    def _meet(self, left: int, right: int) -> bool:
+        column = self.column[right]
+        return bool(self.bits[self.state[left], column >> 3] >> (column & 7) & 1)
+
+    def table(self) -> tuple[int, bytes]:
+        """Bytes in a row, and all rows."""
+        used = self.bits[: len(self.in_state), : (len(self.in_column) + 7) // 8]
+        return used.shape[1], used.tobytes()
+
+
+def _apart(number: dict[int, int], sharing: list[int], token: int) -> tuple[int, int]:
+    """Gives a token a number that no other token has. Returns the old and the
+    new one, which are equal if it was alone already."""
+    old = number[token]
+    if sharing[old] > 1:
+        sharing[old] -= 1
+        number[token] = len(sharing)
+        sharing.append(1)
+    return old, number[token]
+
+
 class TextEncoder(dict):
     """Texts to ids and back. Holds the ids (little-endian unsigned 32-bit) of
     the runs seen so far, and of their words."""

@@ -36,6 +36,33 @@ def test_ids_equal_the_tokenizers(tokenizer_dir, odd_rows):
         assert array("I", runs.encode(text.encode())).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def joined_step_by_step(word, merges):
+    """The plain rule: carry out each merge in turn, from the left."""
+    parts = list(word)
+    for left, right in merges:
+        at = 0
+        while at < len(parts) - 1:
+            if (parts[at], parts[at + 1]) == (left, right):
+                parts[at : at + 2] = [left + right]
+            at += 1
+    return parts
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_automaton_joins_like_the_merges(seed):
+    rng = random.Random(seed)
+    tokens, merges = ["a", "b", "c"][: rng.choice([1, 2, 3])], []
+    for _ in range(25):
+        left, right = rng.choice(tokens), rng.choice(tokens)
+        if left + right not in tokens and len(left + right) < 12:
+            merges.append((left, right))
+            tokens.append(left + right)
+    automaton = bpe.Automaton({token: i for i, token in enumerate(tokens)}, merges)
+    for _ in range(200):
+        word = "".join(rng.choices([t for t in tokens if len(t) == 1], k=rng.randint(1, 30)))
+        assert [tokens[i] for i in automaton.encode(word.encode())] == joined_step_by_step(word, merges)
+
+
 def test_odd_rows_are_encoded(odd_documents, no_documents):
     definition = read_definition(bpe.TOKENIZER)
     coded = bpe.encode_and_decode(odd_documents, definition)
