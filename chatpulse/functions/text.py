@@ -37,6 +37,12 @@ def normalize_token(token: Column) -> Column:
     return F.lower(no_period)
 
 
+def plain_words(message: Column) -> Column:
+    """A message's normalized words, joined by single spaces: equal for messages
+    that differ only in case, edge punctuation and spaces."""
+    return F.array_join(F.filter(F.transform(split_tokens(message), normalize_token), lambda word: word != ""), " ")
+
+
 def utf16_longer_than(word: Column, units: int) -> Column:
     """True when the word has more than `units` UTF-16 code units.
 

@@ -84,6 +84,16 @@ def extract_streams(responses: DataFrame) -> DataFrame:
     )
 
 
+def stream_viewers(responses: DataFrame) -> DataFrame:
+    """(snapshot_ts, channel, viewers) per listed stream with a whole number of
+    viewers. Answers stored twice give their rows twice."""
+    parsed = responses.where(_valid_json(F.col("body"))).select("snapshot_ts", F.from_json("body", schemas.VIEWERS_BODY).alias("j"))
+    name, viewers = F.col("e.channel.name"), F.col("e.viewers")
+    whole = (F.schema_of_variant(name) == "STRING") & (F.schema_of_variant(viewers) == "BIGINT")
+    return parsed.select("snapshot_ts", F.explode("j.streams").alias("e")).where(whole).select(
+        "snapshot_ts", F.variant_get(name, "$", "string").alias("channel"), F.variant_get(viewers, "$", "long").alias("viewers"))
+
+
 def filter_language(streams: DataFrame, language: str = "en") -> DataFrame:
     """Streams whose channel language is exactly `language` (case and region matter)."""
     return streams.where(F.col("language") == language)

@@ -1,14 +1,17 @@
-"""Reports for people who run channels: related channels, highlights, and what
-the chat has just begun to talk about."""
+"""Reports for people who run channels: related channels, highlights, how each
+broadcast went, what the chat has just begun to talk about, and waves of one text."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatpulse.operators import audience, pace
+from chatpulse.operators import audience, broadcasts, pace, waves
+from chatpulse.operators import catalog as C
 from chatpulse.operators import messages as M
+from chatpulse.plans import catalog
 from chatpulse.plans.chat import lines, stopwords
 from chatpulse.plans.windows import counted_messages, stamped_words
+from chatpulse.sources.tables import read_table
 
 
 def _audiences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +32,15 @@ def channel_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 words whose share of chat rose most against the hour before, every 600 s."""
     return pace.trending_words(stamped_words(lines(spark, data_dir), stopwords(spark, data_dir)))
+
+
+def copypasta_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts that at least 5 users posted again and again within a minute of each other."""
+    return waves.copypasta_waves(lines(spark, data_dir))
+
+
+def broadcast_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, chatters, new chatters and peak viewers of every live session."""
+    sessions = catalog.channel_live_sessions(spark, data_dir).drop("refreshes")
+    messages = counted_messages(lines(spark, data_dir), ("ts", "channel", "user"))
+    return broadcasts.broadcast_report(sessions, messages, C.stream_viewers(read_table(spark, data_dir, "streams_responses")))

@@ -84,6 +84,9 @@ STREAMS_BODY = T.StructType(
     ]
 )
 
+#: Viewers of each listed stream. Variants tell JSON integers and strings from other values.
+VIEWERS_BODY = "streams array<struct<viewers: variant, channel: struct<name: variant>>>"
+
 BY_NAME = {
     "chat_lines": CHAT_LINES,
     "stop_words": STOP_WORDS,

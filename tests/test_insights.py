@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from support import rows_of
 
-from chatpulse.operators import audience, pace
+from chatpulse.operators import audience, broadcasts, pace, waves
 from chatpulse.streaming import chat as LC
 from chatpulse.streaming import chatters as U
 
@@ -106,3 +106,35 @@ def test_chatter_profiles(spark, lines, tmp_path, size, monkeypatch):
     assert rows["u0"] == (plain(seconds=0), plain(hours=2), 4, 2, "big")
     assert rows["u1"] == (plain(seconds=1), plain(hours=9), 6, 3, "big")
     assert rows["u2999"] == (plain(seconds=2999), plain(seconds=2999), 1, 1, "big")
+
+
+def test_copypasta_waves(spark):
+    def said(seconds, user, message, channel="a"):
+        return (after(seconds=seconds), f":{user}!{user}@host PRIVMSG #{channel} :{message}")
+
+    rows = [said(60 * i, f"u{i}", "Go  GO, team.", "ab"[i % 2]) for i in range(5)]  # exactly 60 s apart
+    rows += [said(301, "u9", "go go team")]  # 61 s after the last
+    rows += [said(i, "one", "me again") for i in range(9)]  # one user makes no wave
+    rows += [said(i, f"u{i}", ".") for i in range(9)]  # no words
+    rows += [said(59 + i, f"u{i % 5}", "hi") for i in range(6)] + [said(400 + i, f"u{i % 4}", "hi") for i in range(8)]
+    lines = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)] * 2 + [(99, None, rows[0][1])], "line_id long, ts timestamp, line string")
+    assert rows_of(waves.copypasta_waves(lines)) == [
+        ("go go team", plain(), plain(seconds=240), 5, 5, 2),
+        ("hi", plain(seconds=59), plain(seconds=64), 6, 5, 1),
+    ]
+
+
+def test_broadcast_report(spark):
+    sessions = spark.createDataFrame(
+        [("a", after(minutes=20), after(minutes=30), [7]), ("a", after(minutes=60), after(minutes=60), [7, 8]), ("b", after(), after(), [7])],
+        "channel string, session_start timestamp, session_end timestamp, games array<long>")
+    said = [("ann", 19.9), ("ann", 20), ("bob", 20), ("bob", 39.9), ("cid", 40), ("bob", 60), ("cid", 61), ("dan", 69), ("dan", 69.5), ("eve", 70)]
+    messages = spark.createDataFrame([(after(minutes=m), "a", user) for user, m in said] + [(after(), "A", "ann")], "ts timestamp, channel string, user string")
+    seen = [("a", 19, 900), ("a", 20, 10), ("a", 39, 30), ("a", 31, 20), ("a", 40, 800)]
+    viewers = spark.createDataFrame([(after(minutes=m), c, n) for c, m, n in seen], "snapshot_ts timestamp, channel string, viewers long")
+    found = broadcasts.broadcast_report(sessions, messages, viewers).drop("games")
+    assert rows_of(found) == [
+        ("a", plain(minutes=20), plain(minutes=30), 3, 2, 1, 30),
+        ("a", plain(minutes=60), plain(minutes=60), 4, 3, 1, None),
+        ("b", plain(), plain(), 0, 0, 0, None),
+    ]
