@@ -68,6 +68,30 @@ def test_records_link_in_either_direction_and_torn_files_end(spark):
     assert [(r["request"]["record_id"], r["response"]["record_id"], r["metadata"]["record_id"]) for r in warc.captures(rows).collect()] == [("<q>", "<r>", "<m>")]
 
 
+def test_every_page_is_a_capture_whatever_its_id(spark):
+    rows = [(1, "u", "same"), (1, "u", "same"), (None, "u", "same"), (None, "v", "other"), (2, "u", "other"), (1, "w", "third")]
+    folder = tempfile.mkdtemp(prefix="warc-test-")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{folder}/a")
+    found = warc.captures(warc.read_records(spark, f"{folder}/a")).collect()
+    fields = [dict(x.split(": ") for x in bytes(r["metadata"]["payload"]).decode().split("\r\n") if x) for r in found]
+    shown = sorted((f.get("page-id", ""), r["response"]["record_type"], f.get("revisits-page", "")) for r, f in zip(found, fields))
+    assert shown == [("", "revisit", "1"), ("", "revisit", "2"), ("1", "response", ""), ("1", "response", ""), ("1", "revisit", "1"), ("2", "response", "")]
+    known = {r["response"]["record_id"] for r in found if r["response"]["record_type"] == "response"}
+    assert all(r["response"]["refers_to"] in known for r in found if r["response"]["record_type"] == "revisit")
+
+
+def test_links_are_followed_through_chains(spark):
+    # Made-up records: metadata names the response, which names the request; one names two others; one stands alone.
+    links = [("m1", "metadata", ["r1"]), ("r1", "response", ["q1"]), ("q1", "request", []),
+             ("m2", "metadata", ["q2", "r2"]), ("q2", "request", []), ("r2", "revisit", []), ("r3", "response", None),
+             ("q4", "request", ["r4"]), ("r4", "response", ["q4"])]
+    rows = [(name, kind, to, None, None, None, None) for name, kind, to in links]
+    found = warc.captures(spark.createDataFrame(rows, warc.RECORD)).collect()
+    name = lambda record: record and record["record_id"]
+    assert sorted((name(r["response"]), name(r["request"]), name(r["metadata"])) for r in found) == [
+        ("r1", "q1", "m1"), ("r2", "q2", "m2"), ("r3", None, None), ("r4", "q4", None)]
+
+
 @pytest.mark.parametrize("piece", ["<p ", "<div>", "<script ", "<!", "<div>word", "</section><div>", "<li></li><div>", '<a "', "<"])
 def test_long_broken_pages_take_seconds(piece):
     started = time.monotonic()
