@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from support import rows_of
 
-from chatpulse.operators import audience, broadcasts, pace, waves
+from chatpulse.operators import audience, broadcasts, guesses, pace, waves
 from chatpulse.streaming import chat as LC
 from chatpulse.streaming import chatters as U
 
@@ -138,3 +138,16 @@ def test_broadcast_report(spark):
         ("a", plain(minutes=60), plain(minutes=60), 4, 3, 1, None),
         ("b", plain(), plain(), 0, 0, 0, None),
     ]
+
+
+def test_games_are_guessed_from_words(spark):
+    # Made-up chat: games of very different size with words of their own, most of them rare.
+    sizes = {1: 1000, 2: 1000, 3: 300_000}
+    known = [(f"c{game}{i % 2}", game, f"w{game}-{i}", size // 1000) for game, size in sizes.items() for i in range(1000)]
+    chat = [(f"x{game}", f"w{game}-{i}", 1) for game in sizes for i in range(20)] + [("new", "unheard", 3)]
+    known = spark.createDataFrame(known, "channel string, game_id long, word string, n long")
+    chat = spark.createDataFrame(chat, "channel string, word string, n long")
+    found = {r["channel"]: (r["game_id"], r["probability"]) for r in guesses.guess_games(chat, known).collect()}
+    assert {c: g for c, (g, _) in found.items()} == {"x1": 1, "x2": 2, "x3": 3, "new": 3}
+    assert all(0 < p <= 1 for _, p in found.values()) and found["new"][1] == pytest.approx(1 / 3)
+    assert guesses.guess_games(chat, known.limit(0)).count() == 0
