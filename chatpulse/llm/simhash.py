@@ -84,13 +84,17 @@ def keys(fingerprints: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
 
 
 def _with_keys(prints: DataFrame, side: int) -> DataFrame:
+    """`prints` with a row for each of their keys. There are up to a hundred times
+    as many, which the size that Spark expects does not show. The hint keeps joins
+    from collecting them for a broadcast."""
+
     @F.arrow_udf("array<long>")
     def listed(values: pa.Array) -> pa.Array:
         lists = keys(values.to_numpy(zero_copy_only=False).view(np.uint64))[side]
         ends = np.cumsum([0, *map(len, lists)]).astype(np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate(lists) if lists else np.zeros(0, np.int64))
 
-    return prints.select("*", F.explode(listed("fingerprint")).alias("key"))
+    return prints.select("*", F.explode(listed("fingerprint")).alias("key")).hint("merge")
 
 
 def first_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:

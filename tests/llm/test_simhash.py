@@ -2,6 +2,7 @@ import re
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from chatpulse.llm import golay, simhash
 from chatpulse.llm.components import components
@@ -74,3 +75,12 @@ def test_odd_rows_and_empty_table(odd_documents, no_documents):
     groups = {r["doc_id"]: r["component_id"] for r in rows}
     assert groups[1] == groups[2] == groups[3] == 1 and groups[9] == groups[6] == 6
     assert simhash.near_duplicates(simhash.with_fingerprint(no_documents)).count() == 0
+
+
+def test_keys_are_never_broadcast(spark):
+    """A fingerprint has up to a hundred keys, so few fingerprints make a table
+    that the driver cannot hold."""
+    prints = spark.range(100).select(F.xxhash64("id").alias("fingerprint"))
+    for found in (simhash.first_links(prints), simhash.links(prints), simhash.links(prints.withColumn("root", F.col("fingerprint")))):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
