@@ -29,6 +29,26 @@ def test_model_sums_to_one_after_any_context():
         assert abs((10 ** model.score((context << 5) + np.arange(32))).sum() - 1) < 1e-9
 
 
+def test_every_character_has_a_probability_of_its_own(spark):
+    # Made-up texts: 水 and its neighbour 26 code points on are in one class.
+    rare = chr(ord("水") + 26)
+    docs = spark.createDataFrame([("水" * 50 + "。" + rare,), ("a cat 😀\u3000１",), (None,)], "text string")
+    model = ngrams.fit_documents(docs)
+    common, odd = ngrams.log_perplexity(model, ["水水水水", "水水" + rare + "水"])
+    assert common < odd
+    classes = ngrams.symbol_table()
+    assert [int(classes[ord(x)]) for x in "。１😀\u3000「"] == [28, 27, 31, ngrams.SPACE, 29]
+    assert np.allclose(np.bincount(classes, 10.0 ** model.shares), 1, atol=1e-4)
+
+
+def test_long_text_scores_as_a_whole(monkeypatch):
+    text = "The river rose in spring, and the old bridge was closed. 水 "
+    model = ngrams.fit(*np.unique(ngrams.grams(text), return_counts=True))
+    whole = ngrams.log_perplexity(model, [text, text[:14], ""])
+    monkeypatch.setattr(ngrams, "BLOCK", 7)
+    assert np.allclose(whole, ngrams.log_perplexity(model, [text, text[:14], ""]))
+
+
 def test_noise_is_rejected_and_prose_kept(spark):
     random = np.random.default_rng(2)
     words = ["the", "river", "bridge", "of", "and", "mill", "stone", "under", "old", "spring", "water", "light"]
