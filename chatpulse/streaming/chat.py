@@ -33,6 +33,9 @@ CHANNELS, WORDS = "channels", "words"
 BOARD_SIZE = 50
 #: Line ids per folder of the landed lines.
 LINE_BLOCK = 1 << 20
+#: Line ids, and rows of an hour's panes, that are written together. Larger
+#: folders are shared among tasks, which sort what they write.
+LINES_TOGETHER, PANES_TOGETHER = 1 << 17, 1 << 18
 #: Batches after which the changes of the running totals are summed up.
 FOLD = 16
 _US = 1_000_000
@@ -74,7 +77,8 @@ class LineLanding:
         once = once.select("line_id", "row.*", block.alias("line_block"))
         blocks = [row[0] for row in lines.select(block).distinct().collect()]
         earlier = self.lines.read(blocks).where(F.col("batch") < number).select("line_id")
-        self.lines.write(once.join(earlier, "line_id", "left_anti"), number)
+        together = F.floor(F.col("line_id") / F.lit(LINES_TOGETHER))
+        self.lines.write(once.join(earlier, "line_id", "left_anti"), number, [together])
         new = self.lines.read(blocks).where(F.col("batch") == number).select("line_id", "ts", "line")
         stamped = M.valid_messages(new.where(F.col("ts").isNotNull()), ("ts",), each_once=False)
         tick = F.unix_micros(timegrid.pane_end(F.col("ts"), timegrid.SLIDE_SECONDS))
@@ -122,8 +126,10 @@ class LiveChat:
         end = F.unix_micros("pane_end")
         panes = panes.withColumn("hour", F.floor(end / F.lit(HOUR)).cast("long")).persist()
         try:
-            self.panes.write(panes, number)
-            return {hour: (low, high) for hour, low, high in panes.groupBy("hour").agg(F.min(end), F.max(end)).collect()}
+            hours = panes.groupBy("hour").agg(F.min(end), F.max(end), F.count("*")).collect()
+            shares = 1 + max((rows for *_, rows in hours), default=0) // PANES_TOGETHER
+            self.panes.write(panes, number, [F.pmod(F.hash("name"), F.lit(shares))])
+            return {hour: (low, high) for hour, low, high, _ in hours}
         finally:
             panes.unpersist()
 

@@ -302,3 +302,16 @@ def test_archive_spreads_a_day_over_files(spark, tmp_path):
     job = LC.LiveChat(spark, str(tmp_path), [archive])
     job.apply(chat.lines(spark, data_dir("odd")), 0)
     assert len(list(tmp_path.glob("archive/day=2026-05-04/*/*.parquet"))) > 1
+
+
+def test_large_folders_are_shared_among_tasks(spark, tmp_path, monkeypatch):
+    """No task holds a whole block of lines or hour of panes. The chat is made up."""
+    monkeypatch.setattr(LC, "LINES_TOGETHER", 50)
+    monkeypatch.setattr(LC, "PANES_TOGETHER", 50)
+    line = F.concat(F.lit(":ann!ann@ann.example PRIVMSG #c"), F.col("id"), F.lit(" :hello there"))
+    lines = spark.range(1000).select(F.col("id").alias("line_id"), F.timestamp_seconds(F.lit(1_700_000_000)).alias("ts"), line.alias("line"))
+    job = LC.LiveChat(spark, str(tmp_path), [], [LC.CHANNELS])
+    job.apply(lines, 0)
+    for table in (job.landing.lines, job.panes):
+        sizes = [r["count"] for r in table.read().groupBy(F.input_file_name()).count().collect()]
+        assert sum(sizes) == 1000 and max(sizes) < 600
