@@ -22,11 +22,12 @@ ARCHIVE = "line_id long, id long, ts timestamp, day date, channel string, user s
 FILE_LINES = 1 << 18
 
 
-def archive_rows(lines: DataFrame) -> DataFrame:
+def archive_rows(lines: DataFrame, each_once: bool = True) -> DataFrame:
     """The archived form of the messages among raw lines: `id` is the stamp in
-    whole milliseconds, `day` its UTC date, whatever the session's time zone."""
+    whole milliseconds, `day` its UTC date, whatever the session's time zone.
+    Landed lines have no copies and need no `each_once`, which shuffles all texts."""
     day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / F.lit(86_400 * 1_000_000)).cast("int"))
-    return M.valid_messages(lines).select(
+    return M.valid_messages(lines, each_once=each_once).select(
         "line_id", timegrid.epoch_millis(F.col("ts")).alias("id"), "ts", day.alias("day"), "channel", "user", "message")
 
 
@@ -74,7 +75,7 @@ class MessageArchive:
         self.table.write(rows, number, spread_by=[F.floor(F.col("line_id") / F.lit(self.file_lines))])
 
     def apply(self, batch: Batch) -> None:
-        rows = archive_rows(batch.lines)
+        rows = archive_rows(batch.lines, each_once=False)
         if self.moderated:
             new = latest_clears(batch.lines)
             clears = self.clears.write(merged_clears(self.clears.of(batch.number - 1).unionByName(new)), batch.number)

@@ -315,3 +315,13 @@ def test_large_folders_are_shared_among_tasks(spark, tmp_path, monkeypatch):
     for table in (job.landing.lines, job.panes):
         sizes = [r["count"] for r in table.read().groupBy(F.input_file_name()).count().collect()]
         assert sum(sizes) == 1000 and max(sizes) < 600
+
+
+def test_archive_takes_landed_lines_without_a_search_for_copies(spark, tmp_path, monkeypatch):
+    """Landing has dropped the copies, so the texts are not shuffled for that. The chat is made up."""
+    written = []
+    monkeypatch.setattr(A.MessageArchive, "_write", lambda self, rows, number=None: written.append(rows))
+    lines = spark.createDataFrame([(1, dt.datetime(2026, 5, 4), ":ann!ann@ann.example PRIVMSG #c :hello there")] * 2, "line_id long, ts timestamp, line string")
+    LC.LiveChat(spark, str(tmp_path), [A.MessageArchive()]).apply(lines, 0)
+    assert "Exchange" not in written[0]._jdf.queryExecution().executedPlan().toString()
+    assert [r["message"] for r in written[0].collect()] == ["hello there"]
