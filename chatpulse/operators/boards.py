@@ -11,7 +11,7 @@ the catalog, so the join never sees raw messages.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatpulse.functions import timegrid
@@ -118,7 +118,7 @@ def top_k_every_tick(
     """
     b_us = block_seconds * _US
     s_us = slide_seconds * _US
-    runs = intervals.select(
+    runs = intervals.where(F.col(key).isNotNull()).select(
         key,
         F.unix_micros("from_tick").alias("f"),
         F.unix_micros("to_tick").alias("t"),
@@ -137,7 +137,6 @@ def top_k_every_tick(
             {"lo": F.greatest("lo", "first"), "hi": F.least("hi", "last")}).where("lo <= hi")
         ticks_per_block = F.max((F.col("last") - F.col("first")) / F.lit(s_us) + 1)
     stats = per_block.groupBy(key, "block").agg(
-        F.max("c").alias("max_c"),
         F.min("c").alias("min_run_c"),
         (F.sum((F.col("hi") - F.col("lo")) / F.lit(s_us) + 1) >= ticks_per_block).alias("covers"),
     )
@@ -146,15 +145,12 @@ def top_k_every_tick(
         topk.top_k(stats.withColumn("floor_c", floor_c), [F.col("floor_c").desc()], k, by=("block",), rank_col="r")
         .where(F.col("r") == k)
         .select("block", F.col("floor_c").alias("block_floor"))
+        .hint("broadcast")  # one row per block
     )
-    candidates = (
-        stats.join(floors, "block", "left")
-        .where(F.col("max_c") >= F.coalesce(F.col("block_floor"), F.lit(0)))
-        .select(key, "block")
-    )
-    ticks = per_block.join(candidates, [key, "block"], "left_semi").select(
-        key, F.explode(F.sequence(F.col("lo"), F.col("hi"), F.lit(s_us))).alias("us"), "c"
-    )
+    # Runs of one key lie together, so its largest count is found without a shuffle.
+    largest = per_block.withColumn("max_c", F.max("c").over(Window.partitionBy(key, "block")))
+    candidates = largest.join(floors, "block", "left").where(F.col("max_c") >= F.coalesce(F.col("block_floor"), F.lit(0)))
+    ticks = candidates.select(key, F.explode(F.sequence(F.col("lo"), F.col("hi"), F.lit(s_us))).alias("us"), "c")
     expanded = ticks.select(
         F.timestamp_micros("us").alias("window_end"), key, F.col("c").alias(count_col)
     )

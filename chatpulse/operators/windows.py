@@ -82,6 +82,7 @@ def rolling_intervals(
     window_seconds: int = timegrid.WINDOW_SECONDS,
     slide_seconds: int = timegrid.SLIDE_SECONDS,
     count_col: str = "count",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Sliding-window counts at every tick, as runs of constant non-zero count.
 
@@ -95,9 +96,13 @@ def rolling_intervals(
     The running sum is partitioned by key and ordered by time. The rows per
     key are bounded by the number of panes in the data's time range, not by
     the key's message volume, so a hot key does not make a hot partition.
+    One shuffle of the panes by key serves the deltas and the running sum; panes
+    of one key and end may come in several rows, which are added up. `tasks` is the
+    number of tasks that share the keys (default: Spark's choice).
     """
     timegrid.check_grid(window_seconds, slide_seconds)
-    changes = count_changes(panes, key, window_seconds, count_col)
+    dealt = panes.repartition(key) if tasks is None else panes.repartition(tasks, key)
+    changes = count_changes(dealt, key, window_seconds, count_col)
     by_key = Window.partitionBy(key).orderBy("t")
     running = changes.select(
         key,

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(where)
 
 
+def tasks_for(spark: SparkSession, rows: int = 0, together: int = 1) -> int:
+    """How many tasks share some rows: the session's usual number, or more if
+    each would get more than `together`. With an explicit number, adaptive
+    execution leaves them apart."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // together))
+
+
 class BatchTable:
     """A table with one folder per micro-batch."""
 
@@ -91,13 +98,12 @@ class PartTable:
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._written: set[int] = set()
 
-    def write(self, rows: DataFrame, batch: int | None = None, spread_by=()) -> None:
+    def write(self, rows: DataFrame, batch: int | None = None, spread_by: Iterable[str | Column] | None = (), tasks: int | None = None) -> None:
         """Replaces what the batch (or the column `batch`) holds in the parts of
-        `rows`. Tasks take whole parts, or the values of `spread_by` within them."""
+        `rows`. Tasks take whole parts, or the values of `spread_by` within them;
+        with None, rows stay in the tasks they were dealt to."""
         rows = rows.select(*self.schema.fieldNames(), "batch" if batch is None else F.lit(batch).cast("long").alias("batch"))
-        # With an explicit number of tasks, adaptive execution leaves them apart.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        dealt = rows.repartition(tasks, self.part, "batch", *spread_by)
+        dealt = rows if spread_by is None else rows.repartition(tasks or tasks_for(self.spark), self.part, "batch", *spread_by)
         dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.part, "batch").parquet(self.path)
         if batch is not None:
             self._written.add(batch)

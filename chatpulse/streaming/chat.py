@@ -27,7 +27,7 @@ from chatpulse.operators import messages as M
 from chatpulse.operators import tokens as TK
 from chatpulse.operators import topk
 from chatpulse.operators import windows as W
-from chatpulse.sinks.folders import BatchTable, PartTable
+from chatpulse.sinks.folders import BatchTable, PartTable, tasks_for
 
 CHANNELS, WORDS = "channels", "words"
 BOARD_SIZE = 50
@@ -72,13 +72,17 @@ class LineLanding:
     def land(self, lines: DataFrame, number: int) -> DataFrame:
         """Lands a batch; returns its lines whose line_id is new."""
         block = F.floor(F.col("line_id") / F.lit(LINE_BLOCK)).cast("bigint")
-        # Copies are nearly always equal, and a plain distinct is cheap.
-        once = lines.select("line_id", "ts", "line").distinct().groupBy("line_id").agg(F.min(F.struct("ts", "line")).alias("row"))
-        once = once.select("line_id", "row.*", block.alias("line_block"))
-        blocks = [row[0] for row in lines.select(block).distinct().collect()]
-        earlier = self.lines.read(blocks).where(F.col("batch") < number).select("line_id")
-        together = F.floor(F.col("line_id") / F.lit(LINES_TOGETHER))
-        self.lines.write(once.join(earlier, "line_id", "left_anti"), number, [together])
+        sizes = dict(lines.groupBy(block).count().collect())
+        blocks = list(sizes)
+        earlier = self.lines.read(blocks).where(F.col("batch") < number)
+        # Ids of earlier batches sort before any new line, so one shuffle finds
+        # them and the copies, and deals the lines out as they are written.
+        both = lines.select("line_id", F.lit(True).alias("new"), "ts", "line").unionByName(
+            earlier.select("line_id", F.lit(False).alias("new")), allowMissingColumns=True)
+        place = {"line_block": block, "together": F.floor(F.col("line_id") / F.lit(LINES_TOGETHER))}
+        dealt = both.withColumns(place).repartition(tasks_for(self.lines.spark, sum(sizes.values()), LINES_TOGETHER), *place)
+        once = dealt.groupBy(*place, "line_id").agg(F.min(F.struct("new", "ts", "line")).alias("row")).where("row.new")
+        self.lines.write(once.select("line_id", "row.ts", "row.line", "line_block"), number, None)
         new = self.lines.read(blocks).where(F.col("batch") == number).select("line_id", "ts", "line")
         stamped = M.valid_messages(new.where(F.col("ts").isNotNull()), ("ts",), each_once=False)
         tick = F.unix_micros(timegrid.pane_end(F.col("ts"), timegrid.SLIDE_SECONDS))
@@ -128,7 +132,8 @@ class LiveChat:
         try:
             hours = panes.groupBy("hour").agg(F.min(end), F.max(end), F.count("*")).collect()
             shares = 1 + max((rows for *_, rows in hours), default=0) // PANES_TOGETHER
-            self.panes.write(panes, number, [F.pmod(F.hash("name"), F.lit(shares))])
+            self.panes.write(panes, number, [F.pmod(F.hash("name"), F.lit(shares))],
+                             tasks_for(self.spark, sum(rows for *_, rows in hours), PANES_TOGETHER))
             return {hour: (low, high) for hour, low, high, _ in hours}
         finally:
             panes.unpersist()
@@ -205,8 +210,10 @@ class Boards:
         published = stretches.select(F.explode(F.sequence("first", "last", F.lit(SLIDE))).alias("us")).select(F.timestamp_micros("us").alias("window_end"))
         rows = published.select("window_end", *(F.lit(None).cast(t).alias(c) for c, t in (("board", "string"), ("rank", "int"), ("name", "string"), ("count", "long"))))
         panes = self.job.panes.read({h - back for h in hours for back in (0, 1)}).where(F.col("batch") <= batch.number)
+        sizes = dict(panes.groupBy("kind").count().collect())
         for kind in self.job.counts if hours else ():
-            runs = W.rolling_intervals(panes.where(F.col("kind") == kind).groupBy("pane_end", "name").agg(F.sum("count").alias("count")), "name")
+            tasks = tasks_for(spark, sizes.get(kind, 0), PANES_TOGETHER)
+            runs = W.rolling_intervals(panes.where(F.col("kind") == kind), "name", tasks=tasks)
             ranked = B.top_k_every_tick(runs, "name", "count", _ranking(kind), self.size, stretches=stretches)
             rows = rows.unionByName(ranked.withColumn("board", F.lit(kind)).select(*rows.columns))
         self.table.write(rows, batch.number)

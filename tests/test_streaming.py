@@ -325,3 +325,23 @@ def test_archive_takes_landed_lines_without_a_search_for_copies(spark, tmp_path,
     LC.LiveChat(spark, str(tmp_path), [A.MessageArchive()]).apply(lines, 0)
     assert "Exchange" not in written[0]._jdf.queryExecution().executedPlan().toString()
     assert [r["message"] for r in written[0].collect()] == ["hello there"]
+
+
+def test_more_lines_and_panes_take_more_tasks(spark, tmp_path, monkeypatch):
+    """What one task holds does not grow with the chat, which is made up."""
+    monkeypatch.setattr(LC, "LINES_TOGETHER", 50)
+    monkeypatch.setattr(LC, "PANES_TOGETHER", 50)
+    line = F.concat(F.lit(":ann!ann@ann.example PRIVMSG #c"), F.col("id"), F.lit(" :hello there"))
+    lines = spark.range(1000).select(F.col("id").alias("line_id"), F.timestamp_seconds(F.lit(1_700_000_000)).alias("ts"), line.alias("line"))
+    job = LC.LiveChat(spark, str(tmp_path), [], [LC.CHANNELS])
+    job.apply(lines, 0)
+    for table in (job.landing.lines, job.panes):
+        assert table.read().select(F.input_file_name()).distinct().count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_boards_shuffle_panes_once_by_name(spark):
+    panes = spark.range(100).select(F.timestamp_seconds(F.col("id") * 4).alias("pane_end"), F.lit("a").alias("name"), F.lit(1).alias("count"))
+    ranked = LC.B.top_k_every_tick(LC.W.rolling_intervals(panes, "name"), "name", "count", LC._ranking(LC.WORDS), 3)
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(name" in line]
+    assert shuffles and all("REPARTITION_BY_COL" in line for line in shuffles)
