@@ -14,7 +14,7 @@ batch number, so a batch repeated after a crash changes nothing.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -321,22 +321,35 @@ class TickCalls:
             return
         handler, step, fields = self.handler, self.step, self.table.schema.fieldNames()
 
-        def called(hour: pd.DataFrame) -> pd.DataFrame:
-            changes = hour[hour["name"].notna()].sort_values("t")
-            left = list(zip(changes["t"].tolist(), changes["name"], changes["d"].tolist()))[::-1]
-            found, counts = [], {}
-            begin, end = int(hour["begin"].iloc[0]), int(hour["end"].iloc[0])
-            for tick in range(-(-begin // step) * step, end, step):
-                while left and left[-1][0] <= tick:
-                    _, name, more = left.pop()
-                    counts[name] = counts.get(name, 0) + more
-                    if not counts[name]:
-                        del counts[name]
-                found.append(handler(tick, dict(counts)))
-            return pd.DataFrame(found, columns=fields)
+        def called(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            # Changes come by hour and time, so only the counts are held, not the hour.
+            counts, found, now, tick, end = {}, [], None, 0, 0
+
+            def call_until(t: int) -> None:
+                nonlocal tick
+                while tick < min(t, end):
+                    found.append(handler(tick, dict(counts)))
+                    tick += step
+
+            for part in parts:
+                for hour, begin, stop, name, t, more in zip(*(part[c].tolist() for c in ("hour", "begin", "end", "name", "t", "d"))):
+                    if hour != now:
+                        call_until(end)
+                        counts, now, tick, end = {}, hour, -(-begin // step) * step, stop
+                    call_until(t)
+                    if name is not None:
+                        counts[name] = counts.get(name, 0) + more
+                        if not counts[name]:
+                            del counts[name]
+                if found:
+                    yield pd.DataFrame(found, columns=fields)
+                    found = []
+            call_until(end)
+            if found:
+                yield pd.DataFrame(found, columns=fields)
 
         panes = self.job.panes_between(start - WINDOW, batch.now, self.kind).where(F.col("batch") <= batch.number)
-        runs = W.rolling_intervals(panes.groupBy("pane_end", "name").agg(F.sum("count").alias("count")), "name")
+        runs = W.rolling_intervals(panes, "name", tasks=tasks_for(self.job.spark, panes.count(), PANES_TOGETHER))
         hours = self.job.spark.createDataFrame(
             [(h, max(start, h * HOUR), min(batch.now, h * HOUR + HOUR)) for h in range(start // HOUR, (batch.now - 1) // HOUR + 1)],
             "hour long, begin long, end long")
@@ -349,7 +362,8 @@ class TickCalls:
             F.struct(F.greatest("low", "begin").alias("t"), F.col("count").alias("d")),
             F.struct((F.col("high") + SLIDE).alias("t"), (-F.col("count")).alias("d")))).alias("x")).select("hour", "begin", "end", "name", "x.*")
         empty = hours.select("hour", "begin", "end", F.lit(None).cast("string").alias("name"), F.col("begin").alias("t"), F.lit(0).cast("long").alias("d"))
-        self.table.write(changes.unionByName(empty).groupBy("hour").applyInPandas(called, self.table.schema), batch.number)
+        ordered = changes.unionByName(empty).repartition("hour").sortWithinPartitions("hour", "t")
+        self.table.write(ordered.mapInPandas(called, self.table.schema), batch.number)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("batch")

@@ -340,8 +340,30 @@ def test_more_lines_and_panes_take_more_tasks(spark, tmp_path, monkeypatch):
 
 
 def test_boards_shuffle_panes_once_by_name(spark):
-    panes = spark.range(100).select(F.timestamp_seconds(F.col("id") * 4).alias("pane_end"), F.lit("a").alias("name"), F.lit(1).alias("count"))
+    panes = spark.range(100).select(F.timestamp_seconds(F.col("id") * 4).alias("pane_end"), F.col("id").cast("string").alias("name"), F.lit(1).alias("count"))
     ranked = LC.B.top_k_every_tick(LC.W.rolling_intervals(panes, "name"), "name", "count", LC._ranking(LC.WORDS), 3)
     plan = ranked._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(name" in line]
     assert shuffles and all("REPARTITION_BY_COL" in line for line in shuffles)
+
+
+def test_tick_calls_do_not_hold_an_hour(spark, small_chat, tmp_path, monkeypatch):
+    """The changes of an hour reach the user code in parts, with the same calls."""
+    plans, write = [], LC.BatchTable.write
+
+    def noted(self, rows, batch):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(self, rows, batch)
+
+    monkeypatch.setattr(LC.BatchTable, "write", noted)
+    found = []
+    for size in (10_000, 3):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+        try:
+            seen = LC.TickCalls(lambda tick, counts: (tick, repr(sorted(counts.items()))), "tick long, counts string")
+            run(spark, small_chat, 200, f"{tmp_path}/{size}", seen)
+            found.append(sorted(map(tuple, seen.read().collect())))
+        finally:
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found[0] == found[1] and len(found[0]) > 900
+    assert not any("FlatMapGroupsInPandas" in plan for plan in plans)
