@@ -16,12 +16,15 @@ from chatpulse.operators import reports, topk
 from chatpulse.operators import tokens as TK
 from chatpulse.operators import windows as W
 from chatpulse.plans.chat import lines, stopwords
+from chatpulse.sinks.folders import tasks_for
 
 TICK = timegrid.DEFAULT_TICK
 WINDOW = timegrid.WINDOW_SECONDS
 SLIDE = timegrid.SLIDE_SECONDS
 STEP = timegrid.REFRESH_SECONDS
 K = 50
+#: Lines whose words one task counts.
+LINES_TOGETHER = 1 << 16
 
 
 def counted_messages(raw: DataFrame, columns=("ts", "channel")) -> DataFrame:
@@ -30,9 +33,19 @@ def counted_messages(raw: DataFrame, columns=("ts", "channel")) -> DataFrame:
     return M.without_error_channel(M.valid_messages(stamped, columns))
 
 
+def messages_to_split(raw: DataFrame, columns) -> DataFrame:
+    """Distinct messages, dealt out by line_id for counting their words.
+
+    A message takes many times its stored size once it is split, so tasks get a
+    limited number of lines, not of bytes. One shuffle by line serves the dedup
+    and counts per message."""
+    tasks = tasks_for(raw.sparkSession, raw.count(), LINES_TOGETHER)
+    return M.valid_messages(raw, columns, each_once=False).repartition(tasks, "line_id").distinct()
+
+
 def stamped_words(raw: DataFrame, stop: DataFrame, carry=("ts",)) -> DataFrame:
     """Kept words of stamped messages, with `carry` columns."""
-    msgs = M.valid_messages(raw.where(F.col("ts").isNotNull()), ("message", *carry))
+    msgs = messages_to_split(raw.where(F.col("ts").isNotNull()), ("message", *carry))
     return TK.kept_words(msgs, stop, carry=carry)
 
 
@@ -142,7 +155,4 @@ def hourly_channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences and distinct messages of every kept word per UTC hour."""
-    stamped = lines(spark, data_dir).where(F.col("ts").isNotNull())
-    # One shuffle by line serves the dedup and the counts per message.
-    msgs = M.valid_messages(stamped, ("ts", "message"), each_once=False).repartition("line_id").distinct()
-    return reports.word_hourly_counts(TK.kept_words(msgs, stopwords(spark, data_dir), carry=("ts",)))
+    return reports.word_hourly_counts(stamped_words(lines(spark, data_dir), stopwords(spark, data_dir)))

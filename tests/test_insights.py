@@ -6,9 +6,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from support import rows_of
 
 from chatpulse.operators import audience, broadcasts, guesses, pace, waves
+from chatpulse.plans import windows as PW
 from chatpulse.streaming import chat as LC
 from chatpulse.streaming import chatters as U
 
@@ -140,6 +142,18 @@ def test_broadcast_report(spark):
     ]
 
 
+def tasks_of(rows):
+    return rows.select(F.spark_partition_id()).distinct().count()
+
+
+def test_more_lines_take_more_tasks_to_split(spark, monkeypatch):
+    monkeypatch.setattr(PW, "LINES_TOGETHER", 50)
+    lines = spark.range(1000).select(
+        F.col("id").alias("line_id"), F.lit(after()).alias("ts"), F.lit(":ann!ann@host PRIVMSG #c :hello there").alias("line"))
+    words = PW.stamped_words(lines.union(lines), None)
+    assert words.count() == 2000 and tasks_of(words) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_games_are_guessed_from_words(spark):
     # Made-up chat: games of very different size with words of their own, most of them rare.
     sizes = {1: 1000, 2: 1000, 3: 300_000}
