@@ -15,7 +15,7 @@ from chatpulse.operators import catalog as C
 from chatpulse.operators import messages as M
 from chatpulse.plans import catalog
 from chatpulse.plans.chat import lines, stopwords
-from chatpulse.plans.windows import counted_messages, stamped_words
+from chatpulse.plans.windows import counted_messages, messages_to_split, stamped_words
 from chatpulse.session import run_folder
 from chatpulse.sources.tables import read_table
 
@@ -58,7 +58,7 @@ def channel_game_guess(spark: SparkSession, data_dir: str) -> DataFrame:
     """A game for each channel that the catalog never lists, by the words of its chat.
 
     Logs the share guessed right on listed channels held out from learning."""
-    said = M.without_error_channel(M.valid_messages(lines(spark, data_dir), ("ts", "channel", "message")))
+    said = M.without_error_channel(messages_to_split(lines(spark, data_dir), ("ts", "channel", "message")))
     words = tokens.kept_words(said, stopwords(spark, data_dir), carry=("ts", "channel"))
     counts = words.groupBy("channel", timegrid.period_start(F.col("ts")).alias("period_ts"), "word").agg(F.count(F.lit(1)).alias("n"))
     credited = B.attach_game_id(counts, catalog.history(spark, data_dir), "period_ts").groupBy("channel", "game_id", "word").agg(F.sum("n").alias("n"))

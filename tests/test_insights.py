@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from support import rows_of
 
 from chatpulse.operators import audience, broadcasts, guesses, pace, waves
+from chatpulse.plans import insights
 from chatpulse.plans import windows as PW
 from chatpulse.streaming import chat as LC
 from chatpulse.streaming import chatters as U
@@ -154,6 +155,25 @@ def test_more_lines_take_more_tasks_to_split(spark, monkeypatch):
     assert words.count() == 2000 and tasks_of(words) > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_more_lines_take_more_tasks_to_guess_games(spark, tmp_path, monkeypatch):
+    class Seen(Exception):
+        """Ends the query once its messages are known."""
+
+    def seen(messages, *_, **__):
+        raise Seen(messages.count(), tasks_of(messages))
+
+    monkeypatch.setattr(PW, "LINES_TOGETHER", 50)
+    monkeypatch.setattr(insights.tokens, "kept_words", seen)
+    spark.range(1000).select(
+        F.col("id").alias("line_id"), F.lit(after()).alias("ts"), F.lit(":ann!ann@host PRIVMSG #c :hello there").alias("line")
+    ).write.parquet(f"{tmp_path}/chat_lines.parquet")
+    spark.createDataFrame([("the",)], "word string").write.parquet(f"{tmp_path}/stop_words.parquet")
+    with pytest.raises(Seen) as found:
+        insights.channel_game_guess(spark, str(tmp_path))
+    messages, tasks = found.value.args
+    assert messages == 1000 and tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_games_are_guessed_from_words(spark):
     # Made-up chat: games of very different size with words of their own, most of them rare.
     sizes = {1: 1000, 2: 1000, 3: 300_000}
