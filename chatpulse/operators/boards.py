@@ -133,7 +133,9 @@ def top_k_every_tick(
     )
     ticks_per_block = F.lit(block_seconds // slide_seconds)
     if stretches is not None:
-        per_block = per_block.join(stretches, "block").withColumns(
+        # One row per block: without the hint, all runs would be shuffled by block,
+        # and one task would hold a whole block.
+        per_block = per_block.join(F.broadcast(stretches), "block").withColumns(
             {"lo": F.greatest("lo", "first"), "hi": F.least("hi", "last")}).where("lo <= hi")
         ticks_per_block = F.max((F.col("last") - F.col("first")) / F.lit(s_us) + 1)
     stats = per_block.groupBy(key, "block").agg(

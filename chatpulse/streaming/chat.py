@@ -355,7 +355,7 @@ class TickCalls:
             "hour long, begin long, end long")
         low, high = F.unix_micros("from_tick"), F.unix_micros("to_tick")
         spread = runs.select("name", "count", low.alias("low"), high.alias("high"), F.explode(
-            F.sequence(F.floor(low / HOUR).cast("long"), F.floor(high / HOUR).cast("long"))).alias("hour")).join(hours, "hour")
+            F.sequence(F.floor(low / HOUR).cast("long"), F.floor(high / HOUR).cast("long"))).alias("hour")).join(F.broadcast(hours), "hour")
         inside = spread.where("high >= begin and low < end")
         # A run counts from its first tick in the hour until the tick after its last.
         changes = inside.select("hour", "begin", "end", "name", F.explode(F.array(

@@ -347,6 +347,14 @@ def test_boards_shuffle_panes_once_by_name(spark):
     assert shuffles and all("REPARTITION_BY_COL" in line for line in shuffles)
 
 
+def test_boards_do_not_gather_a_block_in_one_task(spark):
+    panes = spark.range(100).select(F.timestamp_seconds(F.col("id") * 4).alias("pane_end"), F.col("id").cast("string").alias("name"), F.lit(1).alias("count"))
+    stretches = spark.createDataFrame([(0, 0, 40_000_000)], "block long, first long, last long")
+    ranked = LC.B.top_k_every_tick(LC.W.rolling_intervals(panes, "name"), "name", "count", LC._ranking(LC.WORDS), 3, stretches=stretches)
+    assert "SortMergeJoin [block" not in ranked._jdf.queryExecution().executedPlan().toString()
+    assert ranked.count() == 1 + 2 + 9 * 3
+
+
 def test_tick_calls_do_not_hold_an_hour(spark, small_chat, tmp_path, monkeypatch):
     """The changes of an hour reach the user code in parts, with the same calls."""
     plans, write = [], LC.BatchTable.write
