@@ -125,7 +125,11 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 def groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """`prints`, distinct fingerprints, with the `root` of each one's group: the
-    smallest fingerprint that links lead to."""
+    smallest fingerprint that links lead to.
+
+    Fingerprints are small as files and several times as large in memory. The
+    hint keeps joins from collecting them for a broadcast."""
+    prints = prints.hint("merge")
     known = components(first_links(prints, max_bits))
     near = prints.join(known, prints["fingerprint"] == known["node"], "left").withColumn("root", F.coalesce("root", "fingerprint"))
     near = stored(near.select(*prints.columns, "root"), "first-groups")
@@ -148,13 +152,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", max_bits: int = MAX
 def first_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", max_bits: int = MAX_BITS) -> DataFrame:
     """`docs` with one document of each near-duplicate group: that with the
     smallest id. Documents are told apart by id and text, so different texts that
-    share an id, or have none, all take part. Of repeated rows one is left."""
+    share an id, or have none, all take part. Of repeated rows one is left.
+
+    No join collects a table with a row for each document or fingerprint."""
     name, seen = free_name(docs, "digest"), free_name(docs, "seen_id")
     digest = F.xxhash64(text_of(text))
     prints = stored(with_fingerprint(docs, text, into="fingerprint").select(F.col(doc_id).alias(seen), digest.alias(name), "fingerprint"), "fingerprints")
     found = groups(prints.select("fingerprint").distinct(), max_bits)
     order = F.struct(F.col(seen).isNull().alias("none"), F.col(seen).alias("id"), F.col(name).alias("text"))
-    first = prints.join(found, "fingerprint").groupBy("root").agg(F.min(order).alias("first")).select(F.col("first.id").alias(seen), F.col("first.text").alias(name))
+    # The least of each fingerprint goes first, so many copies are one row in the join.
+    least = prints.groupBy("fingerprint").agg(F.min(order).alias("first")).hint("merge")
+    first = least.join(found, "fingerprint").groupBy("root").agg(F.min("first").alias("first"))
+    first = first.select(F.col("first.id").alias(seen), F.col("first.text").alias(name)).hint("merge")
     marked = docs.withColumn(name, digest)
     same = marked[doc_id].eqNullSafe(first[seen]) & (marked[name] == first[name])
     return marked.join(first, same, "left_semi").dropDuplicates([doc_id, name]).drop(name)

@@ -84,3 +84,15 @@ def test_keys_are_never_broadcast(spark):
     for found in (simhash.first_links(prints), simhash.links(prints), simhash.links(prints.withColumn("root", F.col("fingerprint")))):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_documents_are_never_broadcast(spark):
+    """Tables with a row for each document or fingerprint stay out of the driver;
+    those of links between near copies may be broadcast while small."""
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id") % 30).alias("text"))
+    kept = simhash.first_of_each(docs)
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    whole = [line for line in joins if "fingerprint" in line or "LeftSemi" in line]
+    assert len(whole) >= 2 and all("strategy=merge" in line for line in whole)
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(30))
